@@ -74,17 +74,21 @@ def round_to(c: str | Column, places: int, type_: str) -> Column:
     return F.round(col(c), places).cast(type_)
 
 
-def exact_ratio(numerator: str | Column, denominator: str | Column, places: int, type_: str) -> Column:
+def exact_ratio(
+    numerator: str | Column, denominator: str | Column, places: int, type_: str, scale: int = 3
+) -> Column:
     """numerator / denominator rounded once, half away from zero, to ``places``.
 
-    Both sides are narrowed to ``decimal(20,3)`` (counts and money sums alike),
-    which leaves 18 decimals in Spark's decimal quotient, so the single final
-    rounding is exact.  A zero or NULL denominator gives NULL instead of an
-    error, so one bad group cannot fail a job.
+    Both sides are narrowed to ``decimal(17 + scale, scale)`` (``scale`` 3 fits
+    counts and money sums alike), which leaves at least 14 decimals in Spark's
+    decimal quotient, so the single final rounding is exact.  A zero or NULL
+    denominator gives NULL instead of an error, so one bad group cannot fail a
+    job.
     """
-    n = col(numerator).cast("decimal(20,3)")
-    d = col(denominator).cast("decimal(20,3)")
-    q = F.try_divide(n, F.nullif(d, F.lit(0).cast("decimal(20,3)")))
+    t = f"decimal({17 + scale},{scale})"
+    n = col(numerator).cast(t)
+    d = col(denominator).cast(t)
+    q = F.try_divide(n, F.nullif(d, F.lit(0).cast(t)))
     return F.round(q, places).cast(type_)
 
 

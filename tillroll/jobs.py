@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import analyses
-from tillroll.sources.tables import read_invoice_lines
+from tillroll.plans import analyses, customers, feed, history, products, quality, sales
+from tillroll.sources.tables import read_invoice_lines, read_line_amendments, read_line_feed
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +81,181 @@ def country_first_last_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.country_revenue_summary(_lines(spark, folder))
+
+
+# Customer reports.
+
+
+def customer_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_month_rollup(_lines(spark, folder))
+
+
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_lifetime_summary(_lines(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_retention(_lines(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_rfm_scores(_lines(spark, folder))
+
+
+def new_vs_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.new_vs_returning_revenue(_lines(spark, folder))
+
+
+def customer_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_purchase_gaps(_lines(spark, folder))
+
+
+def customer_interpurchase_days(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_interpurchase_days(_lines(spark, folder))
+
+
+def customer_multi_country(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_multi_country(_lines(spark, folder))
+
+
+def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_revenue_concentration(_lines(spark, folder))
+
+
+def customer_spend_percentile_in_country(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_spend_percentile_in_country(_lines(spark, folder))
+
+
+def customer_monthly_spend_filled(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_monthly_spend_filled(_lines(spark, folder))
+
+
+def customer_churn_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_churn_flags(_lines(spark, folder))
+
+
+# Invoice, calendar and country reports.
+
+
+def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.invoice_totals(_lines(spark, folder))
+
+
+def cancellation_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.cancellation_rate_by_country(_lines(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.basket_size_distribution(_lines(spark, folder))
+
+
+def hourly_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.hourly_weekday_profile(_lines(spark, folder))
+
+
+def daily_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.daily_revenue_by_country(_lines(spark, folder))
+
+
+def weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.weekly_revenue(_lines(spark, folder))
+
+
+def country_month_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.country_month_year_change(_lines(spark, folder))
+
+
+def guest_share_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.guest_share_by_country_month(_lines(spark, folder))
+
+
+def late_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.late_line_counts(_lines(spark, folder))
+
+
+# Product reports.
+
+
+def top_products_global(spark: SparkSession, folder: str) -> DataFrame:
+    return products.top_products_global(_lines(spark, folder))
+
+
+def product_monthly_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_monthly_revenue_rank(_lines(spark, folder))
+
+
+def product_pareto_80(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_pareto_80(_lines(spark, folder))
+
+
+def returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return products.returns_by_product(_lines(spark, folder))
+
+
+def price_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return products.price_outlier_lines(_lines(spark, folder))
+
+
+def description_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return products.description_word_counts(_lines(spark, folder))
+
+
+def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_price_changes(_lines(spark, folder))
+
+
+def stock_code_description_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return products.stock_code_description_variants(_lines(spark, folder))
+
+
+def description_shared_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return products.description_shared_codes(_lines(spark, folder))
+
+
+# Data quality and cleaning.
+
+
+def exact_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.exact_duplicate_lines(_lines(spark, folder))
+
+
+def validate_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_invoice_lines(_lines(spark, folder))
+
+
+def normalize_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.normalize_invoice_lines(_lines(spark, folder))
+
+
+# Line history: redeliveries and amendments.
+
+
+def dedupe_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return history.dedupe_redelivered_lines(_lines(spark, folder))
+
+
+def apply_line_amendments(spark: SparkSession, folder: str) -> DataFrame:
+    return history.apply_line_amendments(_lines(spark, folder), read_line_amendments(spark, folder))
+
+
+def lines_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return history.lines_as_of(_lines(spark, folder), read_line_amendments(spark, folder))
+
+
+def orphan_amendments(spark: SparkSession, folder: str) -> DataFrame:
+    return history.orphan_amendments(_lines(spark, folder), read_line_amendments(spark, folder))
+
+
+# The landing feed.
+
+
+def load_line_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.load_line_feed(read_line_feed(spark, folder))
+
+
+def quarantine_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.quarantine_feed_records(read_line_feed(spark, folder))
+
+
+def feed_file_status(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_file_status(read_line_feed(spark, folder))

@@ -9,7 +9,7 @@ task.  ``limit`` is never used for these, since it would drop tied rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import down
@@ -23,3 +23,45 @@ def dense_rank_desc(df: DataFrame, keys, value: str, name: str) -> DataFrame:
 def top_k_with_ties(df: DataFrame, keys, value: str, k: int, name: str) -> DataFrame:
     """Rows whose dense rank of ``value`` within ``keys`` is at most ``k``; ties add rows."""
     return dense_rank_desc(df, keys, value, name).where(F.col(name) <= F.lit(k))
+
+
+def global_rank(
+    df: DataFrame,
+    value: str,
+    name: str,
+    descending: bool = False,
+    nulls_first: bool = True,
+    total: str | None = None,
+) -> DataFrame:
+    """Rank of ``value`` over *all* rows (ties share, gaps follow), without one sorting task.
+
+    A window with no partition key sends every row to one task.  Instead the
+    rows are range-partitioned on the value, so equal values share a
+    partition and every partition holds a contiguous slice of the order; each
+    slice is ranked locally, and the slice's offset (rows in all earlier
+    slices, one small row per partition, broadcast) is added.  The result is
+    the rank a global ``rank()`` would give, computed in parallel.  With
+    ``total`` set, the overall row count is attached under that name as well.
+    """
+    if descending:
+        order = F.desc_nulls_first(value) if nulls_first else F.desc_nulls_last(value)
+    else:
+        order = F.asc_nulls_first(value) if nulls_first else F.asc_nulls_last(value)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, order).withColumn("_slice", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_slice").orderBy(order)))
+    sizes = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = sizes.select(
+        "_slice",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(everything).alias("_total"),
+    )
+    # One row per slice: the broadcast side is bounded by the partition count.
+    out = local.join(F.broadcast(offsets), "_slice").withColumn(
+        name, (F.col("_local") + F.col("_offset")).cast("int")
+    )
+    if total:
+        out = out.withColumnRenamed("_total", total)
+    return out.drop("_slice", "_local", "_offset", "_total")
