@@ -27,7 +27,7 @@ from tillroll.functions.columns import FEED_HEADER
 FIELDS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country"]
 
 # One field, preceded by its comma: plain characters and "quoted segments" (a doubled quote is two segments).
-FIELD = r',((?:[^,"]|"[^"]*")*)'
+FIELD = r',((?:[^,"]++|"[^"]*+")*+)'
 # Field formats, checked on the raw text.
 QUANTITY_FORMAT = r"^-?[0-9]+$"
 DATE_FORMAT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
@@ -54,7 +54,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 def _unquote(field):
     """A field wrapped in double quotes loses them, and doubled quotes inside become one."""
     quoted = F.startswith(field, F.lit('"')) & F.endswith(field, F.lit('"')) & (F.length(field) >= 2)
-    stripped = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    stripped = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, stripped).otherwise(field)
 
 
@@ -65,24 +65,31 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     p = F.col("payload")
     parts = F.regexp_extract_all(F.concat(F.lit(","), p), F.lit(FIELD), 1)
-    staged = records.withColumn("_parts", parts)
-    whole_split = F.array_join(F.col("_parts"), ",") == p
-    raw = {name: F.col("_parts").getItem(i) for i, name in enumerate(FIELDS)}
-    values = {name: _unquote(raw[name]) for name in FIELDS}
-    text = {name: F.when(values[name] != "", values[name]) for name in FIELDS}
-
+    staged = records.withColumn("_parts", parts).withColumn(
+        "_whole", F.array_join(F.col("_parts"), ",") == p
+    )
+    # Unquote every field in one array pass; an empty field becomes NULL.
+    staged = staged.withColumn(
+        "_fields", F.transform("_parts", lambda f: F.when(_unquote(f) != "", _unquote(f)))
+    )
+    staged = staged.select("*", *[F.get("_fields", i).alias(f"_t_{name}") for i, name in enumerate(FIELDS)])
+    text = {name: F.col(f"_t_{name}") for name in FIELDS}
     date_parts = [F.regexp_extract(text["invoice_date"], DATE_FORMAT, i).try_cast("int") for i in range(1, 6)]
     month, day, year, hour, minute = date_parts
     stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
-    typed = {
-        "quantity": F.when(text["quantity"].rlike(QUANTITY_FORMAT), text["quantity"].try_cast("int")),
-        "invoice_date": F.when(text["invoice_date"].rlike(DATE_FORMAT), stamp),
-        "unit_price": F.when(text["unit_price"].rlike(PRICE_FORMAT), text["unit_price"].try_cast("decimal(12,3)")),
-        "customer_id": F.when(
+    staged = staged.select(
+        "*",
+        F.when(text["quantity"].rlike(QUANTITY_FORMAT), text["quantity"].try_cast("int")).alias("_y_quantity"),
+        F.when(text["invoice_date"].rlike(DATE_FORMAT), stamp).alias("_y_invoice_date"),
+        F.when(text["unit_price"].rlike(PRICE_FORMAT), text["unit_price"].try_cast("decimal(12,3)")).alias(
+            "_y_unit_price"
+        ),
+        F.when(
             text["customer_id"].rlike(CUSTOMER_FORMAT),
             F.regexp_extract(text["customer_id"], CUSTOMER_FORMAT, 1).try_cast("bigint"),
-        ),
-    }
+        ).alias("_y_customer_id"),
+    )
+    typed = {name: F.col(f"_y_{name}") for name in ["quantity", "invoice_date", "unit_price", "customer_id"]}
 
     def bad(name):
         return text[name].isNotNull() & typed[name].isNull()
@@ -90,7 +97,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     is_header = p == F.lit(FEED_HEADER)
     reason = (
         F.when(p.rlike(r"^\s*$"), F.lit("empty"))
-        .when((F.size("_parts") != len(FIELDS)) | ~whole_split, F.lit("field_count"))
+        .when((F.size("_parts") != len(FIELDS)) | ~F.col("_whole"), F.lit("field_count"))
         .when(text["invoice_no"].isNull(), F.lit("missing_invoice_no"))
         .when(bad("quantity"), F.lit("bad_quantity"))
         .when(bad("invoice_date"), F.lit("bad_date"))
