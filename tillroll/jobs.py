@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import analyses, customers, feed, history, products, quality, sales
+from tillroll.session import run_folder
 from tillroll.sources.tables import read_invoice_lines, read_line_amendments, read_line_feed
+from tillroll.streaming import feed_stream, line_streams
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,3 +261,34 @@ def quarantine_feed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_file_status(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_file_status(read_line_feed(spark, folder))
+
+
+# Streaming jobs: each run keeps its tables and progress in a fresh folder under spark.checkpoint.dir.
+
+
+def stream_line_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.stream_line_feed(spark, folder, run_folder(spark, "stream_line_feed"))
+
+
+def stream_country_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.stream_country_month_revenue(spark, folder, run_folder(spark, "stream_country_month_revenue"))
+
+
+def stream_late_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return line_streams.stream_late_line_quarantine(spark, folder, run_folder(spark, "stream_late_line_quarantine"))
+
+
+def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return line_streams.stream_daily_revenue(spark, folder, run_folder(spark, "stream_daily_revenue"))
+
+
+def stream_hourly_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return line_streams.stream_hourly_top_products(spark, folder, run_folder(spark, "stream_hourly_top_products"))
+
+
+def stream_customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return line_streams.stream_customer_sessions(spark, folder, run_folder(spark, "stream_customer_sessions"))
+
+
+def stream_amendment_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return line_streams.stream_amendment_upsert(spark, folder, run_folder(spark, "stream_amendment_upsert"))
