@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import calendar_day, hour_start, month_start, revenue
-from tillroll.plans import feed, history
+from tillroll.plans import feed, history, stores
 from tillroll.sources.tables import read_table
 from tillroll.streaming import feed_stream, line_streams
 
@@ -172,3 +172,31 @@ def test_sessions_stream_matches_batch(spark, sf001, work):
     expected = line_streams.sessions_of(lines).select(*line_streams.SESSION_COLUMNS)
     _same(streamed, expected)
     assert emitted.count() > 0
+
+
+def test_incremental_rollup_matches_full_recomputation(spark, sf001, work):
+    root = os.path.join(work, "run")
+    live, tables = _two_phase(
+        spark, sf001, work, "invoice_lines", "ingested_at", stores.start_incremental_rollup, root
+    )
+    lines = read_table(spark, sf001, "invoice_lines")
+    # After every batch, the stored version equals the roll-up of all lines seen so far.
+    ids = tables.batch_ids("rollup")
+    assert len(ids) == PARTS
+    seen = None
+    files = sorted(os.listdir(os.path.join(live, "invoice_lines.parquet")))
+    for batch_id, name in zip(ids, [f for f in files if f.endswith(".parquet")]):
+        part = spark.read.parquet(os.path.join(live, "invoice_lines.parquet", name))
+        seen = part if seen is None else seen.unionByName(part)
+        version = tables.read_latest("rollup", stores.ROLLUP_SCHEMA, before=batch_id + 1)
+        _same(version, stores.month_rollup_partial(seen).select(*stores.ROLLUP_SCHEMA.names))
+    _same(tables.read_latest("rollup", stores.ROLLUP_SCHEMA), stores.month_rollup_partial(lines))
+
+
+def test_export_round_trip(spark, odd, work):
+    lines = read_table(spark, odd, "invoice_lines")
+    target = os.path.join(work, "export")
+    expected = stores.with_export_partitions(lines)
+    _same(stores.export_lines_by_month(lines, target), expected)
+    # A rerun replaces the folder instead of adding to it.
+    _same(stores.export_lines_by_month(lines, target), expected)

@@ -9,9 +9,11 @@ return what they wrote.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import analyses, customers, feed, history, products, quality, sales
+from tillroll.plans import analyses, customers, feed, history, products, quality, sales, stores
 from tillroll.session import run_folder
 from tillroll.sources.tables import read_invoice_lines, read_line_amendments, read_line_feed
 from tillroll.streaming import feed_stream, line_streams
@@ -292,3 +294,21 @@ def stream_customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_amendment_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return line_streams.stream_amendment_upsert(spark, folder, run_folder(spark, "stream_amendment_upsert"))
+
+
+# Jobs that write tables.
+
+
+def export_lines_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the lines into month and country folders; written twice to show a rerun replaces the folder."""
+    target = os.path.join(run_folder(spark, "export_lines_by_month"), "lines_by_month")
+    stores.export_lines_by_month(_lines(spark, folder), target)
+    return stores.export_lines_by_month(_lines(spark, folder), target)
+
+
+def incremental_month_rollup_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return stores.incremental_month_rollup_merge(spark, folder, run_folder(spark, "incremental_month_rollup_merge"))
+
+
+def retail_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    return stores.retail_analysis_run(_lines(spark, folder), run_folder(spark, "retail_analysis_run"))
