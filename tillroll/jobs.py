@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import analyses, customers, feed, history, products, quality, sales, stores
+from tillroll.plans import analyses, baskets, customers, feed, history, products, quality, sales, sketches, stores
 from tillroll.session import run_folder
 from tillroll.sources.tables import read_invoice_lines, read_line_amendments, read_line_feed
 from tillroll.streaming import feed_stream, line_streams
@@ -312,3 +312,33 @@ def incremental_month_rollup_merge(spark: SparkSession, folder: str) -> DataFram
 
 def retail_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     return stores.retail_analysis_run(_lines(spark, folder), run_folder(spark, "retail_analysis_run"))
+
+
+# Approximate aggregates.
+
+
+def approx_distinct_customers_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_customers_by_country_month(_lines(spark, folder))
+
+
+def approx_price_quantiles_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_price_quantiles_by_code(_lines(spark, folder))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_heavy_hitter_products(_lines(spark, folder))
+
+
+# Baskets and similarity.
+
+
+def product_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_pair_cooccurrence(_lines(spark, folder))
+
+
+def product_copurchase_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_copurchase_rank(_lines(spark, folder))
+
+
+def similar_customer_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.similar_customer_pairs(_lines(spark, folder))
