@@ -1,4 +1,4 @@
-"""The sixteen analyses against their reference SQL run by DuckDB, on generated and odd tables."""
+"""Every report that has reference SQL, against DuckDB running it, on generated and odd tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,9 @@ import pytest
 
 from tests.compare import assert_same, duckdb_rows, spark_rows
 from tillroll import jobs
-from tillroll.plans.analyses import ANALYSES
-from tillroll.plans.sql_texts import reference_sql
+from tillroll.plans.sql_texts import reference_sql, reference_sql_names
 
-NAMES = list(ANALYSES)
+NAMES = reference_sql_names()
 
 
 @pytest.mark.parametrize("name", NAMES)
