@@ -61,10 +61,6 @@ def m(s):
     return ts(s + "-01 00:00")
 
 
-def d(*xs):
-    return tuple(Decimal(x) for x in xs)
-
-
 def test_null_audit(golden, spark):
     assert rows(analyses.null_audit(golden)) == [(0, 0, 1, 0, 0, 0, 2, 0)]
     empty = spark.createDataFrame([], INVOICE_LINES)
