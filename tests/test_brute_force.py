@@ -10,7 +10,6 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import baskets, feed, sketches

@@ -19,7 +19,7 @@ display order of each report (a global sort, which costs one more shuffle).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
@@ -31,7 +31,7 @@ from tillroll.functions.columns import (
     revenue,
     round_to,
 )
-from tillroll.operators.ranking import dense_rank_desc, top_k_with_ties
+from tillroll.operators.ranking import dense_rank_desc, ranked_within, top_k_with_ties
 from tillroll.operators.rollup import null_profile, period_rollup
 from tillroll.operators.series import (
     first_in_series,
@@ -107,8 +107,10 @@ def top_customers_history(lines: DataFrame, top: int = TOP_CUSTOMERS, ordered: b
     broadcasts it, so the fact table is not shuffled for the join.
 
     Invoice ranks are computed on distinct (customer, time, invoice) keys
-    rather than on lines, so a customer holding a large share of all lines puts
-    only their invoices, not their lines, into one sorted window partition.
+    rather than on lines, and with ``ranked_within``, which numbers a
+    customer's invoices across many range partitions: a customer holding a
+    large share of all lines is not sorted by a single task.  The ranks are
+    joined back to the lines on the full invoice key, which spreads evenly.
     """
     known = _known(lines)
     totals = known.groupBy("customer_id").agg(F.sum(revenue()).alias("_total"))
@@ -117,13 +119,8 @@ def top_customers_history(lines: DataFrame, top: int = TOP_CUSTOMERS, ordered: b
     )
     detail = known.join(leaders, "customer_id", "inner")
     invoices = detail.select("customer_id", "invoice_date", "invoice_no").distinct()
-    ranks = invoices.withColumn(
-        "invoice_rank",
-        F.dense_rank().over(
-            Window.partitionBy("customer_id").orderBy(
-                F.desc_nulls_first("invoice_date"), F.asc_nulls_last("invoice_no")
-            )
-        ),
+    ranks = ranked_within(
+        invoices, "customer_id", [F.desc_nulls_first("invoice_date"), F.asc_nulls_last("invoice_no")], "invoice_rank"
     ).withColumnsRenamed({"customer_id": "_c", "invoice_date": "_d", "invoice_no": "_i"})
     joined = detail.join(
         ranks,
