@@ -300,9 +300,8 @@ def stream_amendment_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_lines_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the lines into month and country folders; written twice to show a rerun replaces the folder."""
+    """Export the lines into month and country folders under a fresh folder of this run."""
     target = os.path.join(run_folder(spark, "export_lines_by_month"), "lines_by_month")
-    stores.export_lines_by_month(_lines(spark, folder), target)
     return stores.export_lines_by_month(_lines(spark, folder), target)
 
 
