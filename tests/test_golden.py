@@ -293,3 +293,14 @@ def test_negative_half_rounds_away_from_zero(spark):
     ]
     got = [r[4] for r in rows(analyses.product_moving_avg(spark.createDataFrame(data, INVOICE_LINES)))]
     assert got == [Decimal("-2"), Decimal("-3")]
+
+
+def test_stored_rollups_give_the_same_reports(golden):
+    monthly = analyses.customer_month_spend(golden)
+    countries = analyses.country_month_revenue(golden)
+    for name in analyses.FROM_CUSTOMER_MONTHS:
+        fn = analyses.ANALYSES[name]
+        assert rows(fn(golden, rolled=monthly)) == rows(fn(golden))
+    for name in analyses.FROM_COUNTRY_MONTHS:
+        fn = analyses.ANALYSES[name]
+        assert rows(fn(golden, rolled=countries)) == rows(fn(golden))

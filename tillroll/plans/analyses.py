@@ -15,6 +15,8 @@ to the window stage.
 
 Results come back in no particular order; pass ``ordered=True`` for the
 display order of each report (a global sort, which costs one more shuffle).
+The customer-month and country-month reports also accept ``rolled``, a stored
+copy of their roll-up, so several reports can share one pass over the lines.
 """
 
 from __future__ import annotations
@@ -82,6 +84,20 @@ def country_month_revenue(lines: DataFrame, value: str = "monthly_revenue") -> D
     )
 
 
+def _customer_months(lines: DataFrame, rolled: DataFrame | None, value: str) -> DataFrame:
+    """The customer-month roll-up, computed from the lines or taken from a stored one."""
+    if rolled is None:
+        return customer_month_spend(lines, value)
+    return rolled.select("customer_id", "invoice_month", F.col("total_spend").alias(value))
+
+
+def _country_months(lines: DataFrame, rolled: DataFrame | None) -> DataFrame:
+    """The country-month roll-up, computed from the lines or taken from a stored one."""
+    if rolled is None:
+        return country_month_revenue(lines)
+    return rolled.select("country", "invoice_month", "monthly_revenue")
+
+
 def null_audit(lines: DataFrame) -> DataFrame:
     """Number of NULLs in each business column, in one row (NULLs on an empty input)."""
     return null_profile(lines, BUSINESS_COLUMNS)
@@ -172,17 +188,17 @@ def top_products_by_country(
     return _sorted(out, ordered, F.asc_nulls_last("country"), "product_rank")
 
 
-def customer_month_rank(lines: DataFrame, ordered: bool = False) -> DataFrame:
+def customer_month_rank(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
     """Each known customer's active months, dense-ranked by that month's spend, highest first."""
-    monthly = customer_month_spend(lines)
+    monthly = _customer_months(lines, rolled, "total_spend")
     ranked = dense_rank_desc(monthly, "customer_id", "total_spend", "monthly_rank")
     out = ranked.select("customer_id", "invoice_month", "total_spend", F.col("monthly_rank").cast("int"))
     return _sorted(out, ordered, "customer_id", "monthly_rank")
 
 
-def customer_month_change(lines: DataFrame, ordered: bool = False) -> DataFrame:
+def customer_month_change(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
     """Monthly spend beside the previous active month's and the difference (0 and 0 at the start)."""
-    monthly = customer_month_spend(lines, "cm_total_spend")
+    monthly = _customer_months(lines, rolled, "cm_total_spend")
     changed = with_previous(
         monthly, "customer_id", "invoice_month", "cm_total_spend", "pm_total_spend", "cm_pm_difference"
     )
@@ -196,9 +212,9 @@ def customer_month_change(lines: DataFrame, ordered: bool = False) -> DataFrame:
     return _sorted(out, ordered, "customer_id", F.asc_nulls_last("invoice_month"))
 
 
-def customer_next_month_trend(lines: DataFrame, ordered: bool = False) -> DataFrame:
+def customer_next_month_trend(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
     """Monthly spend, the next active month's (0 if none), and Increase / Same / Decrease."""
-    monthly = customer_month_spend(lines, "cm_total_spend")
+    monthly = _customer_months(lines, rolled, "cm_total_spend")
     trended = with_next_trend(monthly, "customer_id", "invoice_month", "cm_total_spend", "nm_total_spend", "trend_flag")
     out = trended.select(
         "customer_id",
@@ -248,9 +264,9 @@ def cumulative_revenue(lines: DataFrame, ordered: bool = False) -> DataFrame:
     return _sorted(out, ordered, F.asc_nulls_last("invoice_month"))
 
 
-def customer_moving_avg(lines: DataFrame, ordered: bool = False) -> DataFrame:
+def customer_moving_avg(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
     """Monthly spend and its mean over this and up to two earlier active months, to 2 places."""
-    monthly = customer_month_spend(lines, "monthly_spending")
+    monthly = _customer_months(lines, rolled, "monthly_spending")
     out = monthly.select(
         "customer_id",
         "invoice_month",
@@ -302,9 +318,9 @@ def customer_forward_spend(lines: DataFrame, ordered: bool = False) -> DataFrame
     return _sorted(out, ordered, "customer_id", F.asc_nulls_last("invoice_day"))
 
 
-def customer_median_spend(lines: DataFrame, ordered: bool = False) -> DataFrame:
+def customer_median_spend(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
     """Each monthly total beside the customer's exact interpolated median month, to 2 places."""
-    monthly = customer_month_spend(lines, "monthly_spending")
+    monthly = _customer_months(lines, rolled, "monthly_spending")
     with_median = exact_median(monthly, "customer_id", "monthly_spending", "_median")
     out = with_median.select(
         "customer_id",
@@ -315,9 +331,9 @@ def customer_median_spend(lines: DataFrame, ordered: bool = False) -> DataFrame:
     return _sorted(out, ordered, "customer_id", F.asc_nulls_last("invoice_month"))
 
 
-def country_first_last_revenue(lines: DataFrame, ordered: bool = False) -> DataFrame:
+def country_first_last_revenue(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
     """Monthly revenue per country beside that of the country's first and last active month."""
-    monthly = country_month_revenue(lines)
+    monthly = _country_months(lines, rolled)
     out = monthly.select(
         "country",
         "invoice_month",
@@ -328,7 +344,7 @@ def country_first_last_revenue(lines: DataFrame, ordered: bool = False) -> DataF
     return _sorted(out, ordered, F.asc_nulls_last("country"), F.asc_nulls_last("invoice_month"))
 
 
-def country_revenue_summary(lines: DataFrame, ordered: bool = False) -> DataFrame:
+def country_revenue_summary(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
     """Monthly revenue per country with a centred three-month mean, running total and share.
 
     The share is of the country's all-time revenue.  All three frames share the
@@ -336,7 +352,7 @@ def country_revenue_summary(lines: DataFrame, ordered: bool = False) -> DataFram
     them.  A country whose revenue nets to zero gets a NULL share instead of a
     division error.
     """
-    monthly = country_month_revenue(lines)
+    monthly = _country_months(lines, rolled)
     staged = monthly.select(
         "country",
         "invoice_month",
@@ -360,6 +376,16 @@ def country_revenue_summary(lines: DataFrame, ordered: bool = False) -> DataFram
     return _sorted(out, ordered, F.asc_nulls_last("country"), F.asc_nulls_last("invoice_month"))
 
 
+# Reports that can start from the stored customer-month or country-month roll-up.
+FROM_CUSTOMER_MONTHS = [
+    "customer_month_rank",
+    "customer_month_change",
+    "customer_next_month_trend",
+    "customer_moving_avg",
+    "customer_median_spend",
+]
+FROM_COUNTRY_MONTHS = ["country_first_last_revenue", "country_revenue_summary"]
+
 # The sixteen analyses by name, in report order.
 ANALYSES = {
     "null_audit": null_audit,

@@ -81,7 +81,8 @@ def copurchase_edges(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         undirected.select(F.col("code_b").alias("src"), F.col("code_a").alias("dst"), "w")
     )
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    normalised = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
+    # p is the step probability w(a, b) / sum of w(a, .); _out (that sum, the weighted degree) is kept.
+    normalised = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p"), "_out")
     return nodes, normalised
 
 
@@ -108,9 +109,17 @@ def product_copurchase_rank(
     if n == 0:
         edges.unpersist()
         return spark.createDataFrame([], "stock_code string, rank double, rank_position int")
-    has_out = edges.select(F.col("src").alias("stock_code")).distinct().withColumn("_has_out", F.lit(True))
-    ranks = nodes.join(has_out, "stock_code", "left").select(
-        "stock_code", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")
+    # Start from the walk's own long-run distribution (weighted degree share) mixed with the jump term:
+    # the fixed point is the same, and it is reached in far fewer steps than from a uniform start.
+    degree = edges.groupBy(F.col("src").alias("stock_code")).agg(F.max("_out").alias("_degree"))
+    total_degree = degree.agg(F.sum("_degree")).first()[0] or 0
+    ranks = nodes.join(degree, "stock_code", "left").select(
+        "stock_code",
+        F.col("_degree").isNotNull().alias("_has_out"),
+        (
+            F.lit((1.0 - damping) / n)
+            + (F.lit(damping) * F.coalesce("_degree", F.lit(0)) / F.lit(total_degree) if total_degree else F.lit(damping / n))
+        ).alias("rank"),
     )
     ranks = ranks.checkpoint()
     dangling = ranks.where(~F.col("_has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]

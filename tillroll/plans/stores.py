@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.columns import month_start, revenue
-from tillroll.plans.analyses import ANALYSES
+from tillroll.plans.analyses import (
+    ANALYSES,
+    FROM_COUNTRY_MONTHS,
+    FROM_CUSTOMER_MONTHS,
+    country_month_revenue,
+    customer_month_spend,
+)
 from tillroll.sources.tables import INVOICE_LINES, LINE_COLUMNS
 from tillroll.streaming.store import BatchTables, read_stream, run_to_end
 
@@ -116,13 +122,28 @@ def incremental_month_rollup_merge(spark: SparkSession, folder: str, root: str,
 def retail_analysis_run(lines: DataFrame, output: str) -> DataFrame:
     """Run all sixteen analyses on one input and write each result as its own table under ``output``.
 
-    The lines are read through one fixed-schema scan definition, and every
-    analysis prunes it to the columns it needs.  Returns one row per written
-    table with its row count, read back from storage.
+    The customer-month and country-month roll-ups, which seven of the reports
+    start from, are computed once and written under ``output`` first; those
+    reports read the stored roll-ups instead of scanning the lines again, and
+    the written copy also cuts their lineage.  Every other report prunes the
+    line scan to the columns it needs.  Returns one row per written table with
+    its row count, read back from storage.
     """
     spark = lines.sparkSession
+    customer_months = os.path.join(output, "_customer_months")
+    country_months = os.path.join(output, "_country_months")
+    customer_month_spend(lines).write.mode("overwrite").parquet(customer_months)
+    country_month_revenue(lines).write.mode("overwrite").parquet(country_months)
+    rolled = {
+        **{name: spark.read.parquet(customer_months) for name in FROM_CUSTOMER_MONTHS},
+        **{name: spark.read.parquet(country_months) for name in FROM_COUNTRY_MONTHS},
+    }
     for name, analysis in ANALYSES.items():
-        analysis(lines).write.mode("overwrite").parquet(os.path.join(output, name))
+        if name in rolled:
+            result = analysis(lines, rolled=rolled[name])
+        else:
+            result = analysis(lines)
+        result.write.mode("overwrite").parquet(os.path.join(output, name))
     counts = [
         spark.read.parquet(os.path.join(output, name)).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
