@@ -33,7 +33,7 @@ from tillroll.functions.columns import (
     revenue,
     round_to,
 )
-from tillroll.operators.ranking import dense_rank_desc, ranked_within, top_k_with_ties
+from tillroll.operators.ranking import dense_rank_desc, ranked_within, ranks_within, top_k_with_ties
 from tillroll.operators.rollup import null_profile, period_rollup
 from tillroll.operators.series import (
     first_in_series,
@@ -108,7 +108,8 @@ def customer_rank_by_country(lines: DataFrame, ordered: bool = False) -> DataFra
     totals = period_rollup(
         _known(lines), ["country", "customer_id"], None, None, [F.sum(revenue()).alias("total_spend")]
     )
-    ranked = dense_rank_desc(totals, "country", "total_spend", "customer_rank")
+    # Split across range partitions: one country may hold most customers.
+    ranked = ranks_within(totals, "country", "total_spend", descending=True, nulls_first=True, dense="customer_rank")
     out = ranked.select("country", "customer_id", "total_spend", F.col("customer_rank").cast("int"))
     return _sorted(out, ordered, F.asc_nulls_last("country"), "customer_rank")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_cancellation
+from tillroll.session import ensure_checkpoint_dir
 
 # Pairs must occur in at least this many baskets to be reported.
 MIN_PAIR_INVOICES = 50
@@ -102,7 +103,7 @@ def product_copurchase_rank(
     iterations.  It stops when the L1 change falls under ``tolerance``.
     """
     spark: SparkSession = lines.sparkSession
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     nodes, edges = copurchase_edges(lines)
     edges = edges.persist()
     n = nodes.count()
@@ -155,14 +156,6 @@ def product_copurchase_rank(
     )
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the context's checkpoint folder at the session's spark.checkpoint.dir when not yet set."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        spark.sparkContext.setCheckpointDir(folder)
-
 
 def similar_customer_pairs(lines: DataFrame) -> DataFrame:
     """Pairs of known customers whose product sets have Jaccard similarity of at least 0.6, exactly.

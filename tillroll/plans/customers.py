@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
@@ -23,7 +23,7 @@ from tillroll.functions.columns import (
     up,
     whole,
 )
-from tillroll.operators.ranking import global_rank
+from tillroll.operators.ranking import global_rank, ranks_within
 
 # Reference date of the churn and RFM reports: the day after the last trading day.
 DEFAULT_AS_OF = dt.date(2011, 12, 10)
@@ -220,13 +220,14 @@ def _country_customer_totals(lines: DataFrame) -> DataFrame:
 def customer_revenue_concentration(lines: DataFrame) -> DataFrame:
     """Per country, the share of known-customer revenue held by the top tenth of customers (4 places).
 
-    The window ranks one row per customer of a country; its size grows with
-    the number of customers in the country, never with their lines.
+    Customers are numbered within their country by ``ranks_within``, which
+    spreads a country holding most customers over many tasks.  Tied totals
+    at the cut add the same amount whichever of them is counted.
     """
     totals = _country_customer_totals(lines)
-    ranked = totals.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("country").orderBy(F.desc("total_spend")))
-    ).withColumn("_n", F.count(F.lit(1)).over(whole("country")))
+    ranked = ranks_within(
+        totals, "country", "total_spend", descending=True, nulls_first=False, row="_pos", count="_n"
+    )
     top = F.ceil(F.col("_n") / 10)
     per_country = ranked.groupBy("country").agg(
         F.first("_n").alias("customers"),
@@ -245,9 +246,9 @@ def customer_revenue_concentration(lines: DataFrame) -> DataFrame:
 def customer_spend_percentile_in_country(lines: DataFrame) -> DataFrame:
     """Each customer's standing by spend in each country: share of the other customers below them."""
     totals = _country_customer_totals(lines)
-    below = F.rank().over(Window.partitionBy("country").orderBy(F.asc("total_spend"))) - 1
-    n = F.count(F.lit(1)).over(whole("country"))
-    staged = totals.withColumn("_below", below).withColumn("_n", n)
+    staged = ranks_within(totals, "country", "total_spend", descending=False, rank="_rank", count="_n").withColumn(
+        "_below", F.col("_rank") - 1
+    )
     pct = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(F.col("_below") / (F.col("_n") - 1))
     return staged.select("country", "customer_id", "total_spend", pct.cast("double").alias("percentile"))
 

@@ -44,6 +44,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the context's checkpoint folder at the session's spark.checkpoint.dir when not yet set."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_folder(spark), "tillroll", job, uuid.uuid4().hex)
