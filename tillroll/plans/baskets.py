@@ -156,7 +156,6 @@ def product_copurchase_rank(
     )
 
 
-
 def similar_customer_pairs(lines: DataFrame) -> DataFrame:
     """Pairs of known customers whose product sets have Jaccard similarity of at least 0.6, exactly.
 
