@@ -19,6 +19,10 @@ MIN_PAIR_INVOICES = 50
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-9
 PAGERANK_MAX_ITERATIONS = 200
+# Power-iteration steps between checkpoints of the rank table; the steps in between are cached.
+PAGERANK_CHECKPOINT_EVERY = 4
+# Largest rank table (one row per code) that each step broadcasts to the edges; beyond it the join shuffles.
+PAGERANK_BROADCAST_MAX_CODES = 2_000_000
 # Customers are similar when the Jaccard similarity of their product sets reaches this; sets need 5 codes.
 JACCARD_THRESHOLD_FIFTHS = 3
 MIN_CUSTOMER_CODES = 5
@@ -97,15 +101,18 @@ def product_copurchase_rank(
 
     Power iteration: each step joins the rank table (one row per code) to the
     edge table and sums the contributions per target; a code with no partner
-    spreads its rank evenly over all codes.  The edge table is cached, and the
-    rank table (one row per code) is checkpointed to the session's checkpoint
-    folder every step so the plan does not grow with the number of
+    spreads its rank evenly over all codes.  The edge table is cached.  Each
+    step's rank table (one row per code) is cached and measured with one
+    small action; every ``PAGERANK_CHECKPOINT_EVERY`` steps it is
+    checkpointed to the session's checkpoint folder, so neither the plan nor
+    the recomputation after a lost executor grows with the number of
     iterations.  It stops when the L1 change falls under ``tolerance``.
     """
     spark: SparkSession = lines.sparkSession
     ensure_checkpoint_dir(spark)
     nodes, edges = copurchase_edges(lines)
-    edges = edges.persist()
+    # Cached already partitioned by target code, so each step's sum per target needs no shuffle.
+    edges = edges.repartition("dst").persist()
     n = nodes.count()
     if n == 0:
         edges.unpersist()
@@ -124,9 +131,13 @@ def product_copurchase_rank(
     )
     ranks = ranks.checkpoint()
     dangling = ranks.where(~F.col("_has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    cached = []
     for step in range(max_iterations):
+        sources = ranks.select(F.col("stock_code").alias("src"), "rank")
+        if n <= PAGERANK_BROADCAST_MAX_CODES:
+            sources = F.broadcast(sources)
         contrib = (
-            edges.join(ranks.select(F.col("stock_code").alias("src"), "rank"), "src")
+            edges.join(sources, "src")
             .groupBy(F.col("dst").alias("stock_code"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
@@ -137,17 +148,27 @@ def product_copurchase_rank(
             (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        # The rank table is read twice per step, so its plan would double every step; a checkpoint
-        # of its one row per code truncates the plan each time.
-        updated = updated.checkpoint()
-        # One small action per step: the L1 change and the rank mass of codes without partners.
+        # One small action per step, on the cached table: the L1 change and the rank mass of codes
+        # without partners.
+        updated = updated.persist()
+        cached.append(updated)
         change, dangling = updated.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))),
             F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("rank"))), F.lit(0.0)),
         ).first()
         ranks = updated.drop("_old")
+        if (step + 1) % PAGERANK_CHECKPOINT_EVERY == 0:
+            # The rank table is read twice per step, so its plan doubles every step; the checkpoint
+            # (written from the cache) truncates it, and the cached steps before it are released.
+            ranks = ranks.checkpoint()
+            for frame in cached:
+                frame.unpersist()
+            cached = []
         if change < tolerance:
             break
+    ranks = ranks.checkpoint()
+    for frame in cached:
+        frame.unpersist()
     edges.unpersist()
     return ranks.select(
         "stock_code",
