@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,71 +81,71 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep_text: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Where documents repeat ``window`` or more consecutive words of a benchmark item.
 
-    One row per document row: doc_id, n_words, ``hits`` (spans of hit words as
-    [first, end) pairs in one flat list) and ``items`` (ids of the items found,
-    as sorted strings).  The benchmark is read in blocks of about ``block_bytes``
-    of text; each block is sent to the workers and searched in a pass of its own,
-    so a large benchmark takes more passes, not more memory.  Null texts have no words; an item
-    without an id marks words but is in no list; an empty benchmark hits nothing.
+    ``docs`` (without its text unless ``keep_text``) with three more columns:
+    ``_words``, how many it has; ``_hits``, the spans of hit words as [first, end)
+    pairs in one flat list; ``_items``, the ids of the items found, as sorted strings.
+    The benchmark is read in blocks of about ``block_bytes`` of text; each is sent
+    to the workers and searched in a pass of its own, so a large benchmark takes
+    more passes, not more memory.  Null texts have no words; an item without an
+    id marks words but is in no list; an empty benchmark hits nothing.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
-    found = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.col("text").cast("binary").alias("text"),
-        F.lit(0).cast("long").alias("n_words"),
-        F.array().cast("array<int>").alias("hits"),
-        F.array().cast("array<string>").alias("items"),
-    )
+    found = docs.withColumns({
+        "_words": F.lit(0).cast("long"),
+        "_hits": F.array().cast("array<int>"),
+        "_items": F.array().cast("array<string>"),
+    })
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         sent = docs.sparkSession.sparkContext.broadcast([(r["item"], bytes(r["text"] or b"")) for r in rows])
-        found = _search_block(found, sent, window, last=block == blocks - 1)
+        found = _search_block(found, sent, window, keep_text or block < blocks - 1)
     return found
 
 
-def _search_block(found: DataFrame, items, window: int, last: bool) -> DataFrame:
+def _search_block(found: DataFrame, items, window: int, keep_text: bool) -> DataFrame:
     searches: list[list[PatternSearch]] = []
 
     def search(batch):
         if not searches:
             searches.append(build_searches(items.value, window))
-        columns = dict(zip(batch.schema.names, (c.to_pylist() for c in batch.columns), strict=True))
-        for i, text in enumerate(columns["text"]):
+        columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+        hits, owners = columns["_hits"].to_pylist(), columns["_items"].to_pylist()
+        counts = []
+        for i, text in enumerate(columns["text"].cast(pa.binary()).to_pylist()):
             words, spans, names = words_of(text), [], set()
             for one in searches[0]:
-                for start, owners in one.find(words):
+                for start, having in one.find(words):
                     spans.append((start, start + one.length))
-                    names |= owners
-            columns["n_words"][i] = len(words)
+                    names |= having
+            counts.append(len(words))
             if spans:
-                earlier = columns["hits"][i]
-                spans += zip(earlier[::2], earlier[1::2], strict=True)
-                columns["hits"][i] = [x for span in merged(spans) for x in span]
-                columns["items"][i] = sorted((names | set(columns["items"][i])) - {None})
-        return columns
+                spans += zip(hits[i][::2], hits[i][1::2], strict=True)
+                hits[i] = [x for span in merged(spans) for x in span]
+                owners[i] = sorted((names | set(owners[i])) - {None})
+        return columns | {"_words": counts, "_hits": hits, "_items": owners}
 
-    text = "" if last else "text binary, "
-    return map_batches(found, search, f"doc_id long, {text}n_words long, hits array<int>, items array<string>")
+    return map_batches(found, search, ", ".join(f"`{name}` {kind}" for name, kind in found.dtypes if keep_text or name != "text"))
 
 
 def contamination(found: DataFrame) -> DataFrame:
     """Per document of ``find_passages``: words hit, items found, a digest of their ids, and whether any word is hit."""
-    n_hit = F.aggregate("hits", F.lit(0), lambda total, x: x - total)  # ends minus starts, as the list alternates
+    n_hit = F.aggregate("_hits", F.lit(0), lambda total, x: x - total)  # ends minus starts, as the list alternates
     return found.select(
-        "doc_id",
-        "n_words",
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("_words").alias("n_words"),
         n_hit.cast("long").alias("n_hit"),
-        F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        (F.size("hits") > 0).alias("contaminated"),
+        F.size("_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("_items", ","), 256).alias("items_sha256"),
+        (F.size("_hits") > 0).alias("contaminated"),
     )
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats ten or more consecutive words of a benchmark item."""
-    return contamination(find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return contamination(find_passages(docs, read_table(spark, folder, "benchmark"), keep_text=False))

@@ -6,6 +6,7 @@ import operator
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,22 +66,23 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     return fit(x, np.array([q for q, _ in found]))
 
 
-def score_quality(docs: DataFrame, model: BoostedTrees, threshold: float = 0.7) -> DataFrame:
+def score_quality(docs: DataFrame, model: BoostedTrees, threshold: float = 0.7, prefix: str = "") -> DataFrame:
     """``docs`` with ``score`` (probability of good quality) and ``predicted`` (1 when it reaches ``threshold``).
 
-    A null text scores like an empty one.  Columns of those names in ``docs`` are replaced.
+    A null text scores like an empty one.  ``prefix`` goes before the two names;
+    columns of ``docs`` that have them already are replaced.
     """
-    kept = docs.drop("score", "predicted")
+    score, predicted = f"{prefix}score", f"{prefix}predicted"
+    kept = docs.drop(score, predicted)
     names = kept.columns
 
     def scored(batch):
-        texts = batch.column(len(names)).to_pylist()
+        texts = batch.column(names.index("text")).cast(pa.binary()).to_pylist()
         scores = model.score(np.array([text_statistics(t) for t in texts]).reshape(-1, len(FEATURES)))
-        return dict(zip(names, batch.columns, strict=False)) | {"score": scores, "predicted": (scores >= threshold).astype(np.int32)}
+        return dict(zip(names, batch.columns, strict=True)) | {score: scores, predicted: (scores >= threshold).astype(np.int32)}
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in kept.dtypes)
-    with_text = kept.withColumn("_statistics_of", docs["text"].cast("binary"))
-    return map_batches(with_text, scored, schema + ", score double, predicted int")
+    return map_batches(kept, scored, f"{schema}, {score} double, {predicted} int")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
