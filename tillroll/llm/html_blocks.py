@@ -26,6 +26,8 @@ ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
 }
 
+DEEPEST = 60  # containers below this depth count as the one they are in
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|title|xmp)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -93,7 +95,10 @@ def text_blocks(html: str | None) -> list[Block]:
                 open_elements.pop()
             label, named = _labels(tag["attributes"])
             above = open_elements[-1] if open_elements else ("", "", False)
-            path = above[1] if name in PARAGRAPHS else f"{above[1]}>{name}{label}".lstrip(">")
+            if name in ("html", "body"):
+                label = ""  # often names the single page
+            nested = name in PARAGRAPHS or above[1].count(">") >= DEEPEST
+            path = above[1] if nested else f"{above[1]}>{name}{label}".lstrip(">")
             left_out = above[2] or name in LEFT_OUT or (name not in ("html", "body") and bool(named & LEFT_OUT_WORDS))
             open_elements.append((name, path, left_out))
     if not (open_elements and open_elements[-1][2]):

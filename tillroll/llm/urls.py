@@ -24,6 +24,7 @@ BAD_WORDS = (
 )
 
 LITERAL_SHARE = 0.05
+LITERAL_HOST_SHARE = 0.001
 TREE_DEPTH = 8
 
 
@@ -52,8 +53,9 @@ def path_templates(pages: DataFrame) -> DataFrame:
     """``pages`` (host, path and more) with ``template``, its path with variable segments as wildcards, and ``shape``.
 
     ``shape`` is the path with every segment reduced to its kind.  A segment stays
-    literal when at least a twentieth of the host's URLs, and two of them, have it
-    after segments of the same kinds.  Segments below the eighth count as one.
+    literal when two URLs and at least a twentieth of those with segments of the same
+    kinds before it have it, and a thousandth of the host's URLs, so a host has at most
+    a thousand literals at each depth.  Segments below the eighth count as one.
     """
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
     parts = F.when(F.size(parts) > TREE_DEPTH, F.concat(F.slice(parts, 1, TREE_DEPTH - 1), F.array(F.lit("**")))).otherwise(parts)
@@ -67,7 +69,9 @@ def path_templates(pages: DataFrame) -> DataFrame:
         .withColumn("above", F.regexp_extract("key", "^(.*/)?", 0))
     )
     totals = counts.groupBy("host", "at", "above").agg(F.sum("count").alias("total"))
-    common = counts.join(totals, ["host", "at", "above"]).where((F.col("count") > 1) & (F.col("count") >= LITERAL_SHARE * F.col("total")))
+    hosts = counts.where("at = 0").groupBy("host").agg(F.sum("count").alias("all"))
+    least = F.greatest(F.lit(2), LITERAL_SHARE * F.col("total"), LITERAL_HOST_SHARE * F.col("all"))
+    common = counts.join(totals, ["host", "at", "above"]).join(hosts, "host").where(F.col("count") >= least)
     literals = common.groupBy("host").agg(F.collect_set("key").alias("_literal"))
     fixed_part = F.zip_with("_parts", "_keys", lambda s, key: F.when(F.array_contains("_literal", key), s).otherwise("*"))
     return (
@@ -79,19 +83,14 @@ def path_templates(pages: DataFrame) -> DataFrame:
     )
 
 
-def template_verdicts(pages: DataFrame, bad: Column, weight: float = 1.0) -> DataFrame:
-    """One row per host and template: its share of URLs labelled ``bad``, smoothed by ``weight`` URLs of the overall share."""
+def template_verdicts(pages: DataFrame, bad: Column, expected: float = 0.1) -> DataFrame:
+    """One row per host and template: its share of URLs labelled ``bad``, smoothed by one more URL with the ``expected`` share."""
     counted = pages.groupBy("host", "shape", "template").agg(F.count(F.lit(1)).alias("n"), F.sum(bad.cast("double")).alias("bad"))
     pooled = counted.groupBy("host", "shape").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
-    overall = counted.agg(F.coalesce(F.sum("bad") / F.sum("n"), F.lit(0.0)).alias("overall"))
     rate = (F.col("all_bad") + 1) / (F.col("all_n") + 2)
     alike = F.abs(F.col("bad") - F.col("n") * rate) <= 2 * F.sqrt(F.col("n") * rate * (1 - rate)) + 0.5
     n, n_bad = F.when(alike, F.col("all_n")).otherwise(F.col("n")), F.when(alike, F.col("all_bad")).otherwise(F.col("bad"))
-    return (
-        counted.join(pooled, ["host", "shape"])
-        .join(F.broadcast(overall))  # a single row
-        .select("host", "shape", "template", ((n_bad + weight * F.col("overall")) / (n + weight)).alias("purity"))
-    )
+    return counted.join(pooled, ["host", "shape"]).select("host", "shape", "template", ((n_bad + expected) / (n + 1)).alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], bad_words: tuple[str, ...] = BAD_WORDS) -> DataFrame:
