@@ -45,7 +45,7 @@ def test_odd_rows(spark, model):
     rows.append((4, "word license " * 50_000, "x", 1))
     docs = spark.createDataFrame(rows, SCHEMA)
     found = find_licences(docs, model).collect()
-    assert sorted((r.doc_id or 0, r.paragraph) for r in found) == [(0, 0), (3, 0), (3, 0), (3, 1), (3, 1)]
+    assert sorted((r.doc_id or 0, r.paragraph) for r in found) == [(0, 0), (3, 0), (3, 1)]
     assert find_licences(docs.limit(0), model).count() == 0
 
 

@@ -5,7 +5,7 @@ notices, with one class for paragraphs that name no known licence.  Its
 probabilities are calibrated on notices left out of a first fit.  A family
 counts only if the paragraph also has most of the words and pairs of one of the
 family's notices.  Training takes a moment on the session's driver and sees no documents; the
-scan is a plan of SQL functions without a shuffle.
+scan is a plan of SQL functions that shuffles only what it found.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.licence_notices import NO_NOTICE, NOTICES
@@ -72,8 +72,8 @@ def train(notices: dict[str, list[str]] = NOTICES, others: list[str] = NO_NOTICE
     return LicenceModel(classes, dict(zip(vocabulary, weights.tolist(), strict=False)), weights[-1].tolist(), templates)
 
 
-def _constant(value: object, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), kind)
+def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, least_probability: float = 0.5, least_overlap: float = 0.6) -> DataFrame:
@@ -81,36 +81,41 @@ def find_licences(docs: DataFrame, model: LicenceModel, least_probability: float
 
     Paragraphs end at line breaks.  ``overlap`` is the share of a known notice's
     terms that the paragraph has.  Null texts and documents without notices give
-    no rows; repeated rows give theirs repeatedly; other columns are ignored.
+    no rows; repeated rows count once; other columns are ignored.
     """
-    paragraphs = (
-        docs.where(F.col("text").rlike(CUE))
-        .select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", r"\R")).alias("paragraph", "text"))
-        .where(F.col("text").rlike(CUE))
+    spark, key = docs.sparkSession, ["doc_id", "paragraph", "text"]
+    scores = [f"s{i}" for i in range(len(model.classes))]
+    weights = _table(
+        spark,
+        [{"term": t, **dict(zip(scores, w, strict=True))} for t, w in model.weights.items()],
+        "term:string," + ",".join(f"{s}:double" for s in scores),
     )
+    notices = {family: [terms for f, terms in model.templates if f == family] for family in model.classes[:-1]}
+    templates = _table(spark, [{"family": f, "notices": n} for f, n in notices.items()], "family:string,notices:array<array<string>>")
+
     words = F.filter(F.split(F.lower("text"), "[^a-z0-9]+"), lambda w: w != "")
     pairs = F.zip_with("_words", F.slice("_words", F.lit(2), F.size("_words")), lambda a, b: F.concat_ws(" ", a, b))
-    known = _constant(list(model.weights), "array<string>")
-    weights = _constant([{"term": t, "by_class": w} for t, w in model.weights.items()], "array<struct<term:string,by_class:array<double>>>")
-    templates = _constant([{"family": f, "terms": t} for f, t in model.templates], "array<struct<family:string,terms:array<string>>>")
-    scores = F.aggregate(
-        F.filter(weights, lambda w: F.array_contains("_terms", w["term"])),
-        _constant(model.constant, "array<double>"),
-        lambda total, w: F.zip_with(total, w["by_class"], lambda a, b: a + b),
-    )
-    best = F.array_max(F.zip_with("_scores", _constant(model.classes, "array<string>"), lambda s, name: F.struct(s.alias("score"), name.alias("family"))))
-    all_classes = F.aggregate("_scores", F.lit(0.0), lambda total, s: total + F.exp(s - F.col("_best.score")))
-    overlaps = F.transform(
-        F.filter(templates, lambda t: t["family"] == F.col("_best.family")),
-        lambda t: F.size(F.array_intersect(t["terms"], F.col("_terms"))) / F.size(t["terms"]),
+    found = (
+        docs.where(F.col("text").rlike(CUE))
+        .select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", r"\R")).alias("paragraph", "text"))
+        .where(F.col("text").rlike(CUE))
+        .distinct()
+        .withColumn("_words", words)
+        .select(*key, F.explode(F.array_distinct(F.concat("_words", pairs))).alias("term"))
+        .join(F.broadcast(weights), "term")  # the terms of the typical notices
+        .groupBy(key)
+        .agg(*((F.sum(s) + c).alias(s) for s, c in zip(scores, model.constant, strict=True)), F.collect_list("term").alias("_terms"))
     )
+    best = F.greatest(*(F.struct(F.col(s).alias("score"), F.lit(name).alias("family")) for s, name in zip(scores, model.classes, strict=True)))
+    probability = 1 / sum(F.exp(F.col(s) - F.col("_best.score")) for s in scores)
+    overlap = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("_terms"))) / F.size(n)))
     return (
-        paragraphs.withColumn("_words", words)
-        .withColumn("_terms", F.array_intersect(F.concat("_words", pairs), known))
-        .withColumn("_scores", scores)
-        .withColumn("_best", best)
-        .select("doc_id", "paragraph", F.col("_best.family").alias("family"), (1 / all_classes).alias("probability"), F.array_max(overlaps).alias("overlap"), "text")
-        .where((F.col("family") != "none") & (F.col("probability") >= least_probability) & (F.col("overlap") >= least_overlap))
+        found.withColumn("_best", best)
+        .select(*key, "_terms", F.col("_best.family").alias("family"), probability.alias("probability"))
+        .where(F.col("probability") >= least_probability)
+        .join(F.broadcast(templates), "family")  # leaves out those of no family
+        .select("doc_id", "paragraph", "family", "probability", overlap.alias("overlap"), "text")
+        .where(F.col("overlap") >= least_overlap)
     )
 
 
