@@ -116,7 +116,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.Record
             if end > start:
                 both = np.stack([first[at[start:end]], second[at[start:end]]])
                 used, local = np.unique(both, return_inverse=True)
-                local = local.reshape(both.shape).astype(np.uint32)
+                local = local.reshape(both.shape).astype(np.min_scalar_type(len(used)))  # mostly two bytes
                 rows.append((i, hashes[used].tobytes(), local[0].tobytes(), local[1].tobytes(), counts[0, start:end].astype(np.uint32).tobytes()))
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32(), *[pa.binary()] * 4], strict=True)],
@@ -139,9 +139,10 @@ def _pair_range(rows: pa.Table, folder: str, ranges: int) -> pa.Table:
     """Sum and store the pairs of one range; what they say about each word, dealt out by ranges of its hash."""
     first, second, counts = [], [], []
     for row in rows.to_batches(max_chunksize=1):
-        words, a, b, n = (np.frombuffer(row[c][0].as_py(), t) for c, t in zip(("words", "first", "second", "counts"), (np.uint64, *[np.uint32] * 3), strict=True))
-        first.append(words[a])
-        second.append(words[b])
+        words, a, b, n = (row[c][0].as_py() for c in ("words", "first", "second", "counts"))
+        words, n = np.frombuffer(words, np.uint64), np.frombuffer(n, np.uint32)
+        first.append(words[np.frombuffer(a, f"u{len(a) // len(n)}")])
+        second.append(words[np.frombuffer(b, f"u{len(b) // len(n)}")])
         counts.append(n)
     first, second = np.concatenate(first), np.concatenate(second)
     keys, at, (count,) = _summed(pair_hash(first, second), np.concatenate(counts)[None].astype(np.int64))
