@@ -8,6 +8,7 @@ whole input, row for row.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import calendar_day, hour_start, month_start, revenue
 from tillroll.plans import feed, history, stores
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import INVOICE_LINES, read_table
 from tillroll.streaming import feed_stream, line_streams
 
 PARTS = 4
@@ -138,21 +139,32 @@ def test_daily_revenue_stream_matches_batch(spark, sf001, work):
 def test_hourly_top_products_stream_matches_batch(spark, sf001, work):
     root = os.path.join(work, "run")
     _, tables = _two_phase(spark, sf001, work, "invoice_lines", "ingested_at", line_streams.start_hourly_top_products, root)
-    ranked_schema = line_streams.T.StructType(
-        [*line_streams.HOUR_SCHEMA.fields, line_streams.T.StructField("qty_rank", line_streams.T.IntegerType())]
-    )
-    emitted = tables.read("emitted", ranked_schema)
-    done = emitted.select("window_start").distinct()
-    still_open = tables.read("partials", line_streams.HOUR_SCHEMA).join(done, "window_start", "left_anti")
-    streamed = emitted.unionByName(line_streams._rank_hours(still_open, 3))
+    streamed = line_streams.all_hours(tables)
     lines = line_streams.counted(read_table(spark, sf001, "invoice_lines")).where(F.col("quantity").isNotNull())
     partial = lines.groupBy(hour_start("invoice_date").alias("window_start"), "stock_code").agg(
         F.sum("quantity").cast("bigint").alias("qty")
     )
     _same(streamed, line_streams._rank_hours(partial, 3))
-    # Hours are emitted once, and some were final before the end of the stream.
-    assert emitted.groupBy("window_start", "stock_code").count().where(F.col("count") > 1).count() == 0
-    assert emitted.count() > 0
+    # Some hours were emitted before the end of the stream.
+    assert tables.read("emitted", streamed.schema).count() > 0
+
+
+def test_lines_read_after_their_hour_was_emitted_correct_it(spark, work):
+    """Made-up lines: the second file goes back to an hour that the first one closed."""
+    def line(i, code, quantity, day):
+        return (i, "100001", code, None, quantity, dt.datetime(2011, 1, day, 9, 30), None, None, None, dt.datetime(2011, 1, day, 10))
+
+    first = [line(1, "a", 5, 3), line(2, "b", 4, 3), line(3, "a", 1, 20)]
+    second = [line(4, "b", 3, 3), line(5, "c", 1, 3), line(6, "c", 2, 3)]
+    files = []
+    for i, rows in enumerate((first, second)):
+        target = os.path.join(work, f"piece{i}")
+        spark.createDataFrame(rows, INVOICE_LINES).coalesce(1).write.parquet(target)
+        files += [os.path.join(target, f) for f in os.listdir(target) if f.endswith(".parquet")]
+    _land(files, os.path.join(work, "live", "invoice_lines.parquet"))
+    got = line_streams.stream_hourly_top_products(spark, os.path.join(work, "live"), os.path.join(work, "run"), max_files=1)
+    found = sorted((r.window_start.day, r.stock_code, r.qty, r.qty_rank) for r in got.collect())
+    assert found == [(3, "a", 5, 2), (3, "b", 7, 1), (3, "c", 3, 3), (20, "a", 1, 1)]
 
 
 def test_sessions_stream_matches_batch(spark, sf001, work):

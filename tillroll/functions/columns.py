@@ -8,6 +8,8 @@ zero, which is what ``F.round`` does on decimals.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -74,36 +76,38 @@ def round_to(c: str | Column, places: int, type_: str) -> Column:
     return F.round(col(c), places).cast(type_)
 
 
+def moment(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal, whatever the session's time zone."""
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+
+
 def exact_ratio(
     numerator: str | Column, denominator: str | Column, places: int, type_: str, scale: int = 3
 ) -> Column:
     """numerator / denominator rounded once, half away from zero, to ``places``.
 
-    Both sides are narrowed to ``decimal(17 + scale, scale)`` (``scale`` 3 fits
-    counts and money sums alike), which leaves at least 14 decimals in Spark's
-    decimal quotient, so the single final rounding is exact.  A zero or NULL
-    denominator gives NULL instead of an error, so one bad group cannot fail a
-    job.
+    Long division on exact remainders: the whole part first, then at most three
+    decimals at a time, and the last remainder decides the rounding.  Sums of up
+    to ``33 - scale`` digits before the point keep every digit.  A zero or NULL
+    denominator gives NULL instead of an error, so one bad group cannot fail a job.
     """
-    t = f"decimal({17 + scale},{scale})"
-    n = col(numerator).cast(t)
-    d = col(denominator).cast(t)
-    q = F.try_divide(n, F.nullif(d, F.lit(0).cast(t)))
-    return F.round(q, places).cast(type_)
+    t = f"decimal(38,{scale})"
+    n, d = col(numerator).cast(t), F.nullif(col(denominator).cast(t), F.lit(0).cast(t))
+    rest, divisor = F.abs(n), F.abs(d)
+    digits = F.lit(0).cast("decimal(38,0)")
+    for step in [0, *[3] * (places // 3), *[places % 3] * (places % 3 > 0)]:
+        shift = F.lit(10**step).cast("decimal(4,0)")
+        scaled = (rest * shift).cast(t)
+        rest = (scaled % divisor).cast(t)
+        digits = (digits * shift + (scaled - rest) / divisor).cast("decimal(38,0)")
+    digits = digits + F.when(rest >= divisor - rest, 1).otherwise(0)
+    sign = F.when((n < 0) != (d < 0), -1).otherwise(1)
+    return (digits.cast("decimal(38,0)") * sign * F.lit(f"1e-{places}").cast(f"decimal({places + 1},{places})")).cast(type_)
 
 
 def percent_of(part: str | Column, whole: str | Column) -> Column:
-    """100 x part / whole, rounded half away from zero to 2 places, computed exactly.
-
-    The numerator is scaled by 100 before the division and both sides are
-    narrowed to ``decimal(20,3)``; the quotient then keeps 14 decimals, so the
-    value is rounded once rather than twice.  A zero or NULL total gives NULL
-    rather than a division error.
-    """
-    p = col(part).cast("decimal(20,3)") * F.lit(100).cast("decimal(3,0)")
-    w = col(whole).cast("decimal(20,3)")
-    q = F.try_divide(p, F.nullif(w, F.lit(0).cast("decimal(20,3)")))
-    return F.round(q, 2).cast("decimal(24,2)")
+    """100 x part / whole, rounded half away from zero to 2 places, computed exactly; NULL for a zero or NULL total."""
+    return (exact_ratio(part, whole, 4, "decimal(28,4)") * 100).cast("decimal(24,2)")
 
 
 def percent_label(pct: str | Column) -> Column:

@@ -9,20 +9,23 @@ return what they wrote.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import analyses, baskets, customers, feed, history, products, quality, sales, sketches, stores
-from tillroll.session import run_folder
+from tillroll.session import job_folder, run_folder
 from tillroll.sources.tables import read_invoice_lines, read_line_amendments, read_line_feed
 from tillroll.streaming import feed_stream, line_streams
+from tillroll.streaming.store import BatchTables, replace_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_invoice_lines(spark, folder)
 
 
+def _tables(spark: SparkSession, job: str, folder: str) -> BatchTables:
+    return BatchTables(spark, job_folder(spark, job, folder))
+
+
 def null_audit(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.null_audit(_lines(spark, folder))
 
@@ -224,7 +227,8 @@ def exact_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_invoice_lines(_lines(spark, folder))
+    """Store clean lines and broken rules as two tables; returns the second."""
+    return stores.store_validated_lines(_lines(spark, folder), _tables(spark, "validate_invoice_lines", folder))
 
 
 def normalize_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,7 +243,9 @@ def dedupe_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_line_amendments(spark: SparkSession, folder: str) -> DataFrame:
-    return history.apply_line_amendments(_lines(spark, folder), read_line_amendments(spark, folder))
+    """Store the current lines, each with its amendments, and return them."""
+    current = history.apply_line_amendments(_lines(spark, folder), read_line_amendments(spark, folder))
+    return replace_table(_tables(spark, "apply_line_amendments", folder), "current_lines", current)
 
 
 def lines_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,59 +260,62 @@ def orphan_amendments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_line_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.load_line_feed(read_line_feed(spark, folder))
+    """Store the feed's lines and its rejected records as two tables; returns the lines."""
+    return stores.store_feed(read_line_feed(spark, folder), _tables(spark, "load_line_feed", folder))
 
 
 def quarantine_feed_records(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.quarantine_feed_records(read_line_feed(spark, folder))
+    """Store the feed's rejected records and return them."""
+    rejected = feed.quarantine_feed_records(read_line_feed(spark, folder))
+    return replace_table(_tables(spark, "quarantine_feed_records", folder), "rejected", rejected)
 
 
 def feed_file_status(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_file_status(read_line_feed(spark, folder))
 
 
-# Streaming jobs: each run keeps its tables and progress in a fresh folder under spark.checkpoint.dir.
+# Streaming jobs: tables and progress stay in one folder per job and input under spark.checkpoint.dir,
+# so a later call goes on where an earlier one stopped.
 
 
 def stream_line_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_stream.stream_line_feed(spark, folder, run_folder(spark, "stream_line_feed"))
+    return feed_stream.stream_line_feed(spark, folder, job_folder(spark, "stream_line_feed", folder))
 
 
 def stream_country_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_stream.stream_country_month_revenue(spark, folder, run_folder(spark, "stream_country_month_revenue"))
+    return feed_stream.stream_country_month_revenue(spark, folder, job_folder(spark, "stream_country_month_revenue", folder))
 
 
 def stream_late_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return line_streams.stream_late_line_quarantine(spark, folder, run_folder(spark, "stream_late_line_quarantine"))
+    return line_streams.stream_late_line_quarantine(spark, folder, job_folder(spark, "stream_late_line_quarantine", folder))
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return line_streams.stream_daily_revenue(spark, folder, run_folder(spark, "stream_daily_revenue"))
+    return line_streams.stream_daily_revenue(spark, folder, job_folder(spark, "stream_daily_revenue", folder))
 
 
 def stream_hourly_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return line_streams.stream_hourly_top_products(spark, folder, run_folder(spark, "stream_hourly_top_products"))
+    return line_streams.stream_hourly_top_products(spark, folder, job_folder(spark, "stream_hourly_top_products", folder))
 
 
 def stream_customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return line_streams.stream_customer_sessions(spark, folder, run_folder(spark, "stream_customer_sessions"))
+    return line_streams.stream_customer_sessions(spark, folder, job_folder(spark, "stream_customer_sessions", folder))
 
 
 def stream_amendment_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return line_streams.stream_amendment_upsert(spark, folder, run_folder(spark, "stream_amendment_upsert"))
+    return line_streams.stream_amendment_upsert(spark, folder, job_folder(spark, "stream_amendment_upsert", folder))
 
 
 # Jobs that write tables.
 
 
 def export_lines_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the lines into month and country folders under a fresh folder of this run."""
-    target = os.path.join(run_folder(spark, "export_lines_by_month"), "lines_by_month")
-    return stores.export_lines_by_month(_lines(spark, folder), target)
+    """Export the lines into month and country folders; a rerun replaces the current version."""
+    return stores.export_lines_by_month(_lines(spark, folder), job_folder(spark, "export_lines_by_month", folder))
 
 
 def incremental_month_rollup_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return stores.incremental_month_rollup_merge(spark, folder, run_folder(spark, "incremental_month_rollup_merge"))
+    return stores.incremental_month_rollup_merge(spark, folder, job_folder(spark, "incremental_month_rollup_merge", folder))
 
 
 def retail_analysis_run(spark: SparkSession, folder: str) -> DataFrame:

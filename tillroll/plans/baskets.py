@@ -21,8 +21,6 @@ PAGERANK_TOLERANCE = 1e-9
 PAGERANK_MAX_ITERATIONS = 200
 # Power-iteration steps between checkpoints of the rank table; the steps in between are cached.
 PAGERANK_CHECKPOINT_EVERY = 4
-# Largest rank table (one row per code) that each step broadcasts to the edges; beyond it the join shuffles.
-PAGERANK_BROADCAST_MAX_CODES = 2_000_000
 # Customers are similar when the Jaccard similarity of their product sets reaches this; sets need 5 codes.
 JACCARD_THRESHOLD_FIFTHS = 3
 MIN_CUSTOMER_CODES = 5
@@ -134,8 +132,6 @@ def product_copurchase_rank(
     cached = []
     for step in range(max_iterations):
         sources = ranks.select(F.col("stock_code").alias("src"), "rank")
-        if n <= PAGERANK_BROADCAST_MAX_CODES:
-            sources = F.broadcast(sources)
         contrib = (
             edges.join(sources, "src")
             .groupBy(F.col("dst").alias("stock_code"))
@@ -166,6 +162,8 @@ def product_copurchase_rank(
             cached = []
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iterations} steps")
     ranks = ranks.checkpoint()
     for frame in cached:
         frame.unpersist()

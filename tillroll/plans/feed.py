@@ -29,10 +29,10 @@ FIELDS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date",
 # One field, preceded by its comma: plain characters and "quoted segments" (a doubled quote is two segments).
 FIELD = r',((?:[^,"]++|"[^"]*+")*+)'
 # Field formats, checked on the raw text.
-QUANTITY_FORMAT = r"^-?[0-9]+$"
-DATE_FORMAT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-PRICE_FORMAT = r"^-?[0-9]+(\.[0-9]{1,3})?$"
-CUSTOMER_FORMAT = r"^([0-9]+)(\.0)?$"
+QUANTITY_FORMAT = r"^-?[0-9]+\z"
+DATE_FORMAT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+PRICE_FORMAT = r"^-?[0-9]+(\.[0-9]{1,3})?\z"
+CUSTOMER_FORMAT = r"^([0-9]+)(\.0)?\z"
 
 # Rejection reasons, in the order they are tested.
 REASONS = ["empty", "field_count", "missing_invoice_no", "bad_quantity", "bad_date", "bad_price", "bad_customer"]

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import is_cancellation
+from tillroll.functions.columns import is_cancellation, moment
 from tillroll.sources.tables import BUSINESS_COLUMNS, LINE_COLUMNS
 
 # Trading period the lines should fall in: from the first trading day up to (not including) the day after the last.
@@ -33,7 +33,7 @@ def line_rules(start: dt.datetime = TRADING_START, end: dt.datetime = TRADING_EN
     c = F.col
     return [
         ("missing_date", c("invoice_date").isNull()),
-        ("date_outside_span", (c("invoice_date") < F.lit(start)) | (c("invoice_date") >= F.lit(end))),
+        ("date_outside_span", (c("invoice_date") < moment(start)) | (c("invoice_date") >= moment(end))),
         ("missing_quantity", c("quantity").isNull()),
         ("missing_price", c("unit_price").isNull()),
         ("negative_price", c("unit_price") < 0),

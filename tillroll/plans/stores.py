@@ -16,8 +16,10 @@ from tillroll.plans.analyses import (
     country_month_revenue,
     customer_month_spend,
 )
+from tillroll.plans.feed import accepted_lines, first_deliveries, parse_records, rejected_records
+from tillroll.plans.quality import split_valid_lines
 from tillroll.sources.tables import INVOICE_LINES, LINE_COLUMNS
-from tillroll.streaming.store import BatchTables, read_stream, run_to_end
+from tillroll.streaming.store import BatchTables, read_stream, replace_table, run_to_end
 
 EXPORT_SCHEMA = T.StructType(
     [
@@ -46,20 +48,44 @@ def with_export_partitions(lines: DataFrame) -> DataFrame:
 
 
 def export_lines_by_month(lines: DataFrame, path: str) -> DataFrame:
-    """Write every line under ``path``, one folder per invoice month and country, replacing what was there.
+    """Write every line as the newest version under ``path``, one folder per invoice month and country.
 
     Rows are first clustered by the two folder columns so that each task
-    writes few folders (and few, larger files) instead of one small file per
-    folder per task.  Returns the folder read back with the fixed schema.
+    writes few folders and few, larger files; a month and country with many lines
+    is split over several tasks.  A folder name cannot tell an empty country from
+    a missing one, so an empty one is written as ``%`` (and a leading ``%`` twice).
+    Returns the version read back with the fixed schema; earlier ones are left as they are.
     """
-    staged = with_export_partitions(lines)
+    versions = BatchTables(lines.sparkSession, path)
+    target = os.path.join(versions.path("lines_by_month"), f"batch_id={versions.next_id('lines_by_month')}")
+    part = F.col("country_part")
+    escaped = F.when((part == "") | part.startswith("%"), F.concat(F.lit("%"), part)).otherwise(part)
+    plain = F.when(part.startswith("%"), F.substring(part, F.lit(2), F.length(part))).otherwise(part)
     (
-        staged.repartition("invoice_month", "country_part")
-        .write.mode("overwrite")
+        with_export_partitions(lines)
+        .withColumn("country_part", escaped)
+        .hint("rebalance", "invoice_month", "country_part")
+        .write.mode("overwrite")  # what an interrupted run left of this version
         .partitionBy("invoice_month", "country_part")
-        .parquet(path)
+        .parquet(target)
     )
-    return lines.sparkSession.read.schema(EXPORT_SCHEMA).parquet(path).select(*EXPORT_SCHEMA.names)
+    return lines.sparkSession.read.schema(EXPORT_SCHEMA).parquet(target).withColumn("country_part", plain).select(*EXPORT_SCHEMA.names)
+
+
+def store_feed(records: DataFrame, tables: BatchTables) -> DataFrame:
+    """Parse the feed once and store its accepted lines and its rejected records; returns the lines."""
+    parsed = parse_records(first_deliveries(records)).persist()
+    replace_table(tables, "rejected", rejected_records(parsed))
+    lines = replace_table(tables, "lines", accepted_lines(parsed))
+    parsed.unpersist()
+    return lines
+
+
+def store_validated_lines(lines: DataFrame, tables: BatchTables) -> DataFrame:
+    """Store the lines that break no rule, unchanged, and one row per rule that another breaks; returns the latter."""
+    clean, flagged = split_valid_lines(lines)
+    replace_table(tables, "clean", clean)
+    return replace_table(tables, "flagged", flagged.select("line_id", "ingested_at", F.explode("broken").alias("rule")))
 
 
 def month_rollup_partial(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -56,3 +57,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_folder(spark), "tillroll", job, uuid.uuid4().hex)
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which ``job`` keeps its tables and progress for the input ``source``, the same on every run."""
+    return os.path.join(shared_folder(spark), "tillroll", job, hashlib.sha256(source.encode()).hexdigest()[:16])

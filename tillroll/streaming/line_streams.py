@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.columns import calendar_day, elapsed_hours, hour_start, revenue, round_to, up
+from tillroll.functions.columns import calendar_day, elapsed_hours, hour_start, moment, revenue, round_to, up
 from tillroll.plans.history import amendment_effects, dedupe_redelivered_lines
 from tillroll.sources.tables import LINE_COLUMNS, read_invoice_lines
 from tillroll.streaming.store import BatchTables, read_stream, run_to_end
@@ -200,7 +200,10 @@ def _rank_hours(partials: DataFrame, top: int) -> DataFrame:
 
 
 def start_hourly_top_products(spark: SparkSession, folder: str, root: str, max_files=None, once: bool = True, top: int = TOP_PER_HOUR):
-    """Per clock hour, the codes at the ``top`` highest distinct quantities, emitted once the hour is final."""
+    """Per clock hour, the codes at the ``top`` highest distinct quantities, emitted once the hour is closed.
+
+    A line read after its hour was emitted has the hour emitted anew; the newest version counts.
+    """
     tables = BatchTables(spark, os.path.join(root, "tables"))
     stream = read_stream(spark, folder, "invoice_lines", max_files)
 
@@ -215,11 +218,11 @@ def start_hourly_top_products(spark: SparkSession, folder: str, root: str, max_f
         if clock is None:
             return
         closes = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(ALLOWED_DELAY)
-        final_now = closes <= F.lit(clock)
-        if before is not None:
-            final_now = final_now & (closes > F.lit(before))
-        newly_final = tables.read("partials", HOUR_SCHEMA).where(final_now)
-        tables.write(_rank_hours(newly_final, top), "emitted", batch_id)
+        due = F.lit(True) if before is None else closes > moment(before)
+        touched = partial.select("window_start").distinct().withColumn("_touched", F.lit(True))
+        closed = tables.read("partials", HOUR_SCHEMA, before=batch_id + 1).where(closes <= moment(clock))
+        now = closed.join(touched, "window_start", "left").where(due | F.col("_touched")).drop("_touched")
+        tables.write(_rank_hours(now, top), "emitted", batch_id)
 
     return _writer(stream, handle, root, once).start(), tables
 
@@ -228,8 +231,15 @@ def stream_hourly_top_products(spark: SparkSession, folder: str, root: str, max_
     """Run to the end of the stream: the emitted hours plus the hours still open at the end."""
     query, tables = start_hourly_top_products(spark, folder, root, max_files, top=top)
     run_to_end(query)
-    ranked_schema = T.StructType([*HOUR_SCHEMA.fields, T.StructField("qty_rank", T.IntegerType())])
-    emitted = tables.read("emitted", ranked_schema)
+    return all_hours(tables, top)
+
+
+def all_hours(tables: BatchTables, top: int = TOP_PER_HOUR) -> DataFrame:
+    """The newest version of every emitted hour, and the hours not closed yet as they stand."""
+    versioned = T.StructType([*HOUR_SCHEMA.fields, T.StructField("qty_rank", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+    emitted = tables.read("emitted", versioned)
+    newest = F.max("batch_id").over(Window.partitionBy("window_start"))
+    emitted = emitted.withColumn("_newest", newest).where("batch_id = _newest").drop("batch_id", "_newest")
     done = emitted.select("window_start").distinct()
     still_open = tables.read("partials", HOUR_SCHEMA).join(done, "window_start", "left_anti")
     return emitted.unionByName(_rank_hours(still_open, top))
@@ -288,7 +298,7 @@ def start_customer_sessions(spark: SparkSession, folder: str, root: str, max_fil
         if clock is None:
             final = sessions.where(F.lit(False))
         else:
-            final = sessions.where(F.col("session_end") + F.expr(SESSION_GAP) < F.lit(clock) - F.expr(ALLOWED_DELAY))
+            final = sessions.where(F.col("session_end") + F.expr(SESSION_GAP) < moment(clock) - F.expr(ALLOWED_DELAY))
         final = final.select(*SESSION_COLUMNS)
         tables.write(final, "sessions", batch_id)
         done = tables.spark.read.parquet(os.path.join(tables.path("sessions"), f"batch_id={batch_id}"))
@@ -370,7 +380,8 @@ def start_amendment_upsert(spark: SparkSession, folder: str, root: str, max_file
     base = dedupe_redelivered_lines(read_invoice_lines(spark, folder)).select(
         *LINE_COLUMNS, F.lit(None).cast("long").alias("last_amendment_id"), F.lit(False).alias("deleted")
     )
-    base.write.mode("overwrite").parquet(os.path.join(tables.path("base"), "batch_id=0"))
+    if not tables.batch_ids("base"):
+        tables.write(base, "base", 0)
     stream = read_stream(spark, folder, "line_amendments", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -387,7 +398,7 @@ def start_amendment_upsert(spark: SparkSession, folder: str, root: str, max_file
                 cols.append(F.col(c))
         cols.append(
             F.when(was_deleted, F.col("last_amendment_id"))
-            .otherwise(F.coalesce(F.col("_last.amendment_id"), F.col("last_amendment_id")))
+            .otherwise(F.greatest("_last", "last_amendment_id"))
             .alias("last_amendment_id")
         )
         cols.append((was_deleted | (F.col("_deleted") == 1)).alias("deleted"))

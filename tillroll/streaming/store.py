@@ -57,18 +57,19 @@ class BatchTables:
         df.write.mode("overwrite").parquet(os.path.join(self.path(name), f"batch_id={batch_id}"))
 
     def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """Rows of all batches (or of batches before ``before``), without the batch_id column."""
-        full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+        """Rows of all batches (or of batches before ``before``); with the batch_id column only if the schema has it."""
+        keep = "batch_id" in schema.names
+        full = schema if keep else T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
         try:
             df = self.spark.read.schema(full).parquet(self.path(name))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
         if before is not None:
             df = df.where(F.col("batch_id") < F.lit(before))
-        return df.drop("batch_id")
+        return df if keep else df.drop("batch_id")
 
     def batch_ids(self, name: str) -> list[int]:
-        """Batches that have written ``name``, from the folder listing (one entry per batch)."""
+        """Batches that have written ``name`` to the end, from the folder listing (one entry per batch)."""
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -77,10 +78,14 @@ class BatchTables:
         ids = []
         for status in fs.listStatus(path):
             entry = status.getPath().getName()
-            if status.isDirectory() and entry.startswith("batch_id="):
+            if entry.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 ids.append(int(entry.split("=", 1)[1]))
         return sorted(ids)
 
+    def next_id(self, name: str) -> int:
+        """The number after the newest complete one."""
+        return max(self.batch_ids(name), default=-1) + 1
+
     def read_latest(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """The version of ``name`` written by the newest batch (before ``before``): a versioned small table.
 
@@ -93,6 +98,16 @@ class BatchTables:
         return self.spark.read.schema(schema).parquet(os.path.join(self.path(name), f"batch_id={ids[-1]}"))
 
 
+def replace_table(tables: BatchTables, name: str, df: DataFrame) -> DataFrame:
+    """Store ``df`` as the newest version of table ``name`` and return what was stored.
+
+    Readers take the newest complete version, so a rerun replaces the rows; older
+    versions stay for readers that still use them.
+    """
+    tables.write(df, name, tables.next_id(name))
+    return tables.read_latest(name, df.schema)
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to drain its source, re-raising any failure."""
     query.awaitTermination()
