@@ -33,6 +33,7 @@ from tillroll.functions.columns import (
     revenue,
     round_to,
 )
+from tillroll.operators.joins import small_side
 from tillroll.operators.ranking import dense_rank_desc, ranked_within, ranks_within, top_k_with_ties
 from tillroll.operators.rollup import null_profile, period_rollup
 from tillroll.operators.series import (
@@ -119,9 +120,8 @@ def top_customers_history(lines: DataFrame, top: int = TOP_CUSTOMERS, ordered: b
 
     The global rank runs over one row per customer and is cut at ``top``
     immediately, so each partition sends only its few leading customers to
-    the single ranking task.  The chosen customers are joined back to their
-    lines; Spark's adaptive execution sees the real size of that short list and
-    broadcasts it, so the fact table is not shuffled for the join.
+    the single ranking task.  The chosen customers are computed first and, few as
+    they are, broadcast, so the fact table is not shuffled to find their lines.
 
     Invoice ranks are computed on distinct (customer, time, invoice) keys
     rather than on lines, and with ``ranked_within``, which numbers a
@@ -131,8 +131,8 @@ def top_customers_history(lines: DataFrame, top: int = TOP_CUSTOMERS, ordered: b
     """
     known = _known(lines)
     totals = known.groupBy("customer_id").agg(F.sum(revenue()).alias("_total"))
-    leaders = top_k_with_ties(totals, None, "_total", top, "customer_global_rank").select(
-        "customer_id", "customer_global_rank"
+    leaders = small_side(
+        top_k_with_ties(totals, None, "_total", top, "customer_global_rank").select("customer_id", "customer_global_rank")
     )
     detail = known.join(leaders, "customer_id", "inner")
     invoices = detail.select("customer_id", "invoice_date", "invoice_no").distinct()
@@ -229,16 +229,12 @@ def customer_next_month_trend(lines: DataFrame, ordered: bool = False, rolled: D
 
 def product_active_period(lines: DataFrame, ordered: bool = False) -> DataFrame:
     """Per stock code: greatest description, first and last sale, and elapsed days to 2 places."""
-    spans = period_rollup(
-        _described(lines),
-        ["stock_code"],
-        None,
-        None,
-        [
-            F.max("description").alias("description"),
-            F.min("invoice_date").alias("first_sold"),
-            F.max("invoice_date").alias("last_sold"),
-        ],
+    # The greatest text is taken over distinct ones: Spark sorts the rows of a grouped text maximum.
+    named = _described(lines).groupBy("stock_code", "description")
+    spans = (
+        named.agg(F.min("invoice_date").alias("_first"), F.max("invoice_date").alias("_last"))
+        .groupBy("stock_code")
+        .agg(F.max("description").alias("description"), F.min("_first").alias("first_sold"), F.max("_last").alias("last_sold"))
     )
     out = spans.select(
         "stock_code",
@@ -285,12 +281,15 @@ def product_moving_avg(lines: DataFrame, ordered: bool = False) -> DataFrame:
     The description is the greatest one of the code in that month.  The mean is
     taken in decimals (not doubles), so -2.5 rounds to -3.
     """
-    monthly = period_rollup(
+    named = period_rollup(
         _described(lines),
-        ["stock_code"],
+        ["stock_code", "description"],
         month_start("invoice_date"),
         "invoice_month",
-        [F.max("description").alias("description"), F.sum("quantity").alias("qty_sold")],
+        [F.sum("quantity").alias("_qty")],
+    )
+    monthly = named.groupBy("stock_code", "invoice_month").agg(
+        F.max("description").alias("description"), F.sum("_qty").alias("qty_sold")
     )
     mean = moving_mean(F.col("qty_sold").cast("decimal(20,0)"), "stock_code", "invoice_month", 1)
     out = monthly.select(

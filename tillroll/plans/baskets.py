@@ -179,10 +179,10 @@ def similar_customer_pairs(lines: DataFrame) -> DataFrame:
     """Pairs of known customers whose product sets have Jaccard similarity of at least 0.6, exactly.
 
     An exact set-similarity join by prefix filtering: codes are ordered from
-    rarest to most common; two sets with J >= t must share a code among the
-    first ``n - ceil(t n) + 1`` codes of each (their prefixes).  Candidate
-    pairs come only from shared prefix codes, which are mostly rare, and pairs
-    whose sizes cannot reach the threshold are dropped before the exact
+    rarest to most common; two sets with J >= t share two codes among the first
+    ``n - ceil(t n) + 2`` of each.  Candidates meet on such a pair of codes, which
+    far fewer customers share than one code.  Those whose sizes, or the codes left
+    after the pair, cannot reach the threshold are dropped before the exact
     intersection is counted.  Nothing is sampled: every qualifying pair is found.
     """
     known = lines.where(F.col("customer_id").isNotNull() & (F.col("quantity") > 0))
@@ -195,16 +195,25 @@ def similar_customer_pairs(lines: DataFrame) -> DataFrame:
     )
     t5 = JACCARD_THRESHOLD_FIFTHS
     # ceil(t n) with t = 3/5, in integers
-    need = ((F.col("_size") * t5 + 4) / 5).cast("long")
-    prefix = ordered.where(F.col("_pos") <= F.col("_size") - need + 1).select("customer_id", "stock_code", "_size")
-    a = prefix.select(F.col("customer_id").alias("customer_a"), "stock_code", F.col("_size").alias("size_a"))
-    b = prefix.select(F.col("customer_id").alias("customer_b"), "stock_code", F.col("_size").alias("size_b"))
+    need = F.floor((F.col("_size") * t5 + 4) / 5)
+    prefix = ordered.where(F.col("_pos") <= F.col("_size") - need + 2).select("customer_id", "stock_code", "_size", "_pos")
+    second = prefix.select("customer_id", F.col("stock_code").alias("_second"), F.col("_pos").alias("_at"))
+    keys = prefix.join(second, "customer_id").where(F.col("_pos") < F.col("_at"))
+
+    def side(name: str) -> DataFrame:
+        after = (F.col("_size") - F.col("_at")).alias(f"after_{name}")
+        return keys.select("stock_code", "_second", F.col("customer_id").alias(f"customer_{name}"), F.col("_size").alias(f"size_{name}"), after)
+
+    # J >= t means that the sets share at least t / (1 + t) of their summed sizes.
+    reachable = (2 + F.least("after_a", "after_b")) * (5 + t5) >= (F.col("size_a") + F.col("size_b")) * t5
     candidates = (
-        a.join(b, "stock_code")
+        side("a")
+        .join(side("b"), ["stock_code", "_second"])
         .where(
             (F.col("customer_a") < F.col("customer_b"))
             & (F.col("size_b") * 5 >= F.col("size_a") * t5)
             & (F.col("size_a") * 5 >= F.col("size_b") * t5)
+            & reachable
         )
         .select("customer_a", "customer_b", "size_a", "size_b")
         .distinct()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
@@ -23,6 +23,7 @@ from tillroll.functions.columns import (
     up,
     whole,
 )
+from tillroll.operators.joins import small_side
 from tillroll.operators.ranking import global_rank, ranks_within
 
 # Reference date of the churn and RFM reports: the day after the last trading day.
@@ -55,15 +56,25 @@ def customer_month_rollup(lines: DataFrame) -> DataFrame:
 
 
 def customer_lifetime_summary(lines: DataFrame) -> DataFrame:
-    """One profile row per known customer: span, invoices, cancellations, lines, spend, months, countries."""
-    return _known(lines).groupBy("customer_id").agg(
-        F.min("invoice_date").alias("first_purchase"),
-        F.max("invoice_date").alias("last_purchase"),
+    """One profile row per known customer: span, invoices, cancellations, lines, spend, months, countries.
+
+    Lines are summed per invoice first, since each distinct count copies its input once.
+    """
+    month = month_start("invoice_date").alias("_month")
+    invoices = _known(lines).groupBy("customer_id", "invoice_no", "country", month).agg(
+        F.min("invoice_date").alias("_first"),
+        F.max("invoice_date").alias("_last"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(revenue()).alias("_spend"),
+    )
+    return invoices.groupBy("customer_id").agg(
+        F.min("_first").alias("first_purchase"),
+        F.max("_last").alias("last_purchase"),
         F.countDistinct("invoice_no").alias("invoice_count"),
         F.countDistinct(F.when(is_cancellation(), F.col("invoice_no"))).alias("cancelled_invoice_count"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum(revenue()).alias("total_spend"),
-        F.countDistinct(month_start("invoice_date")).alias("active_months"),
+        F.sum("_lines").alias("line_count"),
+        F.sum("_spend").cast("decimal(33,3)").alias("total_spend"),
+        F.countDistinct("_month").alias("active_months"),
         F.countDistinct("country").alias("country_count"),
     )
 
@@ -97,12 +108,20 @@ def customer_cohort_retention(lines: DataFrame) -> DataFrame:
     )
 
 
+def _ranked_by_value(df: DataFrame, value: str, rank: str, order: Column) -> DataFrame:
+    """``df`` with ``rank``: one more than the number of rows whose ``value``, never NULL, comes earlier in ``order``."""
+    earlier = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    values = df.groupBy(value).count().select(value, (1 + F.coalesce(F.sum("count").over(earlier), F.lit(0))).alias(rank))
+    return df.join(small_side(values), value)
+
+
 def customer_rfm_scores(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 for every known customer with a dated line.
 
     A score is ``1 + floor(5 L / n)`` where ``L`` counts customers strictly
-    worse on that measure; that is a global rank over all customers, computed
-    with ``global_rank`` so no single task sorts every customer.
+    worse on that measure.  Money is ranked over all customers with ``global_rank``,
+    so no single task sorts them.  Days and invoice counts have few distinct
+    values, so those are counted, summed in order and joined back.
     """
     per_customer = _known(lines).groupBy("customer_id").agg(
         F.max("invoice_date").alias("_last"),
@@ -113,8 +132,8 @@ def customer_rfm_scores(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Dat
         "recency_days", F.datediff(F.lit(as_of), calendar_day("_last")).cast("int")
     )
     scored = global_rank(scored, "monetary", "_m", descending=False, nulls_first=True, total="_n")
-    scored = global_rank(scored, "frequency", "_f", descending=False, nulls_first=True)
-    scored = global_rank(scored, "recency_days", "_r", descending=True, nulls_first=True)
+    scored = _ranked_by_value(scored, "frequency", "_f", F.asc("frequency"))
+    scored = _ranked_by_value(scored, "recency_days", "_r", F.desc("recency_days"))
 
     def score(rank_col: str):
         # rank - 1 is the number of customers strictly below on this measure

@@ -20,6 +20,7 @@ from tillroll.functions.columns import (
     up,
     whole,
 )
+from tillroll.operators.joins import small_side
 from tillroll.operators.ranking import dense_rank_desc, top_k_with_ties
 from tillroll.operators.stats import exact_median
 
@@ -40,10 +41,12 @@ def top_products_global(lines: DataFrame, top: int = TOP_PRODUCTS) -> DataFrame:
     The global rank is cut at ``top`` right after the window, so every
     partition forwards only its leading codes to the ranking task.
     """
-    per_code = lines.groupBy("stock_code").agg(
+    # The greatest text is taken over distinct ones: Spark sorts the rows of a grouped text maximum.
+    named = lines.groupBy("stock_code", "description").agg(F.sum("quantity").alias("_qty"), F.sum(revenue()).alias("_revenue"))
+    per_code = named.groupBy("stock_code").agg(
         F.max("description").alias("description"),
-        F.sum("quantity").cast("bigint").alias("total_qty"),
-        F.sum(revenue()).alias("total_revenue"),
+        F.sum("_qty").cast("bigint").alias("total_qty"),
+        F.sum("_revenue").cast("decimal(33,3)").alias("total_revenue"),
     )
     ranked = top_k_with_ties(per_code, None, "total_revenue", top, "revenue_rank")
     return ranked.select(
@@ -129,6 +132,7 @@ def price_outlier_lines(lines: DataFrame) -> DataFrame:
         .select(F.col("stock_code").alias("_code"), "_median")
         .distinct()
     )
+    medians = small_side(medians)  # one row per code
     priced = lines.where(F.col("unit_price").isNotNull())
     joined = priced.join(medians, priced["stock_code"] == medians["_code"], "inner")
     low = F.col("_median") * F.lit(OUTLIER_LOW).cast("decimal(2,1)")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_cancellation, moment
+from tillroll.operators.joins import small_side
 from tillroll.sources.tables import BUSINESS_COLUMNS, LINE_COLUMNS
 
 # Trading period the lines should fall in: from the first trading day up to (not including) the day after the last.
@@ -91,6 +92,7 @@ def normalize_invoice_lines(lines: DataFrame) -> DataFrame:
         .where(F.col("_pick") == 1)
         .select("_key", F.col("_spelling").alias("_country"))
     )
+    canonical = small_side(canonical)  # one row per country
     keyed = lines.withColumn("_key", F.lower(trimmed))
     joined = keyed.join(canonical, "_key", "left")
     out = joined.withColumn("stock_code", F.upper("stock_code")).withColumn(

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import month_start
 
-# Relative standard deviation of the distinct-count sketch: 0.5% keeps 2% error about four deviations away.
-DISTINCT_RSD = 0.005
+# Log2 of the distinct-count sketch's cells: 16 has a standard deviation of 0.4%, so 2% error is about five away.
+DISTINCT_CELLS = 16
 # Quantile sketch accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 PRICE_QUANTILES = [0.05, 0.5, 0.95]
@@ -21,11 +21,14 @@ PRICE_QUANTILES = [0.05, 0.5, 0.95]
 HEAVY_SHARE = 0.01
 
 
-def approx_distinct_customers_by_country_month(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct known customers (HyperLogLog++) and exact line counts per country and month."""
+def approx_distinct_customers_by_country_month(lines: DataFrame, cells: int = DISTINCT_CELLS) -> DataFrame:
+    """Estimated distinct known customers (HyperLogLog) and exact line counts per country and month.
+
+    The sketch of a small group is a short list, so small groups cost little.
+    """
     known = lines.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
     return known.groupBy("country", month_start("invoice_date").alias("invoice_month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(cells))).cast("bigint").alias("approx_customers"),
         F.count(F.lit(1)).alias("lines"),
     )
 

@@ -260,9 +260,12 @@ PENDING_SCHEMA = T.StructType(
 def sessions_of(rows: DataFrame) -> DataFrame:
     """Group each customer's times into sessions: a gap over 30 minutes starts a new one.
 
-    The window runs over one customer's pending rows, which the caller keeps
-    bounded to the lines that can still change (about a week of them).
+    Lines are first summed per invoice and time, so the window sees a customer's
+    pending invoices, about a week of them, and not their lines.
     """
+    rows = rows.groupBy("customer_id", "invoice_date", "invoice_no").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_amount")
+    )
     w = up("customer_id", "invoice_date")
     gap_start = F.coalesce(
         F.col("invoice_date") > F.lag("invoice_date").over(w) + F.expr(SESSION_GAP), F.lit(True)
@@ -274,8 +277,8 @@ def sessions_of(rows: DataFrame) -> DataFrame:
         F.min("invoice_date").alias("session_start"),
         F.max("invoice_date").alias("session_end"),
         F.countDistinct("invoice_no").alias("invoices"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("amount").cast("decimal(33,3)").alias("revenue"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_amount").cast("decimal(33,3)").alias("revenue"),
     )
 
 
