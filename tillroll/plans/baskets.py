@@ -7,7 +7,9 @@ quantity only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_cancellation
@@ -179,10 +181,11 @@ def similar_customer_pairs(lines: DataFrame) -> DataFrame:
     """Pairs of known customers whose product sets have Jaccard similarity of at least 0.6, exactly.
 
     An exact set-similarity join by prefix filtering: codes are ordered from
-    rarest to most common; two sets with J >= t share two codes among the first
-    ``n - ceil(t n) + 2`` of each.  Candidates meet on such a pair of codes, which
-    far fewer customers share than one code.  Those whose sizes, or the codes left
-    after the pair, cannot reach the threshold are dropped before the exact
+    rarest to most common; two sets with J >= t share a code among the first
+    ``n - ceil(t n) + 1`` of the larger and the first ``n - ceil(2t/(1+t) n) + 1``
+    of the smaller.  Customers meet on such a code and a band of sizes, as the
+    larger set has at most 1/t times the codes.  Those whose sizes, or the codes left
+    after the shared one, cannot reach the threshold are dropped before the exact
     intersection is counted.  Nothing is sampled: every qualifying pair is found.
     """
     known = lines.where(F.col("customer_id").isNotNull() & (F.col("quantity") > 0))
@@ -194,30 +197,33 @@ def similar_customer_pairs(lines: DataFrame) -> DataFrame:
         "_pos", F.row_number().over(Window.partitionBy("customer_id").orderBy("_pop", "stock_code"))
     )
     t5 = JACCARD_THRESHOLD_FIFTHS
-    # ceil(t n) with t = 3/5, in integers
-    need = F.floor((F.col("_size") * t5 + 4) / 5)
-    prefix = ordered.where(F.col("_pos") <= F.col("_size") - need + 2).select("customer_id", "stock_code", "_size", "_pos")
-    second = prefix.select("customer_id", F.col("stock_code").alias("_second"), F.col("_pos").alias("_at"))
-    keys = prefix.join(second, "customer_id").where(F.col("_pos") < F.col("_at"))
+    band = F.floor(F.ln("_size") / math.log(5 / t5))
 
-    def side(name: str) -> DataFrame:
-        after = (F.col("_size") - F.col("_at")).alias(f"after_{name}")
-        return keys.select("stock_code", "_second", F.col("customer_id").alias(f"customer_{name}"), F.col("_size").alias(f"size_{name}"), after)
+    def side(name: str, share: float, bands: Column) -> DataFrame:
+        first = ordered.where(F.col("_pos") <= F.col("_size") - F.ceil(share * F.col("_size") - 1e-9) + 1)
+        columns = {"customer_id": f"_{name}", "_size": f"size_{name}", "_pos": f"pos_{name}"}
+        return first.select("stock_code", *(F.col(c).alias(n) for c, n in columns.items()), F.explode(bands).alias("_band"))
 
     # J >= t means that the sets share at least t / (1 + t) of their summed sizes.
-    reachable = (2 + F.least("after_a", "after_b")) * (5 + t5) >= (F.col("size_a") + F.col("size_b")) * t5
+    after = F.least(F.col("size_small") - F.col("pos_small"), F.col("size_large") - F.col("pos_large"))
     candidates = (
-        side("a")
-        .join(side("b"), ["stock_code", "_second"])
+        side("small", 2 * t5 / (5 + t5), F.array(band, band + 1))
+        .join(side("large", t5 / 5, F.array(band)), ["stock_code", "_band"])
         .where(
-            (F.col("customer_a") < F.col("customer_b"))
-            & (F.col("size_b") * 5 >= F.col("size_a") * t5)
-            & (F.col("size_a") * 5 >= F.col("size_b") * t5)
-            & reachable
+            (F.struct("size_small", "_small") < F.struct("size_large", "_large"))
+            & (F.col("size_small") * 5 >= F.col("size_large") * t5)
+            & ((1 + after) * (5 + t5) >= (F.col("size_small") + F.col("size_large")) * t5)
         )
-        .select("customer_a", "customer_b", "size_a", "size_b")
+        .select("_small", "_large", "size_small", "size_large")
         .distinct()
     )
+    smaller_first = F.col("_small") < F.col("_large")
+    candidates = candidates.select(
+        F.least("_small", "_large").alias("customer_a"),
+        F.greatest("_small", "_large").alias("customer_b"),
+        F.when(smaller_first, F.col("size_small")).otherwise(F.col("size_large")).alias("size_a"),
+        F.when(smaller_first, F.col("size_large")).otherwise(F.col("size_small")).alias("size_b"),
+    )
     codes_a = sets.select(F.col("customer_id").alias("customer_a"), "stock_code")
     codes_b = sets.select(F.col("customer_id").alias("customer_b"), "stock_code")
     common = (
