@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll import jobs
 from tillroll.functions.columns import exact_ratio, percent_of
-from tillroll.plans import analyses, feed, history, quality, stores
+from tillroll.plans import analyses, feed, history, products, quality, stores
 from tillroll.sources.tables import INVOICE_LINES, LINE_AMENDMENTS
 
 NOON = dt.datetime(2011, 1, 3, 12)
@@ -79,3 +79,11 @@ def test_a_second_run_gives_the_same_table(spark, sf0001, job):
     again = job(spark, sf0001)
     assert before == {tuple(r) for r in again.groupBy(F.xxhash64(*again.columns).alias("row")).count().collect()}
     assert before and os.path.isdir(os.path.join(spark.conf.get("spark.checkpoint.dir"), "tillroll", job.__name__))
+
+
+def test_tied_deliveries_and_combining_accents(spark):
+    tied = [(1, None, "A", None, 9, None, None, None, "UK", NOON), (1, "B", None, "cafe\u0301 au-lait 2", 1, NOON, Decimal(1), 7, "UK", NOON)]
+    lines = spark.createDataFrame(tied, INVOICE_LINES)
+    kept = history.dedupe_redelivered_lines(lines)
+    assert [r.invoice_no for r in kept.collect()] == ["B"]
+    assert {r.word for r in products.description_word_counts(kept).collect()} == {"CAFE\u0301", "AU", "LAIT", "2"}

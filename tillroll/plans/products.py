@@ -31,8 +31,8 @@ PARETO_SHARE = "0.8"
 # Price outliers: below this fraction or above this multiple of the code's median price.
 OUTLIER_LOW = "0.5"
 OUTLIER_HIGH = "2"
-# A word: a maximal run of Unicode letters or decimal digits.
-WORD_PATTERN = r"[\p{L}\p{Nd}]+"
+# A word: Unicode letters, decimal digits and the combining marks that follow them.
+WORD_PATTERN = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"
 
 
 def top_products_global(lines: DataFrame, top: int = TOP_PRODUCTS) -> DataFrame:
