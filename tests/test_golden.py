@@ -296,11 +296,9 @@ def test_negative_half_rounds_away_from_zero(spark):
 
 
 def test_stored_rollups_give_the_same_reports(golden):
-    monthly = analyses.customer_month_spend(golden)
-    countries = analyses.country_month_revenue(golden)
-    for name in analyses.FROM_CUSTOMER_MONTHS:
-        fn = analyses.ANALYSES[name]
-        assert rows(fn(golden, rolled=monthly)) == rows(fn(golden))
-    for name in analyses.FROM_COUNTRY_MONTHS:
-        fn = analyses.ANALYSES[name]
-        assert rows(fn(golden, rolled=countries)) == rows(fn(golden))
+    by_day, by_month = analyses.sales_by_day(golden), analyses.products_by_month(golden)
+    for source, names in [(by_day, analyses.FROM_SALES_BY_DAY), (by_month, analyses.FROM_PRODUCTS_BY_MONTH)]:
+        for name in names:
+            report = analyses.ANALYSES[name]
+            assert rows(report(source)) == rows(report(golden)), name
+            assert report(source).schema.simpleString() == report(golden).schema.simpleString(), name

@@ -5,8 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from tillroll.plans import analyses, feed, quality
-from tillroll.sources.tables import INVOICE_LINES, LINE_FEED
+from tillroll.plans import analyses, feed, history, quality
+from tillroll.sources.tables import INVOICE_LINES, LINE_AMENDMENTS, LINE_FEED
 from tillroll.streaming import line_streams
 
 
@@ -41,3 +41,27 @@ def test_sessions_end_after_thirty_minutes(spark):
     rows = [(7, t, invoice, Decimal(1)) for t, invoice in zip(at, ["1", "1", "2", "3"], strict=True)]
     out = line_streams.sessions_of(spark.createDataFrame(rows, line_streams.PENDING_SCHEMA)).orderBy("session_start").collect()
     assert [(r.session_start, r.session_end, r.invoices, r.lines, r.revenue) for r in out] == [(at[0], at[2], 2, 3, 3), (at[3], at[3], 1, 1, 1)]
+
+
+def test_cancellations_find_the_latest_earlier_sale(spark):
+    def at(i, invoice, quantity, day, code="a", customer=7):
+        return (i, invoice, code, "x", quantity, day and dt.datetime(2011, 1, day, 12), Decimal(1), customer, "UK", dt.datetime(2011, 2, 1))
+
+    rows = [
+        at(1, "1", 5, 3), at(2, "2", 4, 4), at(3, "2", 6, 4, "A"), at(4, "3", 9, 9),
+        at(5, "C4", -2, 5), at(6, "C5", -1, 4), at(7, "C6", -1, 2), at(8, "C7", -1, None), at(9, "C8", -1, 20, customer=None),
+        at(10, "C9", 1, 10), at(11, "C9", -1, 10, "b"),
+    ]  # fmt: sales, then cancellations, then one that is none and one of another product
+    out = history.match_cancellations_to_sales(spark.createDataFrame(rows, INVOICE_LINES)).collect()
+    found = {r.cancel_line_id: (r.cancelled_qty, r.sale_line_id, r.sale_invoice_no, r.sale_qty, r.days_to_cancel) for r in out}
+    nothing = (1, None, None, None, None)
+    assert found == {5: (2, 3, "2", 6, 1), 6: (1, 3, "2", 6, 0), 7: nothing, 8: nothing, 9: nothing, 11: nothing}
+
+
+def test_restated_revenue(spark):
+    rows = [line(1, price="2"), line(2, price="3"), line(3, price="4"), line(4, price="5", day=dt.datetime(2011, 2, 1))]
+    day = dt.datetime(2011, 3, 1)
+    amendments = [(1, 1, day, "UPDATE", 3, None, None), (2, 2, day, " delete", None, None, None), (3, 4, day, "DELETE", None, None, None), (4, 99, day, "DELETE", None, None, None)]
+    sources = spark.createDataFrame(rows, INVOICE_LINES), spark.createDataFrame(amendments, LINE_AMENDMENTS)
+    out = history.revenue_restatement_by_month(*sources).orderBy("invoice_month").collect()
+    assert [tuple(r)[1:] for r in out] == [(9, 3, 4, 10, 1, 1), (5, 5, 0, 0, 1, 0)]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import analyses, baskets, customers, feed, history, products, quality, sales, sketches, stores
-from tillroll.session import job_folder, run_folder
+from tillroll.session import job_folder
 from tillroll.sources.tables import read_invoice_lines, read_line_amendments, read_line_feed
 from tillroll.streaming import feed_stream, line_streams
 from tillroll.streaming.store import BatchTables, replace_table
@@ -148,6 +148,10 @@ def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     return sales.invoice_totals(_lines(spark, folder))
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.sales_cube(_lines(spark, folder))
+
+
 def cancellation_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return sales.cancellation_rate_by_country(_lines(spark, folder))
 
@@ -256,6 +260,14 @@ def orphan_amendments(spark: SparkSession, folder: str) -> DataFrame:
     return history.orphan_amendments(_lines(spark, folder), read_line_amendments(spark, folder))
 
 
+def revenue_restatement_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return history.revenue_restatement_by_month(_lines(spark, folder), read_line_amendments(spark, folder))
+
+
+def match_cancellations_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return history.match_cancellations_to_sales(_lines(spark, folder))
+
+
 # The landing feed.
 
 
@@ -319,7 +331,17 @@ def incremental_month_rollup_merge(spark: SparkSession, folder: str) -> DataFram
 
 
 def retail_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
-    return stores.retail_analysis_run(_lines(spark, folder), run_folder(spark, "retail_analysis_run"))
+    return stores.retail_analysis_run(_lines(spark, folder), _tables(spark, "retail_analysis_run", folder))
+
+
+def export_ordered_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return stores.export_ordered_reports(_lines(spark, folder), _tables(spark, "export_ordered_reports", folder))
+
+
+def refresh_current_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the clean, current sales of the lines and the feed."""
+    sources = _lines(spark, folder), read_line_amendments(spark, folder), read_line_feed(spark, folder)
+    return stores.refresh_current_sales(*sources, _tables(spark, "refresh_current_sales", folder))
 
 
 # Approximate aggregates.

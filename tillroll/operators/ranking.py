@@ -88,23 +88,19 @@ def ranked_within(df: DataFrame, key: str, order: list, name: str) -> DataFrame:
     For rows whose (key, order) values are all distinct, this equals
     ``row_number()`` (and ``dense_rank()``) over ``partitionBy(key).orderBy(order)``.
     The rows are range-partitioned on (key, order), so one key may span many
-    partitions; each partition numbers its slice, slice offsets (one row per
-    partition) turn that into a global position, and subtracting the key's
-    first position (one row per key) gives the position within the key.  A
-    key holding a large share of the rows is thus numbered by many tasks.
+    partitions; each numbers its piece of the key and adds the rows that earlier
+    pieces of the key hold.  A key holding a large share of the rows is thus
+    numbered by many tasks.
     """
     sort = [F.asc_nulls_last(key), *order]
     ranged = _range_slices(df, *sort)
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*sort)))
-    sizes = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_slice", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    # One row per slice: the broadcast side is bounded by the partition count.
-    numbered = local.join(F.broadcast(offsets), "_slice").withColumn("_global", F.col("_local") + F.col("_offset"))
-    starts = numbered.groupBy(F.col(key).alias("_key")).agg(F.min("_global").alias("_start"))
-    out = numbered.join(starts, numbered[key].eqNullSafe(starts["_key"]))
-    return out.withColumn(name, (F.col("_global") - F.col("_start") + 1).cast("int")).drop(
-        "_slice", "_local", "_offset", "_global", "_key", "_start"
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_slice", key).orderBy(*order)))
+    pieces = ranged.groupBy(F.col("_slice").alias("_piece"), F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy("_key").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_piece", "_key", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    out = local.join(offsets, (local["_slice"] == offsets["_piece"]) & local[key].eqNullSafe(offsets["_key"]))
+    return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).drop(
+        "_slice", "_local", "_piece", "_key", "_offset"
     )
 
 

@@ -15,8 +15,8 @@ to the window stage.
 
 Results come back in no particular order; pass ``ordered=True`` for the
 display order of each report (a global sort, which costs one more shuffle).
-The customer-month and country-month reports also accept ``rolled``, a stored
-copy of their roll-up, so several reports can share one pass over the lines.
+Most reports also take ``sales_by_day`` or ``products_by_month`` in place of the
+lines and give the same rows, so that many reports can share one pass over them.
 """
 
 from __future__ import annotations
@@ -67,6 +67,30 @@ def _sorted(df: DataFrame, ordered: bool, *order) -> DataFrame:
     return df.orderBy(*order) if ordered else df
 
 
+def sales_by_day(lines: DataFrame) -> DataFrame:
+    """Revenue per customer, country and day, for the reports in ``FROM_SALES_BY_DAY``."""
+    return lines.groupBy("customer_id", "country", day_start("invoice_date").alias("invoice_date")).agg(
+        F.sum(revenue()).alias("_revenue")
+    )
+
+
+def products_by_month(lines: DataFrame) -> DataFrame:
+    """Quantity, first and last sale per country, product and month, for the reports in ``FROM_PRODUCTS_BY_MONTH``."""
+    rolled = period_rollup(
+        lines,
+        ["country", "stock_code", "description"],
+        month_start("invoice_date"),
+        "_month",
+        [F.sum("quantity").alias("quantity"), F.min("invoice_date").alias("invoice_date"), F.max("invoice_date").alias("_last_date")],
+    )
+    return rolled.drop("_month")
+
+
+def _total_revenue(lines: DataFrame):
+    """The summed revenue of lines, or of lines already summed by day."""
+    return F.sum("_revenue" if "_revenue" in lines.columns else revenue()).cast("decimal(33,3)")
+
+
 def customer_month_spend(lines: DataFrame, value: str = "total_spend") -> DataFrame:
     """Net spend per known customer and calendar month, active months only."""
     return period_rollup(
@@ -74,31 +98,17 @@ def customer_month_spend(lines: DataFrame, value: str = "total_spend") -> DataFr
         ["customer_id"],
         month_start("invoice_date"),
         "invoice_month",
-        [F.sum(revenue()).alias(value)],
+        [_total_revenue(lines).alias(value)],
     )
 
 
 def country_month_revenue(lines: DataFrame, value: str = "monthly_revenue") -> DataFrame:
     """Net revenue per country and calendar month over all lines, guests included."""
     return period_rollup(
-        lines, ["country"], month_start("invoice_date"), "invoice_month", [F.sum(revenue()).alias(value)]
+        lines, ["country"], month_start("invoice_date"), "invoice_month", [_total_revenue(lines).alias(value)]
     )
 
 
-def _customer_months(lines: DataFrame, rolled: DataFrame | None, value: str) -> DataFrame:
-    """The customer-month roll-up, computed from the lines or taken from a stored one."""
-    if rolled is None:
-        return customer_month_spend(lines, value)
-    return rolled.select("customer_id", "invoice_month", F.col("total_spend").alias(value))
-
-
-def _country_months(lines: DataFrame, rolled: DataFrame | None) -> DataFrame:
-    """The country-month roll-up, computed from the lines or taken from a stored one."""
-    if rolled is None:
-        return country_month_revenue(lines)
-    return rolled.select("country", "invoice_month", "monthly_revenue")
-
-
 def null_audit(lines: DataFrame) -> DataFrame:
     """Number of NULLs in each business column, in one row (NULLs on an empty input)."""
     return null_profile(lines, BUSINESS_COLUMNS)
@@ -107,7 +117,7 @@ def null_audit(lines: DataFrame) -> DataFrame:
 def customer_rank_by_country(lines: DataFrame, ordered: bool = False) -> DataFrame:
     """Known customers' net spend per country, dense-ranked within the country, highest first."""
     totals = period_rollup(
-        _known(lines), ["country", "customer_id"], None, None, [F.sum(revenue()).alias("total_spend")]
+        _known(lines), ["country", "customer_id"], None, None, [_total_revenue(lines).alias("total_spend")]
     )
     # Split across range partitions: one country may hold most customers.
     ranked = ranks_within(totals, "country", "total_spend", descending=True, nulls_first=True, dense="customer_rank")
@@ -189,17 +199,17 @@ def top_products_by_country(
     return _sorted(out, ordered, F.asc_nulls_last("country"), "product_rank")
 
 
-def customer_month_rank(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
+def customer_month_rank(lines: DataFrame, ordered: bool = False) -> DataFrame:
     """Each known customer's active months, dense-ranked by that month's spend, highest first."""
-    monthly = _customer_months(lines, rolled, "total_spend")
+    monthly = customer_month_spend(lines, "total_spend")
     ranked = dense_rank_desc(monthly, "customer_id", "total_spend", "monthly_rank")
     out = ranked.select("customer_id", "invoice_month", "total_spend", F.col("monthly_rank").cast("int"))
     return _sorted(out, ordered, "customer_id", "monthly_rank")
 
 
-def customer_month_change(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
+def customer_month_change(lines: DataFrame, ordered: bool = False) -> DataFrame:
     """Monthly spend beside the previous active month's and the difference (0 and 0 at the start)."""
-    monthly = _customer_months(lines, rolled, "cm_total_spend")
+    monthly = customer_month_spend(lines, "cm_total_spend")
     changed = with_previous(
         monthly, "customer_id", "invoice_month", "cm_total_spend", "pm_total_spend", "cm_pm_difference"
     )
@@ -213,9 +223,9 @@ def customer_month_change(lines: DataFrame, ordered: bool = False, rolled: DataF
     return _sorted(out, ordered, "customer_id", F.asc_nulls_last("invoice_month"))
 
 
-def customer_next_month_trend(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
+def customer_next_month_trend(lines: DataFrame, ordered: bool = False) -> DataFrame:
     """Monthly spend, the next active month's (0 if none), and Increase / Same / Decrease."""
-    monthly = _customer_months(lines, rolled, "cm_total_spend")
+    monthly = customer_month_spend(lines, "cm_total_spend")
     trended = with_next_trend(monthly, "customer_id", "invoice_month", "cm_total_spend", "nm_total_spend", "trend_flag")
     out = trended.select(
         "customer_id",
@@ -231,8 +241,9 @@ def product_active_period(lines: DataFrame, ordered: bool = False) -> DataFrame:
     """Per stock code: greatest description, first and last sale, and elapsed days to 2 places."""
     # The greatest text is taken over distinct ones: Spark sorts the rows of a grouped text maximum.
     named = _described(lines).groupBy("stock_code", "description")
+    last_date = "_last_date" if "_last_date" in lines.columns else "invoice_date"
     spans = (
-        named.agg(F.min("invoice_date").alias("_first"), F.max("invoice_date").alias("_last"))
+        named.agg(F.min("invoice_date").alias("_first"), F.max(last_date).alias("_last"))
         .groupBy("stock_code")
         .agg(F.max("description").alias("description"), F.min("_first").alias("first_sold"), F.max("_last").alias("last_sold"))
     )
@@ -252,7 +263,7 @@ def cumulative_revenue(lines: DataFrame, ordered: bool = False) -> DataFrame:
     The running total is a window with no partition, i.e. one task; it runs
     after the monthly roll-up, so that task sees one row per month.
     """
-    monthly = period_rollup(lines, [], month_start("invoice_date"), "invoice_month", [F.sum(revenue()).alias("_v")])
+    monthly = period_rollup(lines, [], month_start("invoice_date"), "invoice_month", [_total_revenue(lines).alias("_v")])
     out = monthly.select(
         "invoice_month",
         round_to("_v", 0, "decimal(31,0)").alias("monthly_revenue"),
@@ -261,9 +272,9 @@ def cumulative_revenue(lines: DataFrame, ordered: bool = False) -> DataFrame:
     return _sorted(out, ordered, F.asc_nulls_last("invoice_month"))
 
 
-def customer_moving_avg(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
+def customer_moving_avg(lines: DataFrame, ordered: bool = False) -> DataFrame:
     """Monthly spend and its mean over this and up to two earlier active months, to 2 places."""
-    monthly = _customer_months(lines, rolled, "monthly_spending")
+    monthly = customer_month_spend(lines, "monthly_spending")
     out = monthly.select(
         "customer_id",
         "invoice_month",
@@ -305,7 +316,7 @@ def product_moving_avg(lines: DataFrame, ordered: bool = False) -> DataFrame:
 def customer_forward_spend(lines: DataFrame, ordered: bool = False) -> DataFrame:
     """Daily spend and its sum over this and the next seven active days, however far apart."""
     daily = period_rollup(
-        _known(lines), ["customer_id"], day_start("invoice_date"), "invoice_day", [F.sum(revenue()).alias("daily_spend")]
+        _known(lines), ["customer_id"], day_start("invoice_date"), "invoice_day", [_total_revenue(lines).alias("daily_spend")]
     )
     out = daily.select(
         "customer_id",
@@ -318,9 +329,9 @@ def customer_forward_spend(lines: DataFrame, ordered: bool = False) -> DataFrame
     return _sorted(out, ordered, "customer_id", F.asc_nulls_last("invoice_day"))
 
 
-def customer_median_spend(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
+def customer_median_spend(lines: DataFrame, ordered: bool = False) -> DataFrame:
     """Each monthly total beside the customer's exact interpolated median month, to 2 places."""
-    monthly = _customer_months(lines, rolled, "monthly_spending")
+    monthly = customer_month_spend(lines, "monthly_spending")
     with_median = exact_median(monthly, "customer_id", "monthly_spending", "_median")
     out = with_median.select(
         "customer_id",
@@ -331,9 +342,9 @@ def customer_median_spend(lines: DataFrame, ordered: bool = False, rolled: DataF
     return _sorted(out, ordered, "customer_id", F.asc_nulls_last("invoice_month"))
 
 
-def country_first_last_revenue(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
+def country_first_last_revenue(lines: DataFrame, ordered: bool = False) -> DataFrame:
     """Monthly revenue per country beside that of the country's first and last active month."""
-    monthly = _country_months(lines, rolled)
+    monthly = country_month_revenue(lines)
     out = monthly.select(
         "country",
         "invoice_month",
@@ -344,7 +355,7 @@ def country_first_last_revenue(lines: DataFrame, ordered: bool = False, rolled:
     return _sorted(out, ordered, F.asc_nulls_last("country"), F.asc_nulls_last("invoice_month"))
 
 
-def country_revenue_summary(lines: DataFrame, ordered: bool = False, rolled: DataFrame | None = None) -> DataFrame:
+def country_revenue_summary(lines: DataFrame, ordered: bool = False) -> DataFrame:
     """Monthly revenue per country with a centred three-month mean, running total and share.
 
     The share is of the country's all-time revenue.  All three frames share the
@@ -352,7 +363,7 @@ def country_revenue_summary(lines: DataFrame, ordered: bool = False, rolled: Dat
     them.  A country whose revenue nets to zero gets a NULL share instead of a
     division error.
     """
-    monthly = _country_months(lines, rolled)
+    monthly = country_month_revenue(lines)
     staged = monthly.select(
         "country",
         "invoice_month",
@@ -376,15 +387,20 @@ def country_revenue_summary(lines: DataFrame, ordered: bool = False, rolled: Dat
     return _sorted(out, ordered, F.asc_nulls_last("country"), F.asc_nulls_last("invoice_month"))
 
 
-# Reports that can start from the stored customer-month or country-month roll-up.
-FROM_CUSTOMER_MONTHS = [
+# Reports that can read a roll-up instead of the lines.
+FROM_SALES_BY_DAY = [
+    "customer_rank_by_country",
     "customer_month_rank",
     "customer_month_change",
     "customer_next_month_trend",
+    "cumulative_revenue",
     "customer_moving_avg",
+    "customer_forward_spend",
     "customer_median_spend",
+    "country_first_last_revenue",
+    "country_revenue_summary",
 ]
-FROM_COUNTRY_MONTHS = ["country_first_last_revenue", "country_revenue_summary"]
+FROM_PRODUCTS_BY_MONTH = ["top_products_by_country", "product_active_period", "product_moving_avg"]
 
 # The sixteen analyses by name, in report order.
 ANALYSES = {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_cancellation, moment
 from tillroll.operators.joins import small_side
-from tillroll.sources.tables import BUSINESS_COLUMNS, LINE_COLUMNS
+from tillroll.sources.tables import BUSINESS_COLUMNS
 
 # Trading period the lines should fall in: from the first trading day up to (not including) the day after the last.
 TRADING_START = dt.datetime(2010, 12, 1)
@@ -99,4 +99,4 @@ def normalize_invoice_lines(lines: DataFrame) -> DataFrame:
         "description", clean_description(F.col("description"))
     )
     out = out.withColumn("country", F.col("_country"))
-    return out.select(*LINE_COLUMNS)
+    return out.select(*lines.columns)

@@ -6,6 +6,9 @@ over the aggregated days or months of one country, never over raw lines.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +45,45 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
     return per.withColumn("is_cancellation", is_cancellation())
 
 
+CUBE_KEYS = {"all_months": "invoice_month", "all_countries": "country", "all_products": "stock_code"}
+
+
+def _subtotals(df: DataFrame, *keep: str) -> DataFrame:
+    """Each row once for every subset of the cube's keys; keys outside the subset are NULL and flagged."""
+    subsets = [
+        F.struct(
+            *(F.lit(left_out).alias(flag) for flag, left_out in zip(CUBE_KEYS, choice, strict=True)),
+            *(F.when(F.lit(not left_out), F.col(key)).alias(key) for key, left_out in zip(CUBE_KEYS.values(), choice, strict=True)),
+        )
+        for choice in product([False, True], repeat=len(CUBE_KEYS))
+    ]
+    return df.select(*keep, F.inline(F.array(*subsets)))
+
+
+def sales_cube(lines: DataFrame) -> DataFrame:
+    """Revenue, units, invoices and customers by month, country and product, with all subtotals and the grand total.
+
+    Sums are rolled up before they are repeated for each subtotal.  Distinct
+    invoices and customers do not add up, so their distinct combinations with the
+    keys are brought together by invoice or customer and counted anew per subtotal;
+    the months, countries and products there are bound the rows of one customer.
+    """
+    dated = lines.withColumn("invoice_month", month_start("invoice_date"))
+    keys, group = list(CUBE_KEYS.values()), [*CUBE_KEYS, *CUBE_KEYS.values()]
+    sums = dated.groupBy(*keys).agg(F.sum(revenue()).alias("revenue"), F.sum("quantity").alias("units"))
+    parts = [_subtotals(sums, "revenue", "units")]
+    for column, name in [("invoice_no", "invoices"), ("customer_id", "customers")]:
+        seen = dated.where(F.col(column).isNotNull()).select(*keys, column).distinct().repartition(column)
+        parts.append(_subtotals(seen, column).distinct().groupBy(*group).agg(F.count(F.lit(1)).alias(name)))
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return together.groupBy(*group).agg(
+        F.sum("revenue").cast("decimal(33,3)").alias("revenue"),
+        F.sum("units").alias("units"),
+        F.coalesce(F.sum("invoices"), F.lit(0)).alias("invoices"),
+        F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"),
+    )
+
+
 def cancellation_rate_by_country(lines: DataFrame) -> DataFrame:
     """Per country and month: invoices, cancelled invoices, cancelled amount and the cancel rate."""
     cancel = is_cancellation()

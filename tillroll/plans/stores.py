@@ -1,8 +1,9 @@
-"""Jobs that write tables: the partitioned export, the incremental roll-up and the full analysis run."""
+"""Jobs that write tables: the export, the incremental roll-up, stored reports and the current sales."""
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,15 @@ from pyspark.sql import types as T
 from tillroll.functions.columns import month_start, revenue
 from tillroll.plans.analyses import (
     ANALYSES,
-    FROM_COUNTRY_MONTHS,
-    FROM_CUSTOMER_MONTHS,
-    country_month_revenue,
-    customer_month_spend,
+    FROM_PRODUCTS_BY_MONTH,
+    FROM_SALES_BY_DAY,
+    products_by_month,
+    sales_by_day,
 )
 from tillroll.plans.feed import accepted_lines, first_deliveries, parse_records, rejected_records
-from tillroll.plans.quality import split_valid_lines
-from tillroll.sources.tables import INVOICE_LINES, LINE_COLUMNS
+from tillroll.plans.history import apply_line_amendments
+from tillroll.plans.quality import normalize_invoice_lines, split_valid_lines
+from tillroll.sources.tables import BUSINESS_COLUMNS, INVOICE_LINES, LINE_COLUMNS
 from tillroll.streaming.store import BatchTables, read_stream, replace_table, run_to_end
 
 EXPORT_SCHEMA = T.StructType(
@@ -145,38 +147,53 @@ def incremental_month_rollup_merge(spark: SparkSession, folder: str, root: str,
     return tables.read_latest("rollup", ROLLUP_SCHEMA)
 
 
-def retail_analysis_run(lines: DataFrame, output: str) -> DataFrame:
-    """Run all sixteen analyses on one input and write each result as its own table under ``output``.
+def write_reports(lines: DataFrame, tables: BatchTables, names: list[str], **options) -> dict[str, DataFrame]:
+    """Store each named analysis as its own table and return what was stored.
 
-    The customer-month and country-month roll-ups, which seven of the reports
-    start from, are computed once and written under ``output`` first; those
-    reports read the stored roll-ups instead of scanning the lines again, and
-    the written copy also cuts their lineage.  Every other report prunes the
-    line scan to the columns it needs.  Returns one row per written table with
-    its row count, read back from storage.
+    Two roll-ups are computed and stored first; all analyses but the NULL audit and
+    the two that list single lines read those.
     """
-    spark = lines.sparkSession
-    customer_months = os.path.join(output, "_customer_months")
-    country_months = os.path.join(output, "_country_months")
-    customer_month_spend(lines).write.mode("overwrite").parquet(customer_months)
-    country_month_revenue(lines).write.mode("overwrite").parquet(country_months)
-    rolled = {
-        **{name: spark.read.parquet(customer_months) for name in FROM_CUSTOMER_MONTHS},
-        **{name: spark.read.parquet(country_months) for name in FROM_COUNTRY_MONTHS},
-    }
-    for name, analysis in ANALYSES.items():
-        if name in rolled:
-            result = analysis(lines, rolled=rolled[name])
-        else:
-            result = analysis(lines)
-        result.write.mode("overwrite").parquet(os.path.join(output, name))
-    counts = [
-        spark.read.parquet(os.path.join(output, name)).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows"
-        )
-        for name in ANALYSES
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    by_day = replace_table(tables, "sales_by_day", sales_by_day(lines))
+    by_month = replace_table(tables, "products_by_month", products_by_month(lines))
+    sources = dict.fromkeys(FROM_SALES_BY_DAY, by_day) | dict.fromkeys(FROM_PRODUCTS_BY_MONTH, by_month)
+    return {name: replace_table(tables, name, ANALYSES[name](sources.get(name, lines), **options)) for name in names}
+
+
+def _row_counts(stored: dict[str, DataFrame], name: str, count: str) -> DataFrame:
+    """One row per stored table with its number of rows."""
+    counts = [df.agg(F.count(F.lit(1)).alias(count)).select(F.lit(table).alias(name), count) for table, df in stored.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def retail_analysis_run(lines: DataFrame, tables: BatchTables) -> DataFrame:
+    """Run all sixteen analyses and store each result as its own table; returns their names and row counts."""
+    return _row_counts(write_reports(lines, tables, list(ANALYSES)), "table_name", "rows")
+
+
+def export_ordered_reports(lines: DataFrame, tables: BatchTables) -> DataFrame:
+    """Store the reports that have a display order as files that hold their rows in it, by file name.
+
+    Returns one row per report with its row count.
+    """
+    names = [name for name in ANALYSES if name not in ("null_audit", "customer_rank_by_country")]
+    return _row_counts(write_reports(lines, tables, names, ordered=True), "report", "row_count")
+
+
+def refresh_current_sales(lines: DataFrame, amendments: DataFrame, records: DataFrame, tables: BatchTables) -> DataFrame:
+    """Build the table of current sales from the stored lines, their amendments and the feed's records.
+
+    Both sources are cleaned together, so a country has one spelling.  Lines that
+    break a rule are stored as ``set_aside`` with the rules' names, the feed's
+    unreadable records as ``rejected``; the rest is stored as ``sales`` and returned.
+    """
+    store = apply_line_amendments(lines, amendments).select(
+        F.lit("store").alias("source"), F.col("line_id").alias("source_id"), *BUSINESS_COLUMNS, F.col("ingested_at").alias("loaded_at")
+    )
+    feed = store_feed(records, tables).select(
+        F.lit("feed").alias("source"), F.col("feed_offset").alias("source_id"), *BUSINESS_COLUMNS, F.col("arrived_at").alias("loaded_at")
+    )
+    # Stored first, since cleaning reads the lines twice and two tables are written from them.
+    current = replace_table(tables, "current", store.unionByName(feed))
+    sales, flagged = split_valid_lines(normalize_invoice_lines(current))
+    replace_table(tables, "set_aside", flagged)
+    return replace_table(tables, "sales", sales)
