@@ -116,7 +116,7 @@ def test_amendment_stream_restart_matches_batch(spark, sf001, work):
     # The stream reads the lines of the same folder as its base snapshot.
     read_table(spark, sf001, "invoice_lines").write.mode("overwrite").parquet(os.path.join(live, "invoice_lines.parquet"))
     _, tables = _two_phase(spark, sf001, work, "line_amendments", "amendment_id", line_streams.start_amendment_upsert, root)
-    streamed = line_streams.current_state(tables).where(~F.col("deleted")).drop("deleted")
+    streamed = line_streams.current_lines(tables)
     expected = history.apply_line_amendments(
         read_table(spark, sf001, "invoice_lines"), read_table(spark, sf001, "line_amendments")
     )
@@ -186,23 +186,25 @@ def test_sessions_stream_matches_batch(spark, sf001, work):
     assert emitted.count() > 0
 
 
-def test_incremental_rollup_matches_full_recomputation(spark, sf001, work):
+@pytest.mark.parametrize("snapshot_every", [2, 50])
+def test_incremental_rollup_matches_full_recomputation(spark, sf001, work, monkeypatch, snapshot_every):
+    monkeypatch.setattr(stores, "SNAPSHOT_EVERY", snapshot_every)
     root = os.path.join(work, "run")
     live, tables = _two_phase(
         spark, sf001, work, "invoice_lines", "ingested_at", stores.start_incremental_rollup, root
     )
     lines = read_table(spark, sf001, "invoice_lines")
-    # After every batch, the stored version equals the roll-up of all lines seen so far.
-    ids = tables.batch_ids("rollup")
+    # After every batch, the stored roll-up equals the roll-up of all lines seen so far.
+    ids = tables.batch_ids("batches")
     assert len(ids) == PARTS
     seen = None
     files = sorted(os.listdir(os.path.join(live, "invoice_lines.parquet")))
     for batch_id, name in zip(ids, [f for f in files if f.endswith(".parquet")]):
         part = spark.read.parquet(os.path.join(live, "invoice_lines.parquet", name))
         seen = part if seen is None else seen.unionByName(part)
-        version = tables.read_latest("rollup", stores.ROLLUP_SCHEMA, before=batch_id + 1)
+        version = stores.current_rollup(tables, before=batch_id + 1)
         _same(version, stores.month_rollup_partial(seen).select(*stores.ROLLUP_SCHEMA.names))
-    _same(tables.read_latest("rollup", stores.ROLLUP_SCHEMA), stores.month_rollup_partial(lines))
+    _same(stores.current_rollup(tables), stores.month_rollup_partial(lines))
 
 
 def test_export_round_trip(spark, odd, work):

@@ -118,16 +118,29 @@ def merge_rollup(previous: DataFrame, partial: DataFrame) -> DataFrame:
     )
 
 
+# Batches after which the roll-up is stored whole again.
+SNAPSHOT_EVERY = 50
+
+
+def current_rollup(tables: BatchTables, before: int | None = None) -> DataFrame:
+    """The roll-up of all batches (before ``before``): the newest whole one merged with the batches after it."""
+    whole = [b for b in tables.batch_ids("rollup") if before is None or b < before]
+    numbered = T.StructType([*ROLLUP_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    later = tables.read("batches", numbered, before).where(F.col("batch_id") > max(whole, default=-1))
+    return merge_rollup(tables.read_latest("rollup", ROLLUP_SCHEMA, before), later)
+
+
 def merge_batch(tables: BatchTables, batch: DataFrame, batch_id: int) -> None:
-    """Apply one batch of lines to the stored roll-up as version ``batch_id``.
+    """Add one batch of lines to the stored roll-up.
 
-    The stored roll-up is versioned by batch: version ``n`` is version ``n - 1``
-    (the newest before it) merged with batch ``n``.  The list of versions is
-    the record of applied batches; applying batch ``n`` again rewrites the same
-    version from the same inputs, so nothing is counted twice.
+    A batch stores its own roll-up in its own folder, so its work follows the batch,
+    and applying it again replaces that folder: nothing is counted twice.  The
+    folders are the record of applied batches.  Now and then the whole roll-up is
+    stored, so that readers never merge more than ``SNAPSHOT_EVERY`` batches.
     """
-    previous = tables.read_latest("rollup", ROLLUP_SCHEMA, before=batch_id)
-    tables.write(merge_rollup(previous, month_rollup_partial(batch)), "rollup", batch_id)
+    tables.write(month_rollup_partial(batch), "batches", batch_id)
+    if (batch_id + 1) % SNAPSHOT_EVERY == 0 and batch_id not in tables.batch_ids("rollup"):
+        tables.write(current_rollup(tables, before=batch_id + 1), "rollup", batch_id)
 
 
 def start_incremental_rollup(spark: SparkSession, folder: str, root: str, max_files=None, once: bool = True):
@@ -144,7 +157,7 @@ def start_incremental_rollup(spark: SparkSession, folder: str, root: str, max_fi
 def incremental_month_rollup_merge(spark: SparkSession, folder: str, root: str, max_files=None) -> DataFrame:
     query, tables = start_incremental_rollup(spark, folder, root, max_files)
     run_to_end(query)
-    return tables.read_latest("rollup", ROLLUP_SCHEMA)
+    return current_rollup(tables)
 
 
 def write_reports(lines: DataFrame, tables: BatchTables, names: list[str], **options) -> dict[str, DataFrame]:

@@ -22,14 +22,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.columns import calendar_day, elapsed_hours, hour_start, moment, revenue, round_to, up
-from tillroll.plans.history import amendment_effects, dedupe_redelivered_lines
-from tillroll.sources.tables import LINE_COLUMNS, read_invoice_lines
+from tillroll.plans.history import amendment_effects, apply_effects, dedupe_redelivered_lines, merge_effects
+from tillroll.sources.tables import INVOICE_LINES, LINE_AMENDMENTS, read_invoice_lines
 from tillroll.streaming.store import BatchTables, read_stream, run_to_end
 
 # Lines arriving more than this long after their invoice time are late.
@@ -337,75 +336,27 @@ def stream_customer_sessions(spark: SparkSession, folder: str, root: str, max_fi
 
 # Amendments applied to the stored lines as they arrive.
 
-STATE_COLUMNS = [*LINE_COLUMNS, "last_amendment_id", "deleted"]
 
-
-def _state_schema() -> T.StructType:
-    from tillroll.sources.tables import INVOICE_LINES
-
-    return T.StructType(
-        [
-            *INVOICE_LINES.fields,
-            T.StructField("last_amendment_id", T.LongType()),
-            T.StructField("deleted", T.BooleanType()),
-        ]
-    )
-
-
-def current_state(tables: BatchTables, before: int | None = None) -> DataFrame:
-    """Newest stored version of every line: the base snapshot overlaid by per-batch upserts."""
-    schema = _state_schema()
-    base = tables.read("base", schema).withColumn("_version", F.lit(-1).cast("long"))
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    try:
-        upserts = tables.spark.read.schema(full).parquet(tables.path("upserts"))
-        if before is not None:
-            upserts = upserts.where(F.col("batch_id") < F.lit(before))
-        upserts = upserts.withColumnRenamed("batch_id", "_version")
-    except AnalysisException:
-        upserts = tables.spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("_version", T.LongType())]))
-    versions = base.unionByName(upserts)
-    newest = versions.groupBy("line_id").agg(
-        F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "line_id"]), F.col("_version")).alias("_row")
-    )
-    return newest.select("line_id", *[F.col(f"_row.{c}").alias(c) for c in STATE_COLUMNS if c != "line_id"])
+def current_lines(tables: BatchTables) -> DataFrame:
+    """The stored lines with all amendments received so far."""
+    effects = amendment_effects(tables.spark.createDataFrame([], LINE_AMENDMENTS)).schema
+    return apply_effects(tables.read_latest("lines", INVOICE_LINES), merge_effects(tables.read("effects", effects)))
 
 
 def start_amendment_upsert(spark: SparkSession, folder: str, root: str, max_files=None, once: bool = True):
-    """Apply amendments to the stored lines as they arrive (upsert and delete by line_id).
+    """Apply amendments to the stored lines as they arrive (update and delete by line_id).
 
-    The stored table is a base snapshot of the deduplicated lines plus one
-    upsert folder per batch holding the new version of every line that batch
-    touched (deletes as tombstones).  A batch reads only the current version
-    of the lines it touches, so its work follows the batch, not the table.
+    The deduplicated lines are stored once, at the first start.  Each batch adds
+    what it changes, one row per amended line, and reads nothing else, so its work
+    follows the batch; ``current_lines`` joins the two.
     """
     tables = BatchTables(spark, os.path.join(root, "tables"))
-    base = dedupe_redelivered_lines(read_invoice_lines(spark, folder)).select(
-        *LINE_COLUMNS, F.lit(None).cast("long").alias("last_amendment_id"), F.lit(False).alias("deleted")
-    )
-    if not tables.batch_ids("base"):
-        tables.write(base, "base", 0)
+    if not tables.batch_ids("lines"):
+        tables.write(dedupe_redelivered_lines(read_invoice_lines(spark, folder)), "lines", 0)
     stream = read_stream(spark, folder, "line_amendments", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        effects = amendment_effects(batch)
-        touched = effects.select("line_id")
-        now = current_state(tables, before=batch_id).join(touched, "line_id", "left_semi")
-        joined = now.join(effects, "line_id", "inner")
-        was_deleted = F.col("deleted")
-        cols = []
-        for c in LINE_COLUMNS:
-            if c in ("quantity", "unit_price", "description"):
-                cols.append(F.when(was_deleted, F.col(c)).otherwise(F.coalesce(F.col(f"_set_{c}"), F.col(c))).alias(c))
-            else:
-                cols.append(F.col(c))
-        cols.append(
-            F.when(was_deleted, F.col("last_amendment_id"))
-            .otherwise(F.greatest("_last", "last_amendment_id"))
-            .alias("last_amendment_id")
-        )
-        cols.append((was_deleted | (F.col("_deleted") == 1)).alias("deleted"))
-        tables.write(joined.select(*cols), "upserts", batch_id)
+        tables.write(amendment_effects(batch), "effects", batch_id)
 
     return _writer(stream, handle, root, once).start(), tables
 
@@ -414,4 +365,4 @@ def stream_amendment_upsert(spark: SparkSession, folder: str, root: str, max_fil
     """Run to the end of the amendment stream; returns the current stored lines."""
     query, tables = start_amendment_upsert(spark, folder, root, max_files)
     run_to_end(query)
-    return current_state(tables).where(~F.col("deleted")).drop("deleted")
+    return current_lines(tables)
