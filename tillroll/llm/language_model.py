@@ -105,7 +105,11 @@ def _mapped(folder: str, name: str) -> list[np.ndarray]:
 
 
 def _pairs(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the pairs in the texts, a row for each range of their hashes."""
+    """Counts of the pairs in the texts, a row for each range of their hashes.
+
+    A row holds its pairs by first word: the words' hashes, how many pairs each word
+    begins, and the second word's number and the count of every pair.
+    """
 
     def counted(texts: list) -> pa.RecordBatch:
         words, hashes, _ = word_sequence(texts)
@@ -116,11 +120,13 @@ def _pairs(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.Record
             if end > start:
                 both = np.stack([first[at[start:end]], second[at[start:end]]])
                 used, local = np.unique(both, return_inverse=True)
-                local = local.reshape(both.shape).astype(np.min_scalar_type(len(used)))  # mostly two bytes
-                rows.append((i, hashes[used].tobytes(), local[0].tobytes(), local[1].tobytes(), counts[0, start:end].astype(np.uint32).tobytes()))
+                a, b = local.reshape(both.shape).astype(np.min_scalar_type(len(used)))  # mostly two bytes
+                order, begun = np.argsort(a, kind="stable"), np.bincount(a, minlength=len(used))
+                columns = hashes[used], begun.astype(np.min_scalar_type(begun.max())), b[order], counts[0, start:end][order].astype(np.uint32)
+                rows.append((i, *(c.tobytes() for c in columns)))
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32(), *[pa.binary()] * 4], strict=True)],
-            names=["part", "words", "first", "second", "counts"],
+            names=["part", "words", "begun", "second", "counts"],
         )
 
     texts, size = [], 0
@@ -139,9 +145,9 @@ def _pair_range(rows: pa.Table, folder: str, ranges: int) -> pa.Table:
     """Sum and store the pairs of one range; what they say about each word, dealt out by ranges of its hash."""
     first, second, counts = [], [], []
     for row in rows.to_batches(max_chunksize=1):
-        words, a, b, n = (row[c][0].as_py() for c in ("words", "first", "second", "counts"))
+        words, begun, b, n = (row[c][0].as_py() for c in ("words", "begun", "second", "counts"))
         words, n = np.frombuffer(words, np.uint64), np.frombuffer(n, np.uint32)
-        first.append(words[np.frombuffer(a, f"u{len(a) // len(n)}")])
+        first.append(np.repeat(words, np.frombuffer(begun, f"u{len(begun) // len(words)}")))
         second.append(words[np.frombuffer(b, f"u{len(b) // len(n)}")])
         counts.append(n)
     first, second = np.concatenate(first), np.concatenate(second)
@@ -270,7 +276,7 @@ def train(docs: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> PairM
     let_workers_import(docs.sparkSession)
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // range_bytes
-    pairs = texts.mapInArrow(lambda batches: _pairs(batches, ranges), "part int, words binary, first binary, second binary, counts binary")
+    pairs = texts.mapInArrow(lambda batches: _pairs(batches, ranges), "part int, words binary, begun binary, second binary, counts binary")
     words = pairs.groupBy("part").applyInArrow(lambda rows: _pair_range(rows, folder, ranges), "part int, words binary, found binary")
     totals = words.groupBy("part").applyInArrow(lambda rows: _word_range(rows, folder), "totals array<long>")
     names = ("words", *WORD_ROWS, "b1", "b2", "b3", "b4")
