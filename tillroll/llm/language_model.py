@@ -271,14 +271,15 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def train(docs: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> PairModel:
     """Count all texts of ``docs`` and store the model in ``folder``, which every executor must reach.
 
-    Each stored range covers about ``range_bytes`` of text.
+    Each stored range covers about ``range_bytes`` of text, and there are as many
+    tasks as ranges, so a task stays as small however large the corpus is.
     """
     let_workers_import(docs.sparkSession)
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // range_bytes
     pairs = texts.mapInArrow(lambda batches: _pairs(batches, ranges), "part int, words binary, begun binary, second binary, counts binary")
-    words = pairs.groupBy("part").applyInArrow(lambda rows: _pair_range(rows, folder, ranges), "part int, words binary, found binary")
-    totals = words.groupBy("part").applyInArrow(lambda rows: _word_range(rows, folder), "totals array<long>")
+    words = pairs.repartition(ranges, "part").groupBy("part").applyInArrow(lambda rows: _pair_range(rows, folder, ranges), "part int, words binary, found binary")
+    totals = words.repartition(ranges, "part").groupBy("part").applyInArrow(lambda rows: _word_range(rows, folder), "totals array<long>")
     names = ("words", *WORD_ROWS, "b1", "b2", "b3", "b4")
     sums = totals.agg(*(F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)).alias(n) for i, n in enumerate(names))).first()
     of_words = discounts(sums[n] for n in ("b1", "b2", "b3", "b4"))
