@@ -83,6 +83,19 @@ def _summed(hashes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return ordered[first], order[first], sums
 
 
+def _summed_in_stripes(hashes: np.ndarray, counts: np.ndarray, stripes: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_summed`` for one row of counts, a stripe of the hashes at a time, so that sorting needs little memory."""
+    low, high = int(hashes.min()), int(hashes.max())
+    tops = np.array([low + (high - low) * i // stripes for i in range(1, stripes)], np.uint64)
+    stripe, found = np.searchsorted(tops, hashes).astype(np.uint8), []
+    for i in range(stripes):
+        rows = np.flatnonzero(stripe == i)
+        keys, at, (sums,) = _summed(hashes[rows], counts[rows][None].astype(np.int64))
+        found.append((keys, rows[at], sums))
+    keys, at, sums = map(np.concatenate, zip(*found, strict=True))
+    return keys, at, sums
+
+
 def _write(folder: str, name: str, *arrays: np.ndarray) -> None:
     """Store arrays of 64-bit numbers one after another, with their lengths in front; a repeated task writes the same file."""
     store, path = fs.FileSystem.from_uri(folder)
@@ -143,15 +156,17 @@ def _pairs(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.Record
 
 def _pair_range(rows: pa.Table, folder: str, ranges: int) -> pa.Table:
     """Sum and store the pairs of one range; what they say about each word, dealt out by ranges of its hash."""
-    first, second, counts = [], [], []
+    size = sum(len(c.as_py()) for c in rows["counts"]) // 4
+    first, second, counts = np.empty(size, np.uint64), np.empty(size, np.uint64), np.empty(size, np.uint32)
+    end = 0
     for row in rows.to_batches(max_chunksize=1):
         words, begun, b, n = (row[c][0].as_py() for c in ("words", "begun", "second", "counts"))
         words, n = np.frombuffer(words, np.uint64), np.frombuffer(n, np.uint32)
-        first.append(np.repeat(words, np.frombuffer(begun, f"u{len(begun) // len(words)}")))
-        second.append(words[np.frombuffer(b, f"u{len(b) // len(n)}")])
-        counts.append(n)
-    first, second = np.concatenate(first), np.concatenate(second)
-    keys, at, (count,) = _summed(pair_hash(first, second), np.concatenate(counts)[None].astype(np.int64))
+        start, end = end, end + len(n)
+        first[start:end] = np.repeat(words, np.frombuffer(begun, f"u{len(begun) // len(words)}"))
+        second[start:end] = words[np.frombuffer(b, f"u{len(b) // len(n)}")]
+        counts[start:end] = n
+    keys, at, count = _summed_in_stripes(pair_hash(first, second), counts)
     once = count == 1
     _write(folder, f"pairs-{rows['part'][0].as_py()}", keys[once], keys[~once], count[~once])
     first, second = first[at], second[at]
