@@ -85,11 +85,10 @@ def _summed(hashes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _summed_in_stripes(hashes: np.ndarray, counts: np.ndarray, stripes: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``_summed`` for one row of counts, a stripe of the hashes at a time, so that sorting needs little memory."""
-    low, high = int(hashes.min()), int(hashes.max())
-    tops = np.array([low + (high - low) * i // stripes for i in range(1, stripes)], np.uint64)
-    stripe, found = np.searchsorted(tops, hashes).astype(np.uint8), []
+    low, high, found = int(hashes.min()), int(hashes.max()), []
+    tops = [np.uint64(low + (high - low) * i // stripes) for i in range(stripes + 1)]
     for i in range(stripes):
-        rows = np.flatnonzero(stripe == i)
+        rows = np.flatnonzero((hashes <= tops[i + 1]) & ((hashes > tops[i]) | (i == 0)))
         keys, at, (sums,) = _summed(hashes[rows], counts[rows][None].astype(np.int64))
         found.append((keys, rows[at], sums))
     keys, at, sums = map(np.concatenate, zip(*found, strict=True))
@@ -156,22 +155,23 @@ def _pairs(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.Record
 
 def _pair_range(rows: pa.Table, folder: str, ranges: int) -> pa.Table:
     """Sum and store the pairs of one range; what they say about each word, dealt out by ranges of its hash."""
-    size = sum(len(c.as_py()) for c in rows["counts"]) // 4
-    first, second, counts = np.empty(size, np.uint64), np.empty(size, np.uint64), np.empty(size, np.uint32)
-    end = 0
+    words, number = np.unique(np.concatenate([np.frombuffer(w.as_py(), np.uint64) for w in rows["words"]]), return_inverse=True)
+    number, size = number.astype(np.uint32), sum(len(c.as_py()) for c in rows["counts"]) // 4
+    first, second, counts = np.empty((3, size), np.uint32)
+    pairs, end, used = np.empty(size, np.uint64), 0, 0
     for row in rows.to_batches(max_chunksize=1):
-        words, begun, b, n = (row[c][0].as_py() for c in ("words", "begun", "second", "counts"))
-        words, n = np.frombuffer(words, np.uint64), np.frombuffer(n, np.uint32)
-        start, end = end, end + len(n)
-        first[start:end] = np.repeat(words, np.frombuffer(begun, f"u{len(begun) // len(words)}"))
-        second[start:end] = words[np.frombuffer(b, f"u{len(b) // len(n)}")]
-        counts[start:end] = n
-    keys, at, count = _summed_in_stripes(pair_hash(first, second), counts)
+        begun, b, n = (row[c][0].as_py() for c in ("begun", "second", "counts"))
+        own = number[used : used + len(row["words"][0].as_py()) // 8]
+        here = slice(end, end + len(n) // 4)
+        first[here] = np.repeat(own, np.frombuffer(begun, f"u{len(begun) // len(own)}"))
+        second[here] = own[np.frombuffer(b, f"u{4 * len(b) // len(n)}")]
+        counts[here] = np.frombuffer(n, np.uint32)
+        pairs[here] = pair_hash(words[first[here]], words[second[here]])
+        end, used = here.stop, used + len(own)
+    keys, at, count = _summed_in_stripes(pairs, counts)
     once = count == 1
     _write(folder, f"pairs-{rows['part'][0].as_py()}", keys[once], keys[~once], count[~once])
-    first, second = first[at], second[at]
-    words, number = np.unique(np.concatenate([first, second]), return_inverse=True)
-    before, after, n = number[: len(first)], number[len(first) :], len(words)
+    before, after, n = first[at], second[at], len(words)
     found = np.stack([
         np.bincount(after, count, n), np.bincount(after, minlength=n), np.bincount(before, minlength=n),
         *(np.bincount(before[count == k], minlength=n) for k in (1, 2, 3, 4)),
