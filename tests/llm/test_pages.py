@@ -68,6 +68,12 @@ def test_odd_html(html, text):
     assert "\n".join(b.text for b in text_blocks(html)) == text
 
 
+@pytest.mark.parametrize("start", ['div class="content no-sidebar"', 'main class="has-banner"', 'div id="page-with-menu"', 'div class="sidebar"'])
+def test_names_that_do_not_mark_a_part_to_leave_out(start):
+    page = f"<body><{start}><h1>Head</h1><p>The story.</p><div class='left-sidebar'>Aside</div></{start.split()[0]}><div class='ad'>Buy</div></body>"
+    assert [b.text for b in text_blocks(page)] == ["Head", "The story."]
+
+
 def test_host_votes_decide(spark):
     rows = [(i, "http://a.org/x", PAGE % (i, "long comment " * 50)) for i in range(20)]
     outside = "<body><div class='story-7'><p>Short.</p></div><div class='box'><p>" + "Other text. " * 40 + "</p></div></body>"
