@@ -85,6 +85,12 @@ def test_host_votes_decide(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_title_outside_the_body_is_kept(spark):
+    page = "<body><div><article><h1>A title of the page</h1><div class='body'><p>" + "Long text. " * 400 + "</p></div></article></div></body>"
+    pages = spark.createDataFrame([(i, "http://a.org/x", page) for i in range(3)], "page_id long, url string, html string")
+    assert {r.text for r in extract_main_text(pages).collect()} == {"A title of the page\n" + ("Long text. " * 400).strip()}
+
+
 def test_articles_of_the_page_table(spark, sf001):
     html = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for r in page_main_text(spark, sf001).collect():

@@ -19,19 +19,19 @@ from tillroll.llm.urls import split_url
 BROADCAST_HOSTS = 50_000
 
 
-def container_scores(blocks: list[Block]) -> dict[str, float]:
-    """Every container's score: its unlinked characters, a little more the deeper it is."""
-    scores: dict[str, float] = defaultdict(float)
+def container_scores(blocks: list[Block]) -> dict[str, int]:
+    """Every container's score: its unlinked characters."""
+    scores: dict[str, int] = defaultdict(int)
     for block in blocks:
         path = block.path
         while path:
             scores[path] += len(block.text) - block.linked
             path = path.rpartition(">")[0]
-    return {path: score * (1 + 0.02 * path.count(">")) for path, score in scores.items()}
+    return scores
 
 
 def best_container(blocks: list[Block]) -> str:
-    """The path with the highest score; empty without containers."""
+    """The path with the highest score, so the deepest container of all unlinked text; empty without containers."""
     scores = container_scores(blocks)
     return max(scores, key=lambda path: (scores[path], path), default="")
 
