@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tillroll.llm.licence_notices import NO_NOTICE, NOTICES
-from tillroll.llm.licences import CUE, document_licences, find_licences, train
+from tillroll.llm.licences import cue, document_licences, find_licences, train
 
 SCHEMA = "doc_id long, text string, paragraph string, family int"
 
@@ -21,6 +21,8 @@ NEW_WORDINGS = {
     "Licensed under CC BY-NC 4.0 by its author": "cc-by-nc",
     "His driving licence was released under the new version of the law.": None,
     "We read the license agreement and the public license fee rules.": None,
+    "Distributed under the terms of the GNU GPL v3.": "gpl",
+    "CC BY-SA 4.0": "cc-by-sa",
     "All rights reserved.": None,
 }
 
@@ -32,7 +34,7 @@ def model():
 
 def test_known_and_new_wordings(spark, model):
     texts = NEW_WORDINGS | {t: family for family, notices in NOTICES.items() for t in notices} | dict.fromkeys(NO_NOTICE)
-    assert all(re.search(CUE, t) for notices in NOTICES.values() for t in notices)
+    assert all(re.search(cue(model.templates, 0.6), t.lower()) for notices in NOTICES.values() for t in notices)
     docs = spark.createDataFrame([(i, f"Some words.\n{t}\r\nMore", "x", 1) for i, t in enumerate(texts)], SCHEMA)
     rows = find_licences(docs, model).collect()
     assert {(r.doc_id, r.family) for r in rows} == {(i, f) for i, f in enumerate(texts.values()) if f}

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.licence_notices import NO_NOTICE, NOTICES
 from tillroll.llm.tables import read_table
 
-# A paragraph without any of these is no licence notice.
-CUE = r"(?i)licen[cs]e|copyright|public domain|permission is hereby|redistribut|released under|creative commons"
+# Poor words to search for, as most texts have them; the choice affects only the speed.
+COMMON = set("a an and any are as at be by can for found free from in is it its law of on or that the this to under use with work you".split())
 
 
 def terms(text: str) -> list[str]:
@@ -72,6 +72,25 @@ def train(notices: dict[str, list[str]] = NOTICES, others: list[str] = NO_NOTICE
     return LicenceModel(classes, dict(zip(vocabulary, weights.tolist(), strict=False)), weights[-1].tolist(), templates)
 
 
+def cue(templates: list[tuple[str, list[str]]], least_overlap: float) -> str:
+    """A pattern that fits every lower-case text with the ``least_overlap`` share of a notice's terms.
+
+    A text without certain words lacks all terms that contain them.  For each notice,
+    words are chosen until too few terms would be left without them.
+    """
+    chosen: set[str] = set()
+    for _, found in templates:
+        spare = sum(k / len(found) < least_overlap for k in range(len(found) + 1))  # terms that a text must have
+        if not spare:
+            return ""
+        words = sorted((t for t in found if " " not in t), key=lambda w: (w not in chosen, w in COMMON or w.isdigit(), -len(w)))
+        for word in words:
+            if sum(chosen.isdisjoint(t.split()) for t in found) < spare:
+                break
+            chosen.add(word)
+    return f"(?<![a-z0-9])(?:{'|'.join(sorted(chosen))})(?![a-z0-9])"
+
+
 def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
 
@@ -93,12 +112,13 @@ def find_licences(docs: DataFrame, model: LicenceModel, least_probability: float
     notices = {family: [terms for f, terms in model.templates if f == family] for family in model.classes[:-1]}
     templates = _table(spark, [{"family": f, "notices": n} for f, n in notices.items()], "family:string,notices:array<array<string>>")
 
+    fits = F.lower("text").rlike(cue(model.templates, least_overlap))
     words = F.filter(F.split(F.lower("text"), "[^a-z0-9]+"), lambda w: w != "")
     pairs = F.zip_with("_words", F.slice("_words", F.lit(2), F.size("_words")), lambda a, b: F.concat_ws(" ", a, b))
     found = (
-        docs.where(F.col("text").rlike(CUE))
+        docs.where(fits)
         .select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", r"\R")).alias("paragraph", "text"))
-        .where(F.col("text").rlike(CUE))
+        .where(fits)
         .distinct()
         .withColumn("_words", words)
         .select(*key, F.explode(F.array_distinct(F.concat("_words", pairs))).alias("term"))
