@@ -41,6 +41,23 @@ def test_known_and_new_wordings(spark, model):
     assert {r.paragraph for r in rows} == {1} and all(r.text in texts for r in rows)
 
 
+BSD = """Copyright (c) 2020, Someone
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer."""
+
+
+def test_wrapped_notices(spark, model):
+    texts = [BSD, "Licensed under CC BY-\nSA 4.0.\nReleased under the MIT License.", "\n".join("Released under the GNU Affero General Public License.".split())]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in find_licences(docs, model).collect())
+    assert found == [(0, 3, "bsd"), (1, 0, "cc-by-sa"), (1, 2, "mit"), (2, 0, "agpl")]
+
+
 def test_odd_rows(spark, model):
     notice = "Released under the MIT License."
     rows = [(1, None, None, None), (2, "", "", 0), (None, notice, None, 1), (3, f"{notice}\n{notice}", "x", 1), (3, f"{notice}\n{notice}", "x", 1)]
