@@ -45,6 +45,15 @@ def test_templates_block_bad_branches_only(spark):
     assert {got[u] for u in urls[90:]} == {("block", "ads/*")}
 
 
+@pytest.mark.parametrize("above", ["", "a/b/c/d/e/f/g/h/i/"])
+def test_small_bad_sections_are_told_apart_at_any_depth(spark, above):
+    names = ["casino", *(f"part{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(39))]
+    urls = [f"http://many.org/{above}{name}/{i}" for name in names for i in range(25)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    blocked = {urls[r.page_id] for r in judge_urls(pages, {}).where("verdict = 'block'").collect()}
+    assert blocked == {u for u in urls if "casino" in u}
+
+
 def test_every_page_is_judged(spark, sf001):
     rows = page_url_verdicts(spark, sf001).collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/pages.parquet").count()

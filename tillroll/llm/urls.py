@@ -1,8 +1,8 @@
 """Allowing or blocking URLs by stated rules, and by templates of paths where no rule fits.
 
 Per host the path segments form a tree.  A segment value that few of the host's
-URLs share at its place becomes a wildcard, so pages of one kind fall under one
-template.  Templates that differ only in fixed words, and whose share of bad URLs
+URLs share at its place becomes a wildcard, unless its share of bad URLs differs
+from its siblings', so pages of one kind fall under one template.  Templates that differ only in fixed words, and whose share of bad URLs
 could be the same by chance, are counted together.  A template is blocked when
 its smoothed share of URLs labelled bad reaches a half.
 """
@@ -25,7 +25,6 @@ BAD_WORDS = (
 
 LITERAL_SHARE = 0.05
 LITERAL_HOST_SHARE = 0.001
-TREE_DEPTH = 8
 
 
 def _lower(text: Column) -> Column:
@@ -49,30 +48,32 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def path_templates(pages: DataFrame) -> DataFrame:
+def path_templates(pages: DataFrame, bad: Column) -> DataFrame:
     """``pages`` (host, path and more) with ``template``, its path with variable segments as wildcards, and ``shape``.
 
     ``shape`` is the path with every segment reduced to its kind.  A segment stays
     literal when two URLs and at least a twentieth of those with segments of the same
-    kinds before it have it, and a thousandth of the host's URLs, so a host has at most
-    a thousand literals at each depth.  Segments below the eighth count as one.
+    kinds before it have it, and a thousandth of the host's URLs.  A rarer one does, too,
+    when its share of ``bad`` URLs is further from that of its siblings than chance
+    explains; one URL alone never is.
     """
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    parts = F.when(F.size(parts) > TREE_DEPTH, F.concat(F.slice(parts, 1, TREE_DEPTH - 1), F.array(F.lit("**")))).otherwise(parts)
     kinds = F.transform("_parts", lambda s: F.regexp_replace(F.regexp_replace(s, r"[0-9]+", "0"), r"\p{L}+", "a"))
-    keys = F.transform("_parts", lambda s, i: F.concat_ws("/", F.slice("_kinds", F.lit(1), i), s))
+    keys = F.transform("_parts", lambda s, i: F.concat_ws("/", F.xxhash64(F.slice("_kinds", F.lit(1), i)).cast("string"), s))
     cut = pages.withColumn("_parts", parts).withColumn("_kinds", kinds).withColumn("_keys", keys)
     counts = (
-        cut.select("host", F.posexplode("_keys").alias("at", "key"))
+        cut.select("host", bad.cast("long").alias("bad"), F.posexplode("_keys").alias("at", "key"))
         .groupBy("host", "at", "key")
-        .count()
+        .agg(F.count(F.lit(1)).alias("count"), F.sum("bad").alias("bad"))
         .withColumn("above", F.regexp_extract("key", "^(.*/)?", 0))
     )
-    totals = counts.groupBy("host", "at", "above").agg(F.sum("count").alias("total"))
+    totals = counts.groupBy("host", "at", "above").agg(F.sum("count").alias("total"), F.sum("bad").alias("total_bad"))
     hosts = counts.where("at = 0").groupBy("host").agg(F.sum("count").alias("all"))
     least = F.greatest(F.lit(2), LITERAL_SHARE * F.col("total"), LITERAL_HOST_SHARE * F.col("all"))
-    common = counts.join(totals, ["host", "at", "above"]).join(hosts, "host").where(F.col("count") >= least)
-    literals = common.groupBy("host").agg(F.collect_set("key").alias("_literal"))
+    rate = (F.col("total_bad") - F.col("bad") + 1) / (F.col("total") - F.col("count") + 2)  # of the siblings
+    differs = F.abs(F.col("bad") - F.col("count") * rate) > 3 * F.sqrt(F.col("count") * rate * (1 - rate)) + 1
+    kept = counts.join(totals, ["host", "at", "above"]).join(hosts, "host").where((F.col("count") >= least) | differs)
+    literals = kept.groupBy("host").agg(F.collect_set("key").alias("_literal"))
     fixed_part = F.zip_with("_parts", "_keys", lambda s, key: F.when(F.array_contains("_literal", key), s).otherwise("*"))
     return (
         cut.join(literals, "host", "left")
@@ -103,7 +104,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], bad_words: tuple[str, ..
     host, path = split_url("url")
     split = pages.select("page_id", "url").select("page_id", host.alias("host"), path.alias("path"))
     words = F.split(F.concat_ws("/", "host", _lower(F.col("path"))), "[^a-z]+")
-    marked = path_templates(split.withColumn("_bad", F.arrays_overlap(words, F.array(*map(F.lit, bad_words)))))
+    marked = path_templates(split.withColumn("_bad", F.arrays_overlap(words, F.array(*map(F.lit, bad_words)))), F.col("_bad"))
     judged = marked.join(template_verdicts(marked, F.col("_bad")), ["host", "shape", "template"], "left")
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     by_rule = reduce(lambda rest, r: F.when(F.col("rule") == r, rules[r]).otherwise(rest), rules, F.lit(None).cast("string"))
