@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from tillroll.llm import decontamination
 from tillroll.llm.decontamination import contamination, find_passages
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -48,6 +49,14 @@ def test_same_as_checking_every_position(spark):
         assert sorted((r[0] or -1, *r[1:]) for r in got) == want
 
 
+def test_repeated_items_are_sent_once(spark, monkeypatch):
+    sent, search = [], decontamination._search_block
+    monkeypatch.setattr(decontamination, "_search_block", lambda found, items, *rest: sent.extend(items.value) or search(found, items, *rest))
+    benchmark = spark.range(500).selectExpr("7L AS item_id", "'one two three' AS text")
+    row = contamination(find_passages(spark.createDataFrame([(1, "x one two three")], "doc_id long, text string"), benchmark, block_bytes=100)).first()
+    assert sent == [("7", b"one two three")] and (row.n_hit, row.n_items) == (3, 1)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")

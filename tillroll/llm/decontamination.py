@@ -87,12 +87,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep_
     ``docs`` (without its text unless ``keep_text``) with three more columns:
     ``_words``, how many it has; ``_hits``, the spans of hit words as [first, end)
     pairs in one flat list; ``_items``, the ids of the items found, as sorted strings.
-    The benchmark is read in blocks of about ``block_bytes`` of text; each is sent
+    The benchmark's distinct rows are read in blocks of about ``block_bytes`` of text; each is sent
     to the workers and searched in a pass of its own, so a large benchmark takes
     more passes, not more memory.  Null texts have no words; an item without an
     id marks words but is in no list; an empty benchmark hits nothing.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
     found = docs.withColumns({
