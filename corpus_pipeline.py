@@ -31,10 +31,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without their near copies: of each group the smallest doc_id stays, and repeated rows count once.
 
-    A row without doc_id stays unless another row equals it.
+    A row without doc_id stays unless another row equals it.  Different texts with
+    one doc_id are judged each by itself.
     """
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates()
+    row = F.xxhash64("doc_id", "text").alias("_row")
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", row, "text")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    ids = rows.select("doc_id", "_row").distinct()
+    first = ids.join(groups, "_row").groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("_first")).select("_first.*")
+    copies = ids.join(first, ["doc_id", "_row"], "left_anti")
+    return docs.select("*", row).join(copies, ["doc_id", "_row"], "left_anti").select(docs.columns).dropDuplicates()
 
 
 def keep_free_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

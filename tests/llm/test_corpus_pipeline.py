@@ -26,6 +26,13 @@ def test_steps_remove_what_they_should_and_keep_the_rest(spark, sf001):
     assert left < kept and len(left) > len(before) // 3
 
 
+def test_texts_that_share_a_doc_id_are_judged_each_by_itself(spark, sf001):
+    copied, other = "one two three four five six seven", "red green blue white black brown grey"
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, other), (3, other)], "doc_id long, text string")
+    out = corpus_pipeline.keep_one_of_each_group(spark, docs, sf001)
+    assert sorted(map(tuple, out.collect())) == [(1, copied), (2, other)]
+
+
 @pytest.mark.parametrize("name,stage", STAGES)
 def test_odd_tables(spark, sf001, name, stage):
     schema = "doc_id long, text string, hits int, score string, length int"
