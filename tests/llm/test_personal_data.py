@@ -5,6 +5,7 @@ All personal data in here is made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import re
 
@@ -13,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillroll.llm.personal_data import KINDS, WINDOW, find_personal_data, fit_personal_data, learn_from, personal_spans, training_texts, usual_spans
+from tillroll.llm.personal_data import KINDS, WINDOW, document_personal_data, find_personal_data, fit_personal_data, learn_from, personal_spans, training_texts, usual_spans
 from tillroll.llm.sequence_tagger import _gradients, fit_tagger
 
 PLAIN = {
@@ -124,6 +125,18 @@ def test_odd_rows(spark, tagger):
     assert set(KINDS) == set(PLAIN)
 
 
+def test_report_of_a_table(spark, tmp_path):
+    rows = [(7, "a@b.cd and c@d.ef or +1 (743) 555-3824 at 10.0.0.1"), (8, "nothing")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    out = document_personal_data(spark, str(tmp_path))
+    assert out.columns == ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"]
+    spans = "email:0:6,email:11:17,ip:42:50,phone:21:38"
+    assert sorted(map(tuple, out.collect())) == [
+        (7, 2, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+        (8, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+
+
 def test_empty_table_gives_a_tagger_all_the_same(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(empty, learn_from(empty, passages=20)).count() == 0

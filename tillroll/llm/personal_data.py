@@ -273,5 +273,6 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     usual = F.filter("spans", lambda s: s.usual)
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s.usual & (s.kind == kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform(usual, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(usual), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
