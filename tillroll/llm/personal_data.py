@@ -239,7 +239,10 @@ def learn_from(docs: DataFrame, passages: int = TRAINING_PASSAGES) -> Tagger:
     """
     start = (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - PASSAGE, F.lit(1))) + 1).cast("int")
     passage = F.substr("text", start, F.lit(PASSAGE)).alias("passage")
-    chosen = docs.where("length(text) > 0").select(F.xxhash64("doc_id").alias("draw"), passage).orderBy("draw", "passage").limit(passages)
+    # Of many documents about two passages for each one wanted are sorted, so that little reaches the driver.
+    fewer = F.pmod("draw", F.lit(max(1, docs.count() // (2 * passages)))) == 0
+    drawn = docs.where("length(text) > 0").select(F.xxhash64("doc_id").alias("draw"), passage).where(fewer)
+    chosen = drawn.orderBy("draw", "passage").limit(passages)
     found = [row.passage for row in chosen.collect()] or [""]
     repeated = (found * (passages // len(found) + 1))[:passages]
 
