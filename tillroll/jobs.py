@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.models import churn, demand, recommendations
 from tillroll.plans import analyses, baskets, customers, feed, history, products, quality, sales, sketches, stores
 from tillroll.session import job_folder
 from tillroll.sources.tables import read_invoice_lines, read_line_amendments, read_line_feed
@@ -372,3 +373,21 @@ def product_copurchase_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_customer_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.similar_customer_pairs(_lines(spark, folder))
+
+
+# Models, as of the day after the last trading day.
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for every known customer."""
+    return recommendations.recommend_products(_lines(spark, folder), customers.DEFAULT_AS_OF)
+
+
+def customer_churn_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each customer buys nothing in the next 90 days."""
+    return churn.predict_churn(_lines(spark, folder), customers.DEFAULT_AS_OF)
+
+
+def monthly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Net units of each stock code in the month that was under way, from the complete months before it."""
+    return demand.forecast_demand(_lines(spark, folder), customers.DEFAULT_AS_OF.replace(day=1))
