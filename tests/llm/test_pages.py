@@ -85,12 +85,13 @@ def test_names_that_do_not_mark_a_part_to_leave_out(start):
 
 def test_host_votes_decide(spark):
     rows = [(i, "http://a.org/x", PAGE % (i, "long comment " * 50)) for i in range(20)]
-    outside = "<body><div class='story-7'><p>Short.</p></div><div class='box'><p>" + "Other text. " * 40 + "</p></div></body>"
+    # The page alone would take both parts; the host's votes say which is the article, as it holds most of the text.
+    outside = "<body><div class='story-7'><p>" + "Story text. " * 40 + "</p></div><div class='box'><p>" + "Other text. " * 30 + "</p></div></body>"
     rows += [(20, "http://a.org/y", f"<html>{outside}</html>"), (21, None, None), (22, "http://b.org", "<b>only</b>"), (20, "http://a.org/y", None)]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
     got = sorted((r.page_id, r.text, r.n_chars) for r in extract_main_text(pages).collect())
     story = "Head & line\nOnetwo three four\nFive <six>\na\nb"
-    assert got == [*((i, story, len(story)) for i in range(20)), (20, "", 0), (20, "Short.", 6), (21, "", 0), (22, "only", 4)]
+    assert got == [*((i, story, len(story)) for i in range(20)), (20, "", 0), (20, ("Story text. " * 40).strip(), 479), (21, "", 0), (22, "only", 4)]
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
@@ -100,6 +101,52 @@ def test_title_outside_the_body_is_kept(spark):
     assert {r.text for r in extract_main_text(pages).collect()} == {"A title of the page\n" + ("Long text. " * 400).strip()}
 
 
+def article(i, words=60):
+    """A made-up article whose sentences no other page has."""
+    return "".join(f"<p>{' '.join(f'word{i}x{j}x{k}' for k in range(words))}.</p>" for j in range(3))
+
+
+def plain(html):
+    return "\n".join(re.findall("<(?:p|h1)>(.*?)</(?:p|h1)>", html))
+
+
+CLUTTER = "<div class='site-footer-wrap'>All about us.</div><div class='x'><p>Popular this week</p></div><div>Copyright 2020 Example Ltd.</div>"
+
+
+def texts_of(spark, html, host="a.org"):
+    pages = spark.createDataFrame([(i, f"http://{host}/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(pages).orderBy("page_id").collect()]
+
+
+def test_what_the_pages_of_a_host_repeat_is_left_out(spark):
+    inner = [f"<h1>Title {i}</h1>{article(i)}" for i in range(12)]
+    wrapped = [f"<body>{CLUTTER}<div class='content'>{text}</div>{CLUTTER}</body>" for text in inner]
+    assert texts_of(spark, wrapped) == [plain(text) for text in inner]
+    bare = [f"<body>{CLUTTER}{text}{CLUTTER}</body>" for text in inner]
+    assert texts_of(spark, bare) == [plain(text) for text in inner]
+
+
+def test_every_layout_of_a_host_gives_its_article(spark):
+    inner = [article(i) for i in range(230)]
+    html = [f"<body><div class='content'>{text}</div></body>" for text in inner]
+    # One page in 230 has another layout, with a short note where the others have their article.
+    html[7] = f"<body><div class='story'>{inner[7]}</div><div class='content'><p>Read more soon.</p></div></body>"
+    html[8] = f"<body><form action='/'><div class='page'>{inner[8]}</div><select><option>A</select></form></body>"
+    texts = texts_of(spark, html)
+    assert inner[7] and texts[7].startswith(plain(inner[7]))
+    assert texts[:7] + texts[8:] == [plain(text) for text in inner[:7] + inner[8:]]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = f"<body><div class='content'>{article(1)}<ul><li>One point</li></ul></div></body>"
+    assert set(texts_of(spark, [page] * 9 + ["<body><p>Other</p></body>"])) == {plain(article(1)) + "\nOne point", "Other"}
+
+
+@pytest.mark.parametrize("piece", ["<div></p>x", "<div class='ad'>x", "<p>x<li>", "<form>x</div>", "<a <b", "</div></form>"])
+def test_long_malformed_pages_take_linear_time(piece):
+    text_blocks(piece * 100_000)
+
+
 def test_articles_of_the_page_table(spark, sf001):
     html = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for r in page_main_text(spark, sf001).collect():

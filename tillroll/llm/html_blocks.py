@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-# Elements that hold no running text of the article.
+# Elements that hold no running text of the article.  A form is judged like a marked part: some pages are one form.
 LEFT_OUT = {
-    "aside", "button", "dialog", "footer", "form", "head", "header", "iframe", "menu", "nav", "noscript", "object",
+    "aside", "button", "dialog", "footer", "head", "header", "iframe", "menu", "nav", "noscript", "object",
     "select", "svg", "template", "textarea",
 }
 
@@ -29,7 +30,7 @@ ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
 }
 
-DEEPEST = 60  # containers below this depth count as the one they are in
+DEEPEST = 60  # containers below this depth count as the one they are in, and so do marked elements
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -95,6 +96,7 @@ def text_blocks(html: str | None) -> list[Block]:
     found: list[_Found] = []
     holds_article: list[bool] = []  # for each marked element
     open_elements: list[tuple[str, str, bool, tuple[int, ...], bool]] = []  # name, path, left out, marked elements, in an article
+    still_open: Counter[str] = Counter()  # how many open elements have each name
     words: list[str] = []
     linked = at = in_link = 0
 
@@ -118,21 +120,22 @@ def text_blocks(html: str | None) -> list[Block]:
             in_link = not tag["end"]
         elif name == "br":
             words.append(" ")
-        elif name in LEFT_OUT or name in PARAGRAPHS or name in CONTAINERS:
+        elif name == "form" or name in LEFT_OUT or name in PARAGRAPHS or name in CONTAINERS:
             close_block()
             if tag["end"]:
-                for i in range(len(open_elements) - 1, -1, -1):
-                    if open_elements[i][0] == name:
-                        del open_elements[i:]
-                        break
+                ended = "" if still_open[name] else name
+                while ended != name:
+                    ended = open_elements.pop()[0]
+                    still_open[ended] -= 1
                 continue
             ends = ENDS.get(name, set()) | {"p"}
             while open_elements and open_elements[-1][0] in ends:
-                open_elements.pop()
+                still_open[open_elements.pop()[0]] -= 1
             label, is_marked = _labels(tag["attributes"])
             above = open_elements[-1] if open_elements else ("", "", False, (), False)
             if name in ("html", "body"):
                 label, is_marked = "", False  # often names the single page
+            is_marked = (is_marked or name == "form") and len(above[3]) < DEEPEST
             nested = name in PARAGRAPHS or above[1].count(">") >= DEEPEST
             path = above[1] if nested else f"{above[1]}>{name}{label}".lstrip(">")
             left_out, marked = above[2] or name in LEFT_OUT, above[3]
@@ -142,6 +145,7 @@ def text_blocks(html: str | None) -> list[Block]:
             if is_marked and not left_out:
                 marked = (*marked, len(holds_article))
                 holds_article.append(name == "main")
+            still_open[name] += 1
             open_elements.append((name, path, left_out, marked, above[4] or name in ("article", "main")))
     if not (open_elements and open_elements[-1][2]):
         words.append(html[at:])
