@@ -23,7 +23,7 @@ FEATURES = (
 _CLASS = np.array([
     0 if 65 <= b <= 90 else 1 if 48 <= b <= 57 else 2 if b > 127 else 3 if chr(b) in ".?!" else 4 if chr(b) in ",;:'\"-"
     else 5 if 33 <= b <= 126 and not chr(b).isalnum() else 6 for b in range(256)
-])  # fmt: upper, digit, non-ASCII, sentence end, comma-like, other symbol, rest
+])  # upper, digit, non-ASCII, sentence end, comma-like, other symbol, rest
 
 
 def text_statistics(text: bytes | None) -> list[float]:
@@ -40,7 +40,7 @@ def text_statistics(text: bytes | None) -> list[float]:
         np.log(size), np.log(n), size / n, upper, digit, symbol, other, stop, comma,
         float((_CLASS[last] == 5).mean()), len(counts) / n, sum(map(operator.eq, words, words[1:])) / n,
         max(counts.values()) / n, sum(len(w) > 20 for w in words) / n, n / len(lines), 1 - len(set(lines)) / len(lines),
-    ]  # fmt: in the order of FEATURES
+    ]  # in the order of FEATURES
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> BoostedTrees:
