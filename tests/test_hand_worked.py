@@ -51,7 +51,7 @@ def test_cancellations_find_the_latest_earlier_sale(spark):
         at(1, "1", 5, 3), at(2, "2", 4, 4), at(3, "2", 6, 4, "A"), at(4, "3", 9, 9),
         at(5, "C4", -2, 5), at(6, "C5", -1, 4), at(7, "C6", -1, 2), at(8, "C7", -1, None), at(9, "C8", -1, 20, customer=None),
         at(10, "C9", 1, 10), at(11, "C9", -1, 10, "b"),
-    ]  # fmt: sales, then cancellations, then one that is none and one of another product
+    ]  # sales, then cancellations, then one that is none and one of another product
     out = history.match_cancellations_to_sales(spark.createDataFrame(rows, INVOICE_LINES)).collect()
     found = {r.cancel_line_id: (r.cancelled_qty, r.sale_line_id, r.sale_invoice_no, r.sale_qty, r.days_to_cancel) for r in out}
     nothing = (1, None, None, None, None)

@@ -68,7 +68,7 @@ EXPECTED = {
     products.returns_by_product: [("a", 22, 4, D("0.1818")), ("b", 8, 0, 0)],
     baskets.product_pair_cooccurrence: [("a", "b", 1, 3, 3, 0.2, round(1 / 3, 9), round(5 / 9, 9))],
     sketches.approx_heavy_hitter_products: [("a", 22, round(22 / 30, 9)), ("b", 8, round(8 / 30, 9))],
-}  # fmt: one row of a report beside the next
+}  # one row of a report beside the next
 OPTIONS = {baskets.product_pair_cooccurrence: {"min_invoices": 1}}
 
 
