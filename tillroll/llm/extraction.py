@@ -89,7 +89,7 @@ def repeated_blocks(pages: DataFrame) -> DataFrame:
         return dict(zip(("host", "page", "block"), zip(*rows, strict=True), strict=True)) if rows else {"host": [], "page": [], "block": []}
 
     found = map_batches(pages.select("host", "html"), numbered, "host string, page long, block long").distinct()
-    counts = found.groupBy("host", "block").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= REPEATED_PAGES)
+    counts = fixed(found.groupBy("host", "block").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= REPEATED_PAGES))
     sizes = counts.where("block IS NULL").select("host", F.col("pages").alias("all_pages"))
     often = counts.where("block IS NOT NULL").join(sizes, "host").where(F.col("pages") >= REPEATED_SHARE * F.col("all_pages"))
     return often.groupBy("host").agg(F.collect_list("block").alias("repeated"))
