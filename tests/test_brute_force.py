@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import baskets, feed, sketches
@@ -244,3 +246,54 @@ def test_copurchase_rank_positions(spark, sf0001):
     order = sorted(ranked, key=lambda r: -r.rank)
     assert order[0].rank_position == 1
 
+
+def test_product_sets_equal_counting_every_set(spark):
+    rng = random.Random(8)
+    rows, carts = [], []
+    for invoice in range(90):
+        cart = {code for code in "abcdefgh" if rng.random() < 0.75}
+        carts.append(cart)
+        rows += [(0, str(invoice), code, None, 1, None, None, None, None, None) for code in sorted(cart) for _ in range(rng.randrange(1, 3))]
+        rows += [(0, str(invoice), "z", None, -1, None, None, None, None, None), (0, f"C{invoice}", "a", None, 1, None, None, None, None, None)]
+    carts = [cart for cart in carts if cart]
+    lines = spark.createDataFrame(rows, INVOICE_LINES)
+    for share, least in (("0.005", 20), ("0.3", 2)):
+        out = {tuple(r.stock_codes): r for r in baskets.frequent_product_sets(lines, share, least).collect()}
+        counts = {s: sum(set(s) <= cart for cart in carts) for size in range(3, 9) for s in itertools.combinations("abcdefgh", size)}
+        expected = {s: n for s, n in counts.items() if n >= least and Decimal(n) / len(carts) >= Decimal(share)}
+        assert {s: r.baskets for s, r in out.items()} == expected and expected
+        for s, r in out.items():
+            alone = math.prod(sum(code in cart for cart in carts) / len(carts) for code in s)
+            assert (r.set_size, r.support, r.lift) == pytest.approx((len(s), r.baskets / len(carts), r.baskets / len(carts) / alone))
+    assert baskets.frequent_product_sets(lines.limit(0)).count() == 0
+
+
+def test_purchase_sequences_equal_following_each_customer(spark):
+    rng = random.Random(9)
+    rows, histories = [], defaultdict(lambda: defaultdict(set))
+    for _ in range(700):
+        customer, code, day = rng.randrange(40), rng.choice("aabbcdE"), rng.randrange(1, 12)
+        histories[customer][day].add(code.upper())
+        rows += [(0, "1", code, None, 1, dt.datetime(2011, 3, day, rng.randrange(24)), None, customer, None, None)]
+    rows += [(0, *row, None, None) for row in [("C1", "a", None, 1, dt.datetime(2011, 3, 20), None, 1), ("1", "b", None, 1, None, None, 1)]]
+    rows += [(0, "1", "b", None, 1, dt.datetime(2011, 3, 20), None, None, None, None), (0, "1", "q", None, 1, dt.datetime(2011, 3, 1), None, 77, None, None)]
+    histories[77][1].add("Q")
+
+    def followers(sequence):
+        def follows(history):
+            day = 0
+            for code in sequence:
+                day = min((d for d in history if d > day and code in history[d]), default=None)
+                if day is None:
+                    return False
+            return True
+
+        return sum(map(follows, histories.values()))
+
+    expected, level = {}, [(code,) for code in "ABCDEQ" if followers(code) >= 15]
+    while level:
+        level = [(*s, code) for s in level for code in "ABCDE" if followers((*s, code)) >= 15]
+        expected |= {s: (followers(s), followers(s) / 41, followers(s) / followers(s[:-1])) for s in level}
+    out = baskets.next_purchase_sequences(spark.createDataFrame(rows, INVOICE_LINES), "0.35", 10).collect()
+    assert {tuple(r.stock_codes): tuple(r)[1:] for r in out} == expected and max(map(len, expected)) > 2
+    assert baskets.next_purchase_sequences(spark.createDataFrame([], INVOICE_LINES)).count() == 0

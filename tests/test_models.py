@@ -12,6 +12,7 @@ import pytest
 from tillroll.models.churn import churn_outcomes, predict_churn
 from tillroll.models.demand import SMOOTHING, forecast_demand, forecast_error
 from tillroll.models.recommendations import product_purchases, recommend_products, recommendation_hits
+from tillroll.models.segments import segment_customers
 from tillroll.operators.numbering import numbered
 from tillroll.sources.tables import INVOICE_LINES, read_invoice_lines
 
@@ -140,3 +141,21 @@ def test_forecast_beats_repeating_the_last_month(spark, sf001):
     for month in (9, 10, 11):
         (r,) = forecast_error(lines, dt.date(2011, month, 1)).collect()
         assert r.units_missed < r.units_missed_by_repeating
+
+
+def test_planted_segments_are_found(spark):
+    rng = random.Random(6)
+    # Per group: purchases, days between them, days since the last one, units bought.
+    habits = [(30, 7, 3, 400), (12, 20, 10, 20), (10, 15, 200, 20), (1, 1, 250, 1)]
+    sales, right = [], {}
+    for customer in range(200):
+        count, every, since, units = habits[customer % 4]
+        right[customer] = customer % 4
+        sales += [(customer, "a", rng.randrange(units, 2 * units + 1), NOW - dt.timedelta(days=since + i * every + rng.randrange(3))) for i in range(count)]
+    sales += [(900, "a", -1, dt.date(2011, 5, 5)), (None, "a", 1, dt.date(2011, 5, 5))]
+    out = {r.customer_id: r for r in segment_customers(shop(spark, sales), NOW).collect()}
+    assert set(out) == {*right, 900} and {r.segment for r in out.values()} == {1, 2, 3, 4}
+    together = Counter((group, out[customer].segment) for customer, group in right.items())
+    assert sorted(together.values()) == [50] * 4 and together[0, 1] == 50
+    assert (out[900].purchase_days, out[900].spend) == (0, 0.0)
+    assert segment_customers(shop(spark, []), NOW).count() == 0

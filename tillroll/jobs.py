@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models import churn, demand, recommendations
+from tillroll.models import churn, demand, recommendations, segments
 from tillroll.plans import analyses, baskets, customers, feed, history, products, quality, sales, sketches, stores
 from tillroll.session import job_folder
 from tillroll.sources.tables import read_invoice_lines, read_line_amendments, read_line_feed
@@ -371,6 +371,14 @@ def product_copurchase_rank(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.product_copurchase_rank(_lines(spark, folder))
 
 
+def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_product_sets(_lines(spark, folder))
+
+
+def next_purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.next_purchase_sequences(_lines(spark, folder))
+
+
 def similar_customer_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.similar_customer_pairs(_lines(spark, folder))
 
@@ -391,3 +399,8 @@ def customer_churn_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Net units of each stock code in the month that was under way, from the complete months before it."""
     return demand.forecast_demand(_lines(spark, folder), customers.DEFAULT_AS_OF.replace(day=1))
+
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Four groups of customers by recency, frequency and spend."""
+    return segments.segment_customers(_lines(spark, folder), customers.DEFAULT_AS_OF)

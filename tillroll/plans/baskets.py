@@ -8,15 +8,25 @@ quantity only.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import is_cancellation
+from tillroll.functions.columns import calendar_day, is_cancellation
 from tillroll.session import ensure_checkpoint_dir
 
 # Pairs must occur in at least this many baskets to be reported.
 MIN_PAIR_INVOICES = 50
+# Sets of three or more codes must occur in this share of all baskets, and in so many.
+MIN_SET_SHARE = "0.005"
+MIN_SET_BASKETS = 20
+PRODUCT_SET = "stock_codes array<string>, set_size int, baskets long, support double, lift double"
+# Sequences must be followed by this share of customers, and by so many.
+MIN_SEQUENCE_SHARE = "0.1"
+MIN_SEQUENCE_CUSTOMERS = 10
+PRODUCT_SEQUENCE = "stock_codes array<string>, customers long, share double, confidence double"
 # PageRank damping factor and stopping rule.
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-9
@@ -239,3 +249,63 @@ def similar_customer_pairs(lines: DataFrame) -> DataFrame:
         F.col("common_codes").cast("bigint"),
         (F.col("common_codes") / union).cast("double").alias("jaccard"),
     )
+
+
+def frequent_product_sets(lines: DataFrame, min_share: str = MIN_SET_SHARE, min_baskets: int = MIN_SET_BASKETS) -> DataFrame:
+    """Sets of three or more codes bought together in at least ``min_share`` of all baskets and ``min_baskets`` of them.
+
+    Found by Spark's parallel FP-growth: each basket is sent to the groups of
+    codes it holds, and each group grows its own prefix tree, so no task sees all baskets.  ``lift`` compares the
+    set's share of baskets with what independent codes would give.
+    """
+    carts = baskets(lines).groupBy("invoice_no").agg(F.collect_list("stock_code").alias("items"))  # at most the catalogue
+    total = carts.count()
+    least = max(min_baskets, math.ceil(Decimal(min_share) * total))
+    if total < least:
+        return lines.sparkSession.createDataFrame([], PRODUCT_SET)
+    # Half a basket less than the least count, so that rounding cannot move the threshold.
+    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(carts).freqItemsets
+    sets = found.where(F.size("items") > 2).select(F.array_sort("items").alias("stock_codes"), F.col("freq").alias("baskets"))
+    singles = found.where(F.size("items") == 1).select(F.col("items")[0].alias("code"), (F.col("freq") / total).alias("share"))
+    shares = sets.select("stock_codes", "baskets", F.explode("stock_codes").alias("code")).join(singles, "code")
+    independent = F.aggregate(F.array_sort(F.collect_list(F.struct("code", "share"))), F.lit(1.0), lambda product, one: product * one.share)
+    support = F.col("baskets") / total
+    return shares.groupBy("stock_codes", "baskets").agg(independent.alias("independent")).select(
+        "stock_codes",
+        F.size("stock_codes").alias("set_size"),
+        "baskets",
+        support.alias("support"),
+        (support / F.col("independent")).alias("lift"),
+    )
+
+
+def next_purchase_sequences(lines: DataFrame, min_share: str = MIN_SEQUENCE_SHARE, min_customers: int = MIN_SEQUENCE_CUSTOMERS) -> DataFrame:
+    """Codes that at least ``min_share`` of customers, and ``min_customers``, bought one after another on later days.
+
+    Found by Spark's PrefixSpan over each known customer's purchase days; other purchases may lie between.
+    ``confidence`` is the share of those who followed the sequence up to its last code and then
+    went on to it.
+    """
+    bought = lines.where(
+        F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull() & (F.col("quantity") > 0) & ~is_cancellation()
+    )
+    days = bought.groupBy("customer_id", calendar_day().alias("day")).agg(F.collect_set(F.upper("stock_code")).alias("codes"))
+    total = days.select("customer_id").distinct().count()
+    least = max(min_customers, math.ceil(Decimal(min_share) * total))
+    if total < least:
+        return lines.sparkSession.createDataFrame([], PRODUCT_SEQUENCE)
+    # Only frequent codes can be in a frequent sequence; without the others histories stay short.
+    codes = days.select("customer_id", "day", F.explode("codes").alias("code"))
+    common = codes.groupBy("code").agg(F.countDistinct("customer_id").alias("n")).where(F.col("n") >= least).select("code")
+    visits = codes.join(common, "code").groupBy("customer_id", "day").agg(F.collect_list("code").alias("codes"))
+    histories = visits.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("day", "codes")))["codes"].alias("sequence"))
+    # The share is of customers with common codes, half a customer less than the least count against rounding.
+    shoppers = histories.count()
+    span = PrefixSpan(minSupport=(least - 0.5) / max(shoppers, 1), maxPatternLength=1000)
+    found = span.findFrequentSequentialPatterns(histories).where(F.forall("sequence", lambda day: F.size(day) == 1))
+    steps = found.select(F.flatten("sequence").alias("stock_codes"), F.col("freq").alias("customers"))
+    before = steps.select(F.col("stock_codes").alias("before"), F.col("customers").alias("started"))
+    longer = steps.where(F.size("stock_codes") > 1).withColumn("before", F.slice("stock_codes", F.lit(1), F.size("stock_codes") - 1))
+    return longer.join(before, "before").select(
+        "stock_codes", "customers", (F.col("customers") / total).alias("share"), (F.col("customers") / F.col("started")).alias("confidence")
+    )
