@@ -35,14 +35,16 @@ def test_texts_that_share_a_doc_id_are_judged_each_by_itself(spark, sf001):
 
 @pytest.mark.parametrize("name,stage", STAGES)
 def test_odd_tables(spark, sf001, name, stage):
-    schema = "doc_id long, text string, hits int, score string, length int"
+    schema = "doc_id long, text string, hits int, score string, length int, _row int, _items string, _Hits int, _score int"
     rows = [(1, None, 1, "x", None), (1, None, 1, "x", None), (2, "", 1, "x", 2), (None, "a b c", 1, None, 3), (None, None, None, None, None)]
+    rows = [(*row, 7, "own", 8, 9) for row in rows]
     docs = spark.createDataFrame(rows, schema)
     out = stage(spark, docs, sf001)
     if name == "packing":
         assert out.count() == 5
     else:
         assert out.columns == docs.columns
+        assert {tuple(r)[5:] for r in out.collect()} <= {(7, "own", 8, 9)}
     if name == "near_duplicates":
         assert sorted((r.doc_id or 0, r.text) for r in out.where("doc_id IS NOT NULL OR text = 'a b c'").collect()) == [(0, "a b c"), (1, None)]
     assert stage(spark, docs.limit(0), sf001).count() == 0

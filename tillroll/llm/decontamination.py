@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import map_batches, read_table
+from tillroll.llm.tables import fixed, map_batches, read_table
 
 # Words are runs of a-z, 0-9 and everything outside ASCII; A-Z counts as a-z, the rest separates.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -88,8 +88,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep_
     ``_words``, how many it has; ``_hits``, the spans of hit words as [first, end)
     pairs in one flat list; ``_items``, the ids of the items found, as sorted strings.
     The benchmark's distinct rows are read in blocks of about ``block_bytes`` of text; each is sent
-    to the workers and searched in a pass of its own, so a large benchmark takes
-    more passes, not more memory.  Null texts have no words; an item without an
+    to the workers and searched in a pass of its own over stored rows, so a large benchmark takes
+    more passes and disk, not more memory.  Null texts have no words; an item without an
     id marks words but is in no list; an empty benchmark hits nothing.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text")).distinct()
@@ -103,6 +103,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, keep_
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         sent = docs.sparkSession.sparkContext.broadcast([(r["item"], bytes(r["text"] or b"")) for r in rows])
+        if block:  # stored rows end a pass, so that a task holds the search tables of one block only
+            found = fixed(found)
         found = _search_block(found, sent, window, keep_text or block < blocks - 1)
     return found
 
