@@ -2,7 +2,7 @@
 
 ``folder`` holds the input tables as Parquet (``invoice_lines.parquet``,
 ``line_feed.parquet``, ``line_amendments.parquet``).  Each function reads what
-it needs with a fixed schema and returns a lazy DataFrame; jobs that maintain
+it needs with a fixed schema and returns a DataFrame, for most reports a lazy one; jobs that maintain
 stored tables write them under the session's ``spark.checkpoint.dir`` and
 return what they wrote.
 """

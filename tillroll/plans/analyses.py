@@ -1,8 +1,8 @@
 """The sixteen sales analyses: a NULL audit and fifteen window-function reports.
 
 Each function takes a DataFrame of invoice lines (see
-``tillroll.sources.INVOICE_LINES``) and returns a lazy DataFrame; nothing
-here triggers a Spark action.  Three populations are used, as each report
+``tillroll.sources.INVOICE_LINES``) and returns a DataFrame.  Most plans are lazy; those
+that rank over all rows or check the size of a join side run that part at once.  Three populations are used, as each report
 states: *known* lines have a customer, *described* lines have a description,
 and the revenue reports use every line.  Totals are net: returns and
 discounts (negative quantities) are not filtered out, and repeated lines count
