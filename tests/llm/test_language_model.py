@@ -1,10 +1,11 @@
-"""The word-pair model against plain counting, and as a probability distribution."""
+"""The three-word model against plain counting, and as a probability distribution."""
 
 from __future__ import annotations
 
 import math
 import zlib
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -15,27 +16,25 @@ TEXTS = ["a b a b c", "a b c", "B a\tc d", "c c c c", "a b", "d", "", None, "a b
 
 
 def plain_model(texts):
-    """Interpolated modified Kneser-Ney over pairs, from its definition."""
-    pairs = Counter()
+    """Interpolated modified Kneser-Ney over triples, from its definition."""
+    triples = Counter()
     for text in texts:
-        words = ["|", *(text or "").lower().split(), "|"]
-        pairs.update(zip(words, words[1:], strict=False))
-    d2 = discounts(sum(c == k for c in pairs.values()) for k in (1, 2, 3, 4))
-    before = Counter(w for _, w in pairs)
-    d1 = discounts(sum(c == k for c in before.values()) for k in (1, 2, 3, 4))
-
-    def own(w):
-        rest = sum(d1[min(c, 3)] for c in before.values()) / len(pairs)
-        return (before[w] - d1[min(before[w], 3)]) / len(pairs) + rest / (len(before) + 1)
-
-    def chance(v, w):
-        follow = {x: c for (u, x), c in pairs.items() if u == v}
+        words = ["|", "|", *(text or "").lower().split(), "|"]
+        triples.update(zip(words, words[1:], words[2:], strict=False))
+    pairs = Counter(t[1:] for t in triples)
+    levels = [Counter(p[1:] for p in pairs), pairs, triples]
+    amounts = [discounts(sum(c == k for c in level.values()) for k in (1, 2, 3, 4)) for level in levels]
+
+    def chance(*run):
+        counts, amount = levels[len(run) - 1], amounts[len(run) - 1]
+        follow = {x: c for x, c in counts.items() if x[:-1] == run[:-1]}
+        shorter = chance(*run[1:]) if len(run) > 1 else 1 / (len(counts) + 1)
         if not follow:
-            return own(w)
-        total, c = sum(follow.values()), follow.get(w, 0)
-        return (c - d2[min(c, 3)]) / total + sum(d2[min(x, 3)] for x in follow.values()) / total * own(w)
+            return shorter
+        c, left = follow.get(run, 0), sum(amount[min(c, 3)] for c in follow.values())
+        return (c - amount[min(c, 3)] + left * shorter) / sum(follow.values())
 
-    return chance, before
+    return chance, {w for (w,) in levels[0]}
 
 
 def test_scores_equal_the_definition(spark):
@@ -43,15 +42,15 @@ def test_scores_equal_the_definition(spark):
     model = train(docs, run_folder(spark, "test"), range_bytes=5)
     assert model.ranges > 5
     chance, before = plain_model(TEXTS)
-    for v in [*before, "new"]:
-        assert sum(chance(v, w) for w in [*before, "unknown"]) == pytest.approx(1)
+    for u, v in product([*before, "new"], repeat=2):
+        assert sum(chance(u, v, w) for w in [*before, "unknown"]) == pytest.approx(1)
     asked = ["a b", "a new b", None, "c d e", "new new"]
     rows = score_texts(spark.createDataFrame(list(enumerate(asked)), "id int, text string"), model).orderBy("id").collect()
     for text, row in zip(asked, rows, strict=True):
-        words = ["|", *(text or "").split(), "|"]
-        want = sum(math.log10(chance(v, w)) for v, w in zip(words, words[1:], strict=False))
+        words = ["|", "|", *(text or "").split(), "|"]
+        want = sum(math.log10(chance(*run)) for run in zip(words, words[1:], words[2:], strict=False))
         assert row["_score"] == pytest.approx(want)
-        assert (row["_n_tokens"], row["_n_known"]) == (len(words) - 1, sum(w in before for w in words[1:]))
+        assert (row["_n_tokens"], row["_n_known"]) == (len(words) - 2, sum(w in before for w in words[2:]))
 
 
 def test_no_training_texts(spark):

@@ -1,13 +1,14 @@
-"""Scoring texts with a word-pair model under interpolated modified Kneser-Ney smoothing.
+"""Scoring texts with a three-word model under interpolated modified Kneser-Ney smoothing.
 
-Tasks count the pairs of neighbouring words in their texts and deal them out by
-ranges of the pair's hash.  Each range is summed by one task, which writes it to
-the shared folder as a sorted array of hashes; what it found about single words
-is dealt out and summed the same way.  A frequent pair or word arrives as one
-number per task, so none is a hot key, and the driver sees only totals.  Scoring
-tasks map the arrays into memory and look up the words and pairs of their texts.
+Tasks count the word triples of their texts and deal them out by ranges of the
+triple's hash.  Each range is summed by one task, which writes it to the shared
+folder as a sorted array of hashes; what it found about pairs is dealt out and
+summed the same way, and so is what pairs say about single words.  A frequent
+triple, pair or word arrives as one number per task, so none is a hot key, and the
+driver sees only totals.  Scoring tasks map the arrays into memory and look up
+the words, pairs and triples of their texts.
 
-A text is the sequence of its words between two boundary marks; the closing one
+A text is the sequence of its words between boundary marks; the closing one
 counts as a token.
 """
 
@@ -21,6 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -29,12 +31,18 @@ from tillroll.llm.tables import let_workers_import, map_batches, read_table
 from tillroll.session import run_folder
 
 BOUNDARY = b"\n"  # no word holds white space
-RANGE_BYTES = 32_000_000
+RANGE_BYTES = 16_000_000
 GATHER_BYTES = 12_000_000
 
-# Rows of the word arrays: how often the word occurs, after how many different words, before how
-# many, and how many of its pairs with a next word occur once, twice, three and four times.
-WORD_ROWS = ("count", "before", "after", "once", "twice", "thrice", "four")
+# What is known of a run of words from the runs one word longer that start with it: how often they occur, how many
+# there are, and how many occur once, twice, three and four times; then how many different words it comes after.
+# A run shorter than three words occurs, in this sense, as often as it has different words before it.
+FACTS = ("count", "after", "once", "twice", "thrice", "four", "before")
+
+# Stored facts of a run that occurs once: for triples how often; else count, after, once, twice, before; for words also tokens.
+USUAL = {"triples": (1,), "pairs": (1, 1, 1, 0, 1), "words": (1, 1, 1, 0, 1, 1)}
+
+DEALT = pa.schema([("part", pa.int32()), ("n", pa.int32()), ("words", pa.binary()), ("places", pa.binary()), ("facts", pa.binary())])
 
 
 class _Numbers(dict):
@@ -60,9 +68,18 @@ def word_sequence(texts: Iterable[bytes | None]) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(parts), hashes, np.array(lengths, np.int64)
 
 
-def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One hash for each pair of word hashes; the order of the two counts."""
-    return first * np.uint64(0x9E3779B97F4A7C15) + second
+def triples(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every token of a sequence (third) with the two before it; before a text there are boundaries only."""
+    second = words[:-1]
+    return np.where(second == 0, 0, np.append(0, words)[: len(second)]), second, words[1:]
+
+
+def joined(*words: np.ndarray) -> np.ndarray:
+    """One hash for each row of word hashes; their order counts."""
+    out = words[0]
+    for word in words[1:]:
+        out = out * np.uint64(0x9E3779B97F4A7C15) + word
+    return out
 
 
 def _ranges(ordered: np.ndarray, count: int) -> np.ndarray:
@@ -79,67 +96,91 @@ def _summed(hashes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     order = np.argsort(hashes, kind="stable")
     ordered = hashes[order]
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
-    sums = np.add.reduceat(values[:, order], first, axis=1) if len(first) else values[:, :0]
-    return ordered[first], order[first], sums
+    if not len(first):
+        return ordered, order, np.zeros(values.shape, np.int64)
+    return ordered[first], order[first], np.stack([np.add.reduceat(row[order], first, dtype=np.int64) for row in values])
+
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """The same numbers, none below zero, in as few bytes each as the largest needs."""
+    return np.ascontiguousarray(numbers, np.min_scalar_type(numbers.max(initial=0)))
 
-def _summed_in_stripes(hashes: np.ndarray, counts: np.ndarray, stripes: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``_summed`` for one row of counts, a stripe of the hashes at a time, so that sorting needs little memory."""
-    low, high, found = int(hashes.min()), int(hashes.max()), []
-    tops = [np.uint64(low + (high - low) * i // stripes) for i in range(stripes + 1)]
-    for i in range(stripes):
-        rows = np.flatnonzero((hashes <= tops[i + 1]) & ((hashes > tops[i]) | (i == 0)))
-        keys, at, (sums,) = _summed(hashes[rows], counts[rows][None].astype(np.int64))
-        found.append((keys, rows[at], sums))
-    keys, at, sums = map(np.concatenate, zip(*found, strict=True))
-    return keys, at, sums
 
+def _store(folder: str, kind: str, part: int, keys: np.ndarray, facts: np.ndarray) -> None:
+    """Store sorted hashes and their facts; a repeated task writes the same file.
 
-def _write(folder: str, name: str, *arrays: np.ndarray) -> None:
-    """Store arrays of 64-bit numbers one after another, with their lengths in front; a repeated task writes the same file."""
+    Most word runs occur once.  These have the facts ``USUAL`` and are stored as hashes alone, first.
+    """
+    usual = (facts == np.array(USUAL[kind])[:, None]).all(0)
+    arrays = [keys[usual], keys[~usual], *(_narrow(row[~usual]) for row in facts)]
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
     draft = f"{path}/draft-{uuid.uuid4().hex}"
     with store.open_output_stream(draft) as out:
-        for array in (np.array([len(arrays), *map(len, arrays)]), *arrays):
-            out.write(np.ascontiguousarray(array).data)
-    store.move(draft, f"{path}/{name}")
+        out.write(np.array([len(arrays), *(n for a in arrays for n in (len(a), a.itemsize))]).tobytes())
+        for array in arrays:
+            out.write(array.tobytes() + bytes(-array.nbytes % 8))
+    store.move(draft, f"{path}/{kind}-{part}")
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=64)
 def _mapped(folder: str, name: str) -> list[np.ndarray]:
     """The arrays of a stored file, mapped into memory where the folder is mounted."""
     store, path = fs.FileSystem.from_uri(f"{folder}/{name}")
     local = isinstance(store, fs.LocalFileSystem)
-    data = np.frombuffer((pa.memory_map(path) if local else store.open_input_file(path)).read_buffer(), np.int64)
-    ends = np.cumsum([1 + data[0], *data[1 : 1 + data[0]]])
-    return [data[start:end] for start, end in zip(ends, ends[1:], strict=False)]
+    data = (pa.memory_map(path) if local else store.open_input_file(path)).read_buffer()
+    count = int(np.frombuffer(data, np.int64, 1)[0])
+    arrays, at = [], 8 * (1 + 2 * count)
+    for length, width in np.frombuffer(data, np.int64, 2 * count, 8).reshape(-1, 2).tolist():
+        arrays.append(np.frombuffer(data, f"u{width}", length, at))
+        at += length * width + -length * width % 8
+    return arrays
+
+
+def _dealt(keys: np.ndarray, words: np.ndarray, facts: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Word runs by ranges of their sorted hashes: a row holds the words of its runs once, and where each run has them."""
+    rows, cuts = [], _ranges(keys, ranges)
+    for part, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        if end > start:
+            used, places = np.unique(words[:, start:end].ravel(), return_inverse=True)
+            values = (end - start, used, _narrow(places), _narrow(facts[:, start:end]))
+            rows.append(dict(zip(DEALT.names, (part, values[0], *(v.tobytes() for v in values[1:])), strict=True)))
+    return pa.RecordBatch.from_pylist(rows, DEALT)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], order: int, height: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words (``order`` rows) and facts (``height`` rows) of all runs that were dealt to one range."""
+    words, facts = [np.zeros((order, 0), np.uint64)], [np.zeros((height, 0), np.uint8)]
+    for batch in batches:
+        for _, n, used, places, found in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            at = np.frombuffer(places, f"u{len(places) // (order * n)}").reshape(order, n)
+            words.append(np.frombuffer(used, np.uint64)[at])
+            facts.append(np.frombuffer(found, f"u{len(found) // (height * n)}").reshape(height, n))
+    return np.concatenate(words, 1), np.concatenate(facts, 1)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the pairs in the texts, a row for each range of their hashes.
+def _shorter(words: np.ndarray, count: np.ndarray, ranges: int, *more: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What counted runs say about runs one word shorter: as the start of longer ones, and as their end.
 
-    A row holds its pairs by first word: the words' hashes, how many pairs each word
-    begins, and the second word's number and the count of every pair.
+    Facts are the rows of ``FACTS``; ``more`` rows are summed for the ends.
     """
+    start = np.stack([count, count > 0, *(count == k for k in (1, 2, 3, 4))])
+    end = np.stack([count > 0, *more])
+    for part, found, top in ((words[:-1], start, 0), (words[1:], end, len(start))):
+        keys, at, sums = _summed(joined(*part), found)
+        facts = np.zeros((len(start) + len(end), len(keys)), np.int64)
+        facts[top : top + len(found)] = sums
+        yield _dealt(keys, part[:, at], facts, ranges)
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the word triples in the texts."""
 
     def counted(texts: list) -> pa.RecordBatch:
         words, hashes, _ = word_sequence(texts)
-        first, second = words[:-1], words[1:]
-        keys, at, counts = _summed(pair_hash(hashes[first], hashes[second]), np.ones((1, len(first)), np.int64))
-        rows, cuts = [], _ranges(keys, ranges)
-        for i, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            if end > start:
-                both = np.stack([first[at[start:end]], second[at[start:end]]])
-                used, local = np.unique(both, return_inverse=True)
-                a, b = local.reshape(both.shape).astype(np.min_scalar_type(len(used)))  # mostly two bytes
-                order, begun = np.argsort(a, kind="stable"), np.bincount(a, minlength=len(used))
-                columns = hashes[used], begun.astype(np.min_scalar_type(begun.max())), b[order], counts[0, start:end][order].astype(np.uint32)
-                rows.append((i, *(c.tobytes() for c in columns)))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32(), *[pa.binary()] * 4], strict=True)],
-            names=["part", "words", "begun", "second", "counts"],
-        )
+        runs = hashes[np.stack(triples(words))]
+        keys, at, counts = _summed(joined(*runs), np.ones((1, len(words) - 1), np.uint8))
+        return _dealt(keys, runs[:, at], counts, ranges)
 
     texts, size = [], 0
     for batch in batches:
@@ -153,45 +194,30 @@ def _pairs(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.Record
         yield counted(texts)
 
 
-def _pair_range(rows: pa.Table, folder: str, ranges: int) -> pa.Table:
-    """Sum and store the pairs of one range; what they say about each word, dealt out by ranges of its hash."""
-    words, number = np.unique(np.concatenate([np.frombuffer(w.as_py(), np.uint64) for w in rows["words"]]), return_inverse=True)
-    number, size = number.astype(np.uint32), sum(len(c.as_py()) for c in rows["counts"]) // 4
-    first, second, counts = np.empty((3, size), np.uint32)
-    pairs, end, used = np.empty(size, np.uint64), 0, 0
-    for row in rows.to_batches(max_chunksize=1):
-        begun, b, n = (row[c][0].as_py() for c in ("begun", "second", "counts"))
-        own = number[used : used + len(row["words"][0].as_py()) // 8]
-        here = slice(end, end + len(n) // 4)
-        first[here] = np.repeat(own, np.frombuffer(begun, f"u{len(begun) // len(own)}"))
-        second[here] = own[np.frombuffer(b, f"u{4 * len(b) // len(n)}")]
-        counts[here] = np.frombuffer(n, np.uint32)
-        pairs[here] = pair_hash(words[first[here]], words[second[here]])
-        end, used = here.stop, used + len(own)
-    keys, at, count = _summed_in_stripes(pairs, counts)
-    once = count == 1
-    _write(folder, f"pairs-{rows['part'][0].as_py()}", keys[once], keys[~once], count[~once])
-    before, after, n = first[at], second[at], len(words)
-    found = np.stack([
-        np.bincount(after, count, n), np.bincount(after, minlength=n), np.bincount(before, minlength=n),
-        *(np.bincount(before[count == k], minlength=n) for k in (1, 2, 3, 4)),
-    ]).astype(np.int64)
-    cuts = _ranges(words, ranges)
-    return pa.table({
-        "part": pa.array(range(ranges), pa.int32()),
-        "words": pa.array([words[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()),
-        "found": pa.array([found[:, a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()),
-    })
-
-
-def _word_range(rows: pa.Table, folder: str) -> pa.Table:
-    """Sum and store the words of one range; their totals, and how many follow one, two, three and four different words."""
-    words = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in rows["words"]])
-    found = np.concatenate([np.frombuffer(x.as_py(), np.int64).reshape(len(WORD_ROWS), -1) for x in rows["found"]], 1)
-    keys, _, sums = _summed(words, found)
-    _write(folder, f"words-{rows['part'][0].as_py()}", keys, *sums[:5])
-    totals = [len(keys), *sums.sum(1), *((sums[1] == k).sum() for k in (1, 2, 3, 4))]
-    return pa.table({"totals": pa.array([totals], pa.list_(pa.int64()))})
+def _count_triples(batches: Iterator[pa.RecordBatch], folder: str, ranges: int) -> Iterator[pa.RecordBatch]:
+    """Sum and store one range of the triples; gives what they say about pairs."""
+    words, counts = _gathered(batches, 3, 1)
+    keys, at, counts = _summed(joined(*words), counts)
+    _store(folder, "triples", TaskContext.get().partitionId(), keys, counts)
+    yield from _shorter(words[:, at], counts[0], ranges)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], folder: str, ranges: int) -> Iterator[pa.RecordBatch]:
+    """Sum and store one range of the pairs; gives what they say about words."""
+    words, facts = _gathered(batches, 2, len(FACTS))
+    keys, at, facts = _summed(joined(*words), facts)
+    _store(folder, "pairs", TaskContext.get().partitionId(), keys, facts[[0, 1, 2, 3, 6]])
+    # A word occurs as often as the pairs that end with it start a triple.
+    yield from _shorter(words[:, at], facts[6], ranges, facts[0], *facts[2:6])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Sum and store one range of the words; gives the totals that ``train`` names."""
+    words, facts = _gathered(batches, 1, len(FACTS) + 5)
+    keys, _, facts = _summed(words[0], facts)
+    _store(folder, "words", TaskContext.get().partitionId(), keys, facts[[0, 1, 2, 3, 6, 7]])
+    totals = [len(keys), *facts.sum(1), *((facts[6] == k).sum() for k in (1, 2, 3, 4))]
+    yield pa.RecordBatch.from_arrays([pa.array([totals], pa.list_(pa.int64()))], names=["totals"])
 
 
 def discounts(seen: Iterable[int]) -> np.ndarray:
@@ -212,7 +238,7 @@ def discounts(seen: Iterable[int]) -> np.ndarray:
 
 
 @dataclass
-class PairModel:
+class WordModel:
     """The stored arrays and the totals of the training texts."""
 
     folder: str
@@ -220,46 +246,40 @@ class PairModel:
     tokens: int  # N
     words: int  # V, distinct tokens
     pairs: int  # distinct pairs
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     spread: float  # what the words' discounts leave to all words alike
 
-    def _look_up(self, kind: str, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """For each range of the hashes: which they are, in order, and the stored arrays."""
+    def facts(self, kind: str, hashes: np.ndarray) -> np.ndarray:
+        """The stored facts of each word, pair or triple, a row each; zeros for unknown ones."""
+        usual = np.array(USUAL[kind])[:, None]
+        out = np.zeros((len(usual), len(hashes)), np.int64)
         order = np.argsort(hashes, kind="stable")
         cuts = _ranges(hashes[order], self.ranges)
-        for i, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        for part, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
             if end > start and self.tokens:
-                yield order[start:end], _mapped(self.folder, f"{kind}-{i}")
-
-    def word_facts(self, hashes: np.ndarray) -> np.ndarray:
-        """The first five of ``WORD_ROWS`` for each word; zeros for unknown ones."""
-        out = np.zeros((5, len(hashes)), np.int64)
-        for rows, (keys, *facts) in self._look_up("words", hashes):
-            at, known = _find(keys, hashes[rows])
-            for row, fact in zip(out, facts, strict=True):
-                row[rows[known]] = fact[at[known]]
-        return out
-
-    def pair_counts(self, hashes: np.ndarray) -> np.ndarray:
-        """How often each pair occurred."""
-        out = np.zeros(len(hashes), np.int64)
-        for rows, (once, more, counts) in self._look_up("pairs", hashes):
-            out[rows[_find(once, hashes[rows])[1]]] = 1
-            at, known = _find(more, hashes[rows])
-            out[rows[known]] = counts[at[known]]
+                rows = order[start:end]
+                alike, keys, *stored = _mapped(self.folder, f"{kind}-{part}")
+                out[:, rows[_find(alike, hashes[rows])[1]]] = usual
+                at, known = _find(keys, hashes[rows])
+                for row, fact in zip(out, stored, strict=True):
+                    row[rows[known]] = fact[at[known]]
         return out
 
     def score(self, texts: Iterable[bytes | None]) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, the log10 probability under smoothed single words (``base``) and under the model."""
         words, hashes, lengths = word_sequence(texts)
-        count, before, after, once, twice = self.word_facts(hashes)
-        left_over = self.pair_discounts[1:] @ np.stack([once, twice, after - once - twice]) / np.maximum(count, 1)
-        own = (before - self.word_discounts[np.minimum(before, 3)]) / max(self.pairs, 1) + self.spread / (self.words + 1)
-        first, second = words[:-1], words[1:]
-        pairs = self.pair_counts(pair_hash(hashes[first], hashes[second]))
-        seen = (pairs - self.pair_discounts[np.minimum(pairs, 3)]) / np.maximum(count, 1)[first]
-        chance = seen + np.where(count > 0, left_over, 1.0)[first] * own[second]
+        first, second, third = triples(words)
+        of_word = self.facts("words", hashes)
+        before, count = of_word[4:]
+        pairs = np.stack([joined(hashes[first], hashes[second]), joined(hashes[second], hashes[third])])
+        each, at = np.unique(pairs.ravel(), return_inverse=True)
+        of_pair, at = self.facts("pairs", each), at.reshape(pairs.shape)
+        (seen,) = self.facts("triples", joined(hashes[first], hashes[second], hashes[third]))
+        chance = (before - self.word_discounts[np.minimum(before, 3)]) / max(self.pairs, 1) + self.spread / (self.words + 1)
+        chance = _interpolated(of_pair[4, at[1]], of_word[:4, second], self.pair_discounts, chance[third])
+        chance = _interpolated(seen, of_pair[:4, at[0]], self.triple_discounts, chance)
         base = np.log10((count + 1) / (self.tokens + self.words + 1))
         starts = np.cumsum(lengths) - lengths
 
@@ -268,22 +288,28 @@ class PairModel:
 
         return {
             "n_tokens": lengths,
-            "n_known": per_text((count > 0)[second].astype(np.int64)),
-            "base": per_text(base[second]),
+            "n_known": per_text((count > 0)[third].astype(np.int64)),
+            "base": per_text(base[third]),
             "score": per_text(np.log10(chance)),
         }
 
 
+def _interpolated(seen: np.ndarray, context: np.ndarray, amounts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The chance of words seen so often after a context, which gives what discounts leave to the chance after a shorter one."""
+    count, after, once, twice = context
+    left_over = amounts[1:] @ np.stack([once, twice, after - once - twice])
+    return np.where(count > 0, (seen - amounts[np.minimum(seen, 3)] + left_over * shorter) / np.maximum(count, 1), shorter)
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of each wanted hash in the stored sorted ones, and whether it is there."""
-    keys = keys.view(np.uint64)
     at = np.searchsorted(keys, wanted)
     known = at < len(keys)
     known[known] = keys[at[known]] == wanted[known]
     return at, known
 
 
-def train(docs: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> PairModel:
+def train(docs: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> WordModel:
     """Count all texts of ``docs`` and store the model in ``folder``, which every executor must reach.
 
     Each stored range covers about ``range_bytes`` of text, and there are as many
@@ -292,18 +318,29 @@ def train(docs: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> PairM
     let_workers_import(docs.sparkSession)
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // range_bytes
-    pairs = texts.mapInArrow(lambda batches: _pairs(batches, ranges), "part int, words binary, begun binary, second binary, counts binary")
-    words = pairs.repartition(ranges, "part").groupBy("part").applyInArrow(lambda rows: _pair_range(rows, folder, ranges), "part int, words binary, found binary")
-    totals = words.repartition(ranges, "part").groupBy("part").applyInArrow(lambda rows: _word_range(rows, folder), "totals array<long>")
-    names = ("words", *WORD_ROWS, "b1", "b2", "b3", "b4")
-    sums = totals.agg(*(F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)).alias(n) for i, n in enumerate(names))).first()
-    of_words = discounts(sums[n] for n in ("b1", "b2", "b3", "b4"))
-    left = of_words[1:] @ [sums["b1"], sums["b2"], sums["words"] - sums["b1"] - sums["b2"]] / max(sums["before"], 1)
-    of_pairs = discounts(sums[n] for n in ("once", "twice", "thrice", "four"))
-    return PairModel(folder, ranges, sums["count"], sums["words"], sums["before"], of_pairs, of_words, float(left) if sums["words"] else 1.0)
-
-
-def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
+    runs = "part int, n int, words binary, places binary, facts binary"
+    of_texts = texts.mapInArrow(lambda batches: _count_texts(batches, ranges), runs)
+    of_triples = of_texts.repartitionById(ranges, F.col("part")).mapInArrow(lambda batches: _count_triples(batches, folder, ranges), runs)
+    of_pairs = of_triples.repartitionById(ranges, F.col("part")).mapInArrow(lambda batches: _count_pairs(batches, folder, ranges), runs)
+    totals = of_pairs.repartitionById(ranges, F.col("part")).mapInArrow(lambda batches: _count_words(batches, folder), "totals array<long>")
+    names = ("words", *FACTS, "tokens", *(f"{kind}{k}" for kind in ("triples", "words") for k in (1, 2, 3, 4)))
+    sums = totals.agg(*(F.sum(F.col("totals")[i]).alias(n) for i, n in enumerate(names))).first()
+    of_words = discounts(sums[f"words{k}"] for k in (1, 2, 3, 4))
+    left = of_words[1:] @ [sums["words1"], sums["words2"], sums["words"] - sums["words1"] - sums["words2"]] / max(sums["before"], 1)
+    return WordModel(
+        folder,
+        ranges,
+        tokens=sums["tokens"],
+        words=sums["words"],
+        pairs=sums["before"],
+        triple_discounts=discounts(sums[f"triples{k}"] for k in (1, 2, 3, 4)),
+        pair_discounts=discounts(sums[n] for n in ("once", "twice", "thrice", "four")),
+        word_discounts=of_words,
+        spread=float(left) if sums["words"] else 1.0,
+    )
+
+
+def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
     """``docs`` (columns other than text) with ``_n_tokens``, ``_n_known``, ``_base`` and ``_score`` for every whole text.
 
     A null text counts as empty: it has the closing mark alone.
