@@ -1,12 +1,13 @@
 """Scoring texts with a three-word model under interpolated modified Kneser-Ney smoothing.
 
-Tasks count the word triples of their texts and deal them out by ranges of the
-triple's hash.  Each range is summed by one task, which writes it to the shared
-folder as a sorted array of hashes; what it found about pairs is dealt out and
-summed the same way, and so is what pairs say about single words.  A frequent
-triple, pair or word arrives as one number per task, so none is a hot key, and the
-driver sees only totals.  Scoring tasks map the arrays into memory and look up
-the words, pairs and triples of their texts.
+Words are numbered first, frequent ones with small numbers, so that counts travel
+in few bytes.  Tasks then count the word triples of their texts and deal them out
+by ranges of the triple's hash.  Each range is summed by one task, which writes it
+to the shared folder as a sorted array of hashes; what it found about pairs is
+dealt out and summed the same way, and so is what pairs say about single words.
+A frequent triple, pair or word arrives as one number per task, so none is a hot
+key, and the driver sees only totals.  Scoring tasks map the arrays into memory
+and look up the words, pairs and triples of their texts.
 
 A text is the sequence of its words between boundary marks; the closing one
 counts as a token.
@@ -21,9 +22,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -39,10 +41,11 @@ GATHER_BYTES = 12_000_000
 # A run shorter than three words occurs, in this sense, as often as it has different words before it.
 FACTS = ("count", "after", "once", "twice", "thrice", "four", "before")
 
-# Stored facts of a run that occurs once: for triples how often; else count, after, once, twice, before; for words also tokens.
-USUAL = {"triples": (1,), "pairs": (1, 1, 1, 0, 1), "words": (1, 1, 1, 0, 1, 1)}
+# Stored facts of a run that occurs once: for triples how often; else count, after, once, twice, before.
+# The vocabulary holds each word's number and how often it occurs; numbers start at one, so no word is stored without.
+USUAL = {"triples": (1,), "pairs": (1, 1, 1, 0, 1), "words": (1, 1, 1, 0, 1), "vocabulary": (0, 0)}
 
-DEALT = pa.schema([("part", pa.int32()), ("n", pa.int32()), ("words", pa.binary()), ("places", pa.binary()), ("facts", pa.binary())])
+DEALT = pa.schema([("part", pa.int32()), ("n", pa.int32()), ("words", pa.binary()), ("facts", pa.binary())])
 
 
 class _Numbers(dict):
@@ -74,12 +77,13 @@ def triples(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(second == 0, 0, np.append(0, words)[: len(second)]), second, words[1:]
 
 
-def joined(*words: np.ndarray) -> np.ndarray:
-    """One hash for each row of word hashes; their order counts."""
-    out = words[0]
-    for word in words[1:]:
-        out = out * np.uint64(0x9E3779B97F4A7C15) + word
-    return out
+def joined(words: np.ndarray) -> np.ndarray:
+    """One hash for each column of word numbers; their order counts."""
+    out = np.zeros(words.shape[1], np.uint64)
+    for row in words:
+        out = (out + row) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return out * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _ranges(ordered: np.ndarray, count: int) -> np.ndarray:
@@ -137,14 +141,43 @@ def _mapped(folder: str, name: str) -> list[np.ndarray]:
     return arrays
 
 
+def look_up(folder: str, ranges: int, kind: str, hashes: np.ndarray) -> np.ndarray:
+    """The stored facts behind each hash, a row each; zeros for unknown ones."""
+    usual = np.array(USUAL[kind])[:, None]
+    out = np.zeros((len(usual), len(hashes)), np.int64)
+    order = np.argsort(hashes, kind="stable")
+    cuts = _ranges(hashes[order], ranges)
+    for part, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        if end > start:
+            rows = order[start:end]
+            alike, keys, *stored = _mapped(folder, f"{kind}-{part}")
+            out[:, rows[_find(alike, hashes[rows])[1]]] = usual
+            at, known = _find(keys, hashes[rows])
+            for row, fact in zip(out, stored, strict=True):
+                row[rows[known]] = fact[at[known]]
+    return out
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers, first all their lowest bytes, then the next ones: high bytes are mostly zero."""
+    numbers = _narrow(numbers)
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, height: int, n: int) -> np.ndarray:
+    width = len(raw := zstandard.decompress(data)) // (height * n)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, -1).T).view(f"u{width}").reshape(height, n)
+
+
 def _dealt(keys: np.ndarray, words: np.ndarray, facts: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """Word runs by ranges of their sorted hashes: a row holds the words of its runs once, and where each run has them."""
+    """Word runs by ranges of their sorted hashes: a row holds the runs of a range by first word, as steps from one to the next."""
     rows, cuts = [], _ranges(keys, ranges)
     for part, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
         if end > start:
-            used, places = np.unique(words[:, start:end].ravel(), return_inverse=True)
-            values = (end - start, used, _narrow(places), _narrow(facts[:, start:end]))
-            rows.append(dict(zip(DEALT.names, (part, values[0], *(v.tobytes() for v in values[1:])), strict=True)))
+            order = start + np.argsort(words[0, start:end], kind="stable")
+            runs = words[:, order]
+            runs[0, 1:] -= runs[0, :-1].copy()
+            rows.append({"part": part, "n": end - start, "words": _packed(runs), "facts": _packed(facts[:, order])})
     return pa.RecordBatch.from_pylist(rows, DEALT)
 
 
@@ -152,10 +185,10 @@ def _gathered(batches: Iterator[pa.RecordBatch], order: int, height: int) -> tup
     """The words (``order`` rows) and facts (``height`` rows) of all runs that were dealt to one range."""
     words, facts = [np.zeros((order, 0), np.uint64)], [np.zeros((height, 0), np.uint8)]
     for batch in batches:
-        for _, n, used, places, found in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            at = np.frombuffer(places, f"u{len(places) // (order * n)}").reshape(order, n)
-            words.append(np.frombuffer(used, np.uint64)[at])
-            facts.append(np.frombuffer(found, f"u{len(found) // (height * n)}").reshape(height, n))
+        for _, n, runs, found in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            words.append(_unpacked(runs, order, n).astype(np.uint64))
+            np.cumsum(words[-1][0], out=words[-1][0])
+            facts.append(_unpacked(found, height, n))
     return np.concatenate(words, 1), np.concatenate(facts, 1)
 
 
@@ -167,37 +200,61 @@ def _shorter(words: np.ndarray, count: np.ndarray, ranges: int, *more: np.ndarra
     start = np.stack([count, count > 0, *(count == k for k in (1, 2, 3, 4))])
     end = np.stack([count > 0, *more])
     for part, found, top in ((words[:-1], start, 0), (words[1:], end, len(start))):
-        keys, at, sums = _summed(joined(*part), found)
+        keys, at, sums = _summed(joined(part), found)
         facts = np.zeros((len(start) + len(end), len(keys)), np.int64)
         facts[top : top + len(found)] = sums
         yield _dealt(keys, part[:, at], facts, ranges)
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the word triples in the texts."""
-
-    def counted(texts: list) -> pa.RecordBatch:
-        words, hashes, _ = word_sequence(texts)
-        runs = hashes[np.stack(triples(words))]
-        keys, at, counts = _summed(joined(*runs), np.ones((1, len(words) - 1), np.uint8))
-        return _dealt(keys, runs[:, at], counts, ranges)
-
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes | None]]:
+    """Whole texts in groups of about ``GATHER_BYTES``."""
     texts, size = [], 0
     for batch in batches:
         for text in batch.column(0):
             texts.append(text.as_py())
             size += len(texts[-1] or b"")
             if size >= GATHER_BYTES:
-                yield counted(texts)
+                yield texts
                 texts, size = [], 0
     if texts:
-        yield counted(texts)
+        yield texts
+
+
+def _words_of_texts(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in the texts."""
+    for texts in _grouped(batches):
+        words, hashes, _ = word_sequence(texts)
+        order = np.argsort(hashes)
+        yield _dealt(hashes[order], hashes[None, order], np.bincount(words[1:], minlength=len(hashes))[None, order], ranges)
+
+
+def _number_words(batches: Iterator[pa.RecordBatch], folder: str, ranges: int) -> Iterator[pa.RecordBatch]:
+    """Number one range of the words, frequent ones first; no other range uses the same numbers."""
+    words, counts = _gathered(batches, 1, 1)
+    keys, _, (counts,) = _summed(words[0], counts)
+    part, numbers = TaskContext.get().partitionId(), np.empty(len(keys), np.int64)
+    numbers[np.argsort(-counts, kind="stable")] = 1 + part + ranges * np.arange(len(keys))
+    _store(folder, "vocabulary", part, keys, np.stack([numbers, counts]))
+    yield _totals(len(keys), counts.sum())
+
+
+def _totals(*numbers: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([numbers], pa.list_(pa.int64()))], names=["totals"])
+
+
+def _triples_of_texts(batches: Iterator[pa.RecordBatch], folder: str, ranges: int) -> Iterator[pa.RecordBatch]:
+    """How often each word triple occurs in the texts."""
+    for texts in _grouped(batches):
+        words, hashes, _ = word_sequence(texts)
+        runs = look_up(folder, ranges, "vocabulary", hashes)[0].astype(np.uint64)[np.stack(triples(words))]
+        keys, at, counts = _summed(joined(runs), np.ones((1, len(words) - 1), np.uint8))
+        yield _dealt(keys, runs[:, at], counts, ranges)
 
 
 def _count_triples(batches: Iterator[pa.RecordBatch], folder: str, ranges: int) -> Iterator[pa.RecordBatch]:
     """Sum and store one range of the triples; gives what they say about pairs."""
     words, counts = _gathered(batches, 3, 1)
-    keys, at, counts = _summed(joined(*words), counts)
+    keys, at, counts = _summed(joined(words), counts)
     _store(folder, "triples", TaskContext.get().partitionId(), keys, counts)
     yield from _shorter(words[:, at], counts[0], ranges)
 
@@ -205,19 +262,17 @@ def _count_triples(batches: Iterator[pa.RecordBatch], folder: str, ranges: int)
 def _count_pairs(batches: Iterator[pa.RecordBatch], folder: str, ranges: int) -> Iterator[pa.RecordBatch]:
     """Sum and store one range of the pairs; gives what they say about words."""
     words, facts = _gathered(batches, 2, len(FACTS))
-    keys, at, facts = _summed(joined(*words), facts)
+    keys, at, facts = _summed(joined(words), facts)
     _store(folder, "pairs", TaskContext.get().partitionId(), keys, facts[[0, 1, 2, 3, 6]])
-    # A word occurs as often as the pairs that end with it start a triple.
-    yield from _shorter(words[:, at], facts[6], ranges, facts[0], *facts[2:6])
+    yield from _shorter(words[:, at], facts[6], ranges, *facts[2:6])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Sum and store one range of the words; gives the totals that ``train`` names."""
-    words, facts = _gathered(batches, 1, len(FACTS) + 5)
-    keys, _, facts = _summed(words[0], facts)
-    _store(folder, "words", TaskContext.get().partitionId(), keys, facts[[0, 1, 2, 3, 6, 7]])
-    totals = [len(keys), *facts.sum(1), *((facts[6] == k).sum() for k in (1, 2, 3, 4))]
-    yield pa.RecordBatch.from_arrays([pa.array([totals], pa.list_(pa.int64()))], names=["totals"])
+    words, facts = _gathered(batches, 1, len(FACTS) + 4)
+    keys, _, facts = _summed(joined(words), facts)
+    _store(folder, "words", TaskContext.get().partitionId(), keys, facts[[0, 1, 2, 3, 6]])
+    yield _totals(*facts.sum(1), *((facts[6] == k).sum() for k in (1, 2, 3, 4)))
 
 
 def discounts(seen: Iterable[int]) -> np.ndarray:
@@ -251,34 +306,19 @@ class WordModel:
     word_discounts: np.ndarray
     spread: float  # what the words' discounts leave to all words alike
 
-    def facts(self, kind: str, hashes: np.ndarray) -> np.ndarray:
-        """The stored facts of each word, pair or triple, a row each; zeros for unknown ones."""
-        usual = np.array(USUAL[kind])[:, None]
-        out = np.zeros((len(usual), len(hashes)), np.int64)
-        order = np.argsort(hashes, kind="stable")
-        cuts = _ranges(hashes[order], self.ranges)
-        for part, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            if end > start and self.tokens:
-                rows = order[start:end]
-                alike, keys, *stored = _mapped(self.folder, f"{kind}-{part}")
-                out[:, rows[_find(alike, hashes[rows])[1]]] = usual
-                at, known = _find(keys, hashes[rows])
-                for row, fact in zip(out, stored, strict=True):
-                    row[rows[known]] = fact[at[known]]
-        return out
-
     def score(self, texts: Iterable[bytes | None]) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, the log10 probability under smoothed single words (``base``) and under the model."""
         words, hashes, lengths = word_sequence(texts)
         first, second, third = triples(words)
-        of_word = self.facts("words", hashes)
-        before, count = of_word[4:]
-        pairs = np.stack([joined(hashes[first], hashes[second]), joined(hashes[second], hashes[third])])
-        each, at = np.unique(pairs.ravel(), return_inverse=True)
-        of_pair, at = self.facts("pairs", each), at.reshape(pairs.shape)
-        (seen,) = self.facts("triples", joined(hashes[first], hashes[second], hashes[third]))
+        number, count = look_up(self.folder, self.ranges, "vocabulary", hashes)
+        number = number.astype(np.uint64)
+        *of_word, before = look_up(self.folder, self.ranges, "words", joined(number[None]))
+        runs = number[np.stack([first, second, third])]
+        each, at = np.unique(np.concatenate([joined(runs[:2]), joined(runs[1:])]), return_inverse=True)
+        of_pair, at = look_up(self.folder, self.ranges, "pairs", each), at.reshape(2, -1)
+        (seen,) = look_up(self.folder, self.ranges, "triples", joined(runs))
         chance = (before - self.word_discounts[np.minimum(before, 3)]) / max(self.pairs, 1) + self.spread / (self.words + 1)
-        chance = _interpolated(of_pair[4, at[1]], of_word[:4, second], self.pair_discounts, chance[third])
+        chance = _interpolated(of_pair[4, at[1]], np.stack(of_word)[:, second], self.pair_discounts, chance[third])
         chance = _interpolated(seen, of_pair[:4, at[0]], self.triple_discounts, chance)
         base = np.log10((count + 1) / (self.tokens + self.words + 1))
         starts = np.cumsum(lengths) - lengths
@@ -318,26 +358,27 @@ def train(docs: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> WordM
     let_workers_import(docs.sparkSession)
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // range_bytes
-    runs = "part int, n int, words binary, places binary, facts binary"
-    of_texts = texts.mapInArrow(lambda batches: _count_texts(batches, ranges), runs)
-    of_triples = of_texts.repartitionById(ranges, F.col("part")).mapInArrow(lambda batches: _count_triples(batches, folder, ranges), runs)
-    of_pairs = of_triples.repartitionById(ranges, F.col("part")).mapInArrow(lambda batches: _count_pairs(batches, folder, ranges), runs)
-    totals = of_pairs.repartitionById(ranges, F.col("part")).mapInArrow(lambda batches: _count_words(batches, folder), "totals array<long>")
-    names = ("words", *FACTS, "tokens", *(f"{kind}{k}" for kind in ("triples", "words") for k in (1, 2, 3, 4)))
-    sums = totals.agg(*(F.sum(F.col("totals")[i]).alias(n) for i, n in enumerate(names))).first()
-    of_words = discounts(sums[f"words{k}"] for k in (1, 2, 3, 4))
-    left = of_words[1:] @ [sums["words1"], sums["words2"], sums["words"] - sums["words1"] - sums["words2"]] / max(sums["before"], 1)
-    return WordModel(
-        folder,
-        ranges,
-        tokens=sums["tokens"],
-        words=sums["words"],
-        pairs=sums["before"],
-        triple_discounts=discounts(sums[f"triples{k}"] for k in (1, 2, 3, 4)),
-        pair_discounts=discounts(sums[n] for n in ("once", "twice", "thrice", "four")),
-        word_discounts=of_words,
-        spread=float(left) if sums["words"] else 1.0,
-    )
+    runs = "part int, n int, words binary, facts binary"
+
+    def dealt(df: DataFrame, task) -> DataFrame:
+        return df.mapInArrow(task, runs).repartitionById(ranges, F.col("part"))
+
+    def summed(df: DataFrame, *names: str) -> Row:
+        return df.agg(*(F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)).alias(n) for i, n in enumerate(names))).first()
+
+    of_words = dealt(texts, lambda batches: _words_of_texts(batches, ranges))
+    words, tokens = summed(of_words.mapInArrow(lambda batches: _number_words(batches, folder, ranges), "totals array<long>"), "words", "tokens")
+    if not tokens:
+        return WordModel(folder, 0, 0, 0, 0, *[discounts([0] * 4)] * 3, spread=1.0)
+    of_texts = dealt(texts, lambda batches: _triples_of_texts(batches, folder, ranges))
+    of_triples = dealt(of_texts, lambda batches: _count_triples(batches, folder, ranges))
+    of_pairs = dealt(of_triples, lambda batches: _count_pairs(batches, folder, ranges))
+    seen = [f"{kind}{k}" for kind in ("triples", "words") for k in (1, 2, 3, 4)]
+    sums = summed(of_pairs.mapInArrow(lambda batches: _count_words(batches, folder), "totals array<long>"), *FACTS, *seen)
+    of_triples, of_words = (discounts(sums[f"{kind}{k}"] for k in (1, 2, 3, 4)) for kind in ("triples", "words"))
+    left = of_words[1:] @ [sums["words1"], sums["words2"], words - sums["words1"] - sums["words2"]]
+    of_pairs = discounts(sums[n] for n in ("once", "twice", "thrice", "four"))
+    return WordModel(folder, ranges, tokens, words, sums["before"], of_triples, of_pairs, of_words, float(left) / sums["before"])
 
 
 def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
