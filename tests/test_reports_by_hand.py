@@ -78,3 +78,20 @@ def test_report(spark, report):
     rows = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in found]
     assert len(rows) == len(EXPECTED[report])
     assert [row for row in EXPECTED[report] if row not in rows] == [], rows
+
+
+def test_revenue_change_drivers(spark):
+    feb, mar = dt.datetime(2011, 2, 1), dt.datetime(2011, 3, 1)
+    sold = [  # invoice, code, units, price, month, country
+        ("1", "a", 3, D(2), JAN, "UK"), ("1", "gone", 1, D(5), JAN, "UK"), ("2", "A", 4, D(3), feb, "UK"), ("2", "new", 2, D(1), feb, "UK"),
+        ("3", "t", 3, D("0.333"), JAN, None), ("3", "t", 3, D("0.334"), JAN, None), ("4", "t", 1, D(1), feb, None),
+        ("C5", "a", 9, D(9), mar, "UK"), ("6", "a", -1, D(9), mar, "UK"), ("7", "a", 1, None, mar, "UK"), ("8", "a", 1, D(1), None, "UK"),
+        ("9", "a", 1, D(7), APR, "UK"),  # no sales in March, so all of April is new
+    ]
+    rows = [(i, no, code, "x", q, at, price, 1, country, JAN) for i, (no, code, q, price, at, country) in enumerate(sold)]
+    out = {tuple(r) for r in sales.revenue_change_drivers(spark.createDataFrame(rows, INVOICE_LINES)).collect()}
+    assert out == {
+        ("UK", JAN, 11, 0, 0, 0, 11, 0), ("UK", feb, 14, 11, 2, 4, 2, -5), ("UK", APR, 7, 0, 0, 0, 7, 0),
+        # Five units fewer at 2.001 / 6 each: -1.6675, rounded away from zero.
+        (None, JAN, D("2.001"), 0, 0, 0, D("2.001"), 0), (None, feb, 1, D("2.001"), D("-1.668"), D("0.667"), 0, 0),
+    }

@@ -177,6 +177,10 @@ def country_month_year_change(spark: SparkSession, folder: str) -> DataFrame:
     return sales.country_month_year_change(_lines(spark, folder))
 
 
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.revenue_change_drivers(_lines(spark, folder))
+
+
 def guest_share_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
     return sales.guest_share_by_country_month(_lines(spark, folder))
 

@@ -184,6 +184,42 @@ def country_month_year_change(lines: DataFrame) -> DataFrame:
     )
 
 
+def revenue_change_drivers(lines: DataFrame) -> DataFrame:
+    """Why each country's monthly sales changed: volume, price, newly sold and no longer sold products.
+
+    Cancellations, and lines without units, price or date, do not count.  ``volume_effect`` values a product's
+    additional units at last month's mean price, ``price_effect`` is the rest of its change; products sold in only one of
+    the two months make up ``new_effect`` and ``lost_effect``.  The four effects add up to the change exactly.
+
+    Lines are summed per product and month first.  Each sum then counts twice, for its own month and as
+    the past of the next one, so the months meet in an aggregation and no join is needed.
+    """
+    sold = _dated(lines).where(~is_cancellation() & (F.col("quantity") > 0) & F.col("unit_price").isNotNull())
+    monthly = sold.groupBy("country", month_start().alias("invoice_month"), F.upper("stock_code").alias("code")).agg(
+        F.sum("quantity").alias("q"), F.sum(revenue()).cast("decimal(38,3)").alias("r")
+    )
+    none = F.lit(None)
+    now = F.struct("invoice_month", "q", "r", none.cast("bigint").alias("q0"), none.cast("decimal(38,3)").alias("r0"))
+    following = F.add_months(F.col("invoice_month").cast("date"), 1).cast("timestamp_ntz")
+    past = F.struct(following.alias("invoice_month"), now.q0.alias("q"), now.r0.alias("r"), F.col("q").alias("q0"), F.col("r").alias("r0"))
+    both = monthly.select("country", "code", F.inline(F.array(now, past)))
+    codes = both.groupBy("country", "invoice_month", "code").agg(*[F.max(c).alias(c) for c in ("q", "r", "q0", "r0")])
+    volume = exact_ratio((F.col("q") - F.col("q0")) * F.col("r0"), "q0", 3, "decimal(38,3)")
+    kept = F.col("q").isNotNull() & F.col("q0").isNotNull()
+    effects = {
+        "revenue": F.col("r"),
+        "previous_revenue": F.col("r0"),
+        "volume_effect": F.when(kept, F.col("volume")),
+        "price_effect": F.when(kept, F.col("r") - F.col("r0") - F.col("volume")),
+        "new_effect": F.when(F.col("q0").isNull(), F.col("r")),
+        "lost_effect": F.when(F.col("q").isNull(), -F.col("r0")),
+    }
+    sums = codes.withColumn("volume", volume).groupBy("country", "invoice_month").agg(
+        F.count("q").alias("sold"), *[F.coalesce(F.sum(e), F.lit(0)).cast("decimal(38,3)").alias(name) for name, e in effects.items()]
+    )
+    return sums.where("sold > 0").drop("sold")
+
+
 def guest_share_by_country_month(lines: DataFrame) -> DataFrame:
     """Share of lines and revenue from guest checkouts per country and month."""
     guest = F.col("customer_id").isNull()
