@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models import churn, demand, recommendations, segments
-from tillroll.plans import analyses, baskets, customers, feed, history, products, quality, sales, sketches, stores
+from tillroll.plans import analyses, baskets, customers, feed, history, price_levels, products, quality, sales, sketches, spellings, stores
 from tillroll.session import job_folder
 from tillroll.sources.tables import read_invoice_lines, read_line_amendments, read_line_feed
 from tillroll.streaming import feed_stream, line_streams
@@ -212,6 +212,14 @@ def price_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
     return products.price_outlier_lines(_lines(spark, folder))
 
 
+def product_price_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return price_levels.product_price_levels(_lines(spark, folder))
+
+
+def description_spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return spellings.description_spelling_groups(_lines(spark, folder))
+
+
 def description_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return products.description_word_counts(_lines(spark, folder))
 
