@@ -9,8 +9,10 @@ from decimal import Decimal
 
 import pytest
 
+from tillroll.models.cancellations import cancellation_risk
 from tillroll.models.churn import churn_outcomes, predict_churn
 from tillroll.models.demand import SMOOTHING, forecast_demand, forecast_error
+from tillroll.models.next_spend import predict_next_spend, spend_errors
 from tillroll.models.recommendations import product_purchases, recommend_products, recommendation_hits
 from tillroll.models.segments import segment_customers
 from tillroll.operators.numbering import numbered
@@ -159,3 +161,58 @@ def test_planted_segments_are_found(spark):
     assert sorted(together.values()) == [50] * 4 and together[0, 1] == 50
     assert (out[900].purchase_days, out[900].spend) == (0, 0.0)
     assert segment_customers(shop(spark, []), NOW).count() == 0
+
+
+def test_next_spend_beats_the_own_mean(spark):
+    rng, until, test_from = random.Random(7), dt.date(2011, 12, 1), dt.date(2011, 9, 1)
+    # Accounts of very different size that drift up or down: the last month tells more than the mean.
+    sales = []
+    for customer in range(300):
+        size = 10 ** rng.uniform(1, 5)
+        for month in range(1, 12):
+            size *= rng.choice([0.6, 1.6])
+            if rng.random() < 0.8:
+                sales.append((customer, "a", max(1, round(size)), dt.date(2011, month, 5)))
+    sales += [(900, "a", 7, dt.date(2011, 2, 1)), (901, "a", -7, dt.date(2011, 2, 1)), (None, "a", 7, dt.date(2011, 2, 1)), (902, "a", 7, until)]
+    predicted = predict_next_spend(shop(spark, sales), until, test_from).cache()
+    rows = {(r.customer_id, r.invoice_month): r for r in predicted.collect()}
+    assert set(rows) == {(c, d.replace(day=1)) for c, _, q, d in sales if c is not None and q > 0 and d < until}
+    assert rows[900, dt.date(2011, 2, 1)].next_spend is None and rows[900, dt.date(2011, 2, 1)].own_mean == 14
+    (errors,) = spend_errors(predicted, test_from).collect()
+    assert errors.n > 500 and errors.missed < 0.8 * errors.missed_by_own_mean
+    # What happens from test_from on must not change what is learnt.
+    early = shop(spark, [s for s in sales if s[3] < test_from])
+    for r in predict_next_spend(early, until, test_from).collect():
+        assert r.predicted_spend == pytest.approx(rows[r.customer_id, r.invoice_month].predicted_spend, rel=1e-6)
+
+
+def test_next_spend_without_a_history(spark):
+    (only,) = predict_next_spend(shop(spark, [(1, "a", 3, dt.date(2011, 5, 5))]), NOW, NOW).collect()
+    assert only.predicted_spend == only.own_mean == 6
+    assert predict_next_spend(shop(spark, []), NOW, NOW).count() == 0
+
+
+def test_cancellation_chances_match_held_out_rates(spark):
+    rng = random.Random(8)
+    day = dt.date(2011, 3, 1)
+    sales, often = [], {"10001": 0.4, "10002": 0.1, "10003": 0.01}
+    for customer in range(4000):
+        code = rng.choice(list(often))
+        sales.append((customer, code, 3, day))
+        if rng.random() < often[code]:
+            sales.append((customer, code, -3, day + dt.timedelta(days=5)))
+    rows = cancellation_risk(shop(spark, sales), NOW).collect()
+    assert sorted(r.line_id for r in rows) == [i for i, s in enumerate(sales) if s[2] > 0]
+    back = {c for c, _, q, _ in sales if q < 0}
+    assert all(r.cancelled == (sales[r.line_id][0] in back) for r in rows)
+    for code, rate in often.items():
+        held_out = [r for r in rows if r.held_out and r.stock_code == code]
+        chance = sum(r.cancel_probability for r in held_out) / len(held_out)
+        assert chance == pytest.approx(sum(r.cancelled for r in held_out) / len(held_out), abs=0.08)
+        assert chance == pytest.approx(rate, abs=0.04)
+
+
+def test_cancellation_risk_without_cancellations(spark):
+    lines = shop(spark, [(1, "a", 3, dt.date(2011, 5, 5)), (None, "a", 3, None)])
+    assert [(r.cancel_probability, r.cancelled) for r in cancellation_risk(lines, NOW).collect()] == [(0.0, False)] * 2
+    assert cancellation_risk(shop(spark, []), NOW).count() == 0

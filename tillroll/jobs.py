@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models import churn, demand, recommendations, segments
+from tillroll.models import cancellations, churn, demand, next_spend, recommendations, segments
 from tillroll.plans import analyses, baskets, customers, feed, history, price_levels, products, quality, sales, sketches, spellings, stores
 from tillroll.session import job_folder
 from tillroll.sources.tables import read_invoice_lines, read_line_amendments, read_line_feed
@@ -416,3 +416,14 @@ def monthly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Four groups of customers by recency, frequency and spend."""
     return segments.segment_customers(_lines(spark, folder), customers.DEFAULT_AS_OF)
+
+
+def next_month_spend_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """What each customer spends in the next month they buy in; the last two complete months are kept out of learning."""
+    until = customers.DEFAULT_AS_OF.replace(day=1)
+    return next_spend.predict_next_spend(_lines(spark, folder), until, until.replace(month=until.month - 2))
+
+
+def cancellation_risk_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each sold line is cancelled later."""
+    return cancellations.cancellation_risk(_lines(spark, folder), customers.DEFAULT_AS_OF)
