@@ -32,17 +32,23 @@ def _dated(lines: DataFrame) -> DataFrame:
 
 
 def invoice_totals(lines: DataFrame) -> DataFrame:
-    """One summary row per invoice number: time, buyer, country, lines, codes, units, amount, cancellation."""
+    """One summary row per invoice number: time, buyer, country, lines, codes, units, amount, cancellation.
+
+    The greatest country is taken over distinct ones: Spark sorts the rows of a grouped text maximum.
+    """
+    countries = lines.select("invoice_no", "country").distinct().groupBy("invoice_no").agg(F.max("country").alias("country"))
     per = lines.groupBy("invoice_no").agg(
         F.min("invoice_date").alias("invoice_date"),
         F.max("customer_id").alias("customer_id"),
-        F.max("country").alias("country"),
         F.count(F.lit(1)).alias("line_count"),
         F.countDistinct("stock_code").alias("distinct_codes"),
         F.sum("quantity").cast("bigint").alias("total_qty"),
         F.sum(revenue()).alias("total_amount"),
     )
-    return per.withColumn("is_cancellation", is_cancellation())
+    return per.join(countries, "invoice_no").select(
+        "invoice_no", "invoice_date", "customer_id", "country", "line_count", "distinct_codes", "total_qty", "total_amount",
+        is_cancellation().alias("is_cancellation"),
+    )
 
 
 CUBE_KEYS = {"all_months": "invoice_month", "all_countries": "country", "all_products": "stock_code"}
