@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.plans import baskets, feed, sketches
+from tillroll.plans import baskets, feed, product_sets, sketches
 from tillroll.sources.tables import INVOICE_LINES, LINE_FEED, read_table
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -268,6 +268,18 @@ def test_product_sets_equal_counting_every_set(spark):
     assert baskets.frequent_product_sets(lines.limit(0)).count() == 0
 
 
+def test_product_sets_are_counted_across_batches(spark):
+    # Made-up baskets: abcd sixty times, abc alone thirty times, singles between; a batch holds a few of them.
+    carts = [["d", "b", "a", "c"]] * 60 + [["x"]] * 45 + [["c", "a", "b"]] * 30
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = product_sets.frequent_sets(spark.createDataFrame([(c,) for c in carts], "codes array<string>"), list("xdcba"), 60).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert {"".join(r.stock_codes): r.baskets for r in found} == {"abc": 90, "abd": 60, "acd": 60, "bcd": 60, "abcd": 60}
+
+
 def test_purchase_sequences_equal_following_each_customer(spark):
     rng = random.Random(9)
     rows, histories = [], defaultdict(lambda: defaultdict(set))

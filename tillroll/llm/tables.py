@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillroll.session import ensure_checkpoint_dir, run_folder
+from tillroll.session import ensure_checkpoint_dir, let_workers_import, run_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,17 +34,6 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def let_workers_import(spark: SparkSession) -> None:
-    """Put the folder this package was imported from on the path of Python workers started from now on.
-
-    It matters when the package is not installed but run from a folder that workers can reach, too.
-    """
-    folder, env = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
-    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
-    if folder not in paths:
-        env["PYTHONPATH"] = os.pathsep.join([*paths, folder])
-
-
 def map_batches(df: DataFrame, per_batch: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``per_batch`` to each Arrow batch; it returns one list or array per column of ``schema``.
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import calendar_day, is_cancellation
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.plans.product_sets import frequent_sets
+from tillroll.session import ensure_checkpoint_dir, run_folder
 
 # Pairs must occur in at least this many baskets to be reported.
 MIN_PAIR_INVOICES = 50
@@ -254,19 +255,20 @@ def similar_customer_pairs(lines: DataFrame) -> DataFrame:
 def frequent_product_sets(lines: DataFrame, min_share: str = MIN_SET_SHARE, min_baskets: int = MIN_SET_BASKETS) -> DataFrame:
     """Sets of three or more codes bought together in at least ``min_share`` of all baskets and ``min_baskets`` of them.
 
-    Found by Spark's parallel FP-growth: each basket is sent to the groups of
-    codes it holds, and each group grows its own prefix tree, so no task sees all baskets.  ``lift`` compares the
-    set's share of baskets with what independent codes would give.
+    ``lift`` compares the set's share of baskets with what independent codes would give.
     """
-    carts = baskets(lines).groupBy("invoice_no").agg(F.collect_list("stock_code").alias("items"))  # at most the catalogue
+    spark, folder = lines.sparkSession, run_folder(lines.sparkSession, "frequent_product_sets")
+    codes = F.collect_set("stock_code").alias("codes")  # at most the catalogue
+    lines.where(~is_cancellation() & (F.col("quantity") > 0)).groupBy("invoice_no").agg(codes).select("codes").write.parquet(folder)
+    carts = spark.read.schema("codes array<string>").parquet(folder)
     total = carts.count()
     least = max(min_baskets, math.ceil(Decimal(min_share) * total))
     if total < least:
-        return lines.sparkSession.createDataFrame([], PRODUCT_SET)
-    # Half a basket less than the least count, so that rounding cannot move the threshold.
-    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(carts).freqItemsets
-    sets = found.where(F.size("items") > 2).select(F.array_sort("items").alias("stock_codes"), F.col("freq").alias("baskets"))
-    singles = found.where(F.size("items") == 1).select(F.col("items")[0].alias("code"), (F.col("freq") / total).alias("share"))
+        return spark.createDataFrame([], PRODUCT_SET)
+    counts = carts.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.where(F.col("n") >= least).collect()  # a share of all baskets each, so few
+    sets = frequent_sets(carts, [row.code for row in common], least)
+    singles = spark.createDataFrame([(row.code, row.n / total) for row in common], "code string, share double")
     shares = sets.select("stock_codes", "baskets", F.explode("stock_codes").alias("code")).join(singles, "code")
     independent = F.aggregate(F.array_sort(F.collect_list(F.struct("code", "share"))), F.lit(1.0), lambda product, one: product * one.share)
     support = F.col("baskets") / total
