@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.plans import baskets, feed, product_sets, sketches
+from tillroll.plans import baskets, feed, product_sets, sales, sketches
 from tillroll.sources.tables import INVOICE_LINES, LINE_FEED, read_table
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -309,3 +309,12 @@ def test_purchase_sequences_equal_following_each_customer(spark):
     out = baskets.next_purchase_sequences(spark.createDataFrame(rows, INVOICE_LINES), "0.35", 10).collect()
     assert {tuple(r.stock_codes): tuple(r)[1:] for r in out} == expected and max(map(len, expected)) > 2
     assert baskets.next_purchase_sequences(spark.createDataFrame([], INVOICE_LINES)).count() == 0
+
+
+def test_cube_has_more_tasks_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(sales, "CUBE_LINES_PER_TASK", 10)
+    rows = [(i, str(i), "a", None, 1, None, None, i, None, None) for i in range(45)]
+    cube = sales.sales_cube(spark.createDataFrame(rows, INVOICE_LINES))
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[invoice_no#\d+\], 5", plan) and re.search(r"RepartitionByExpression \[customer_id#\d+L?\], 5", plan)
+    assert {(r.units, r.invoices, r.customers) for r in cube.collect()} == {(45, 45, 45)}

@@ -51,6 +51,7 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+CUBE_LINES_PER_TASK = 500_000
 CUBE_KEYS = {"all_months": "invoice_month", "all_countries": "country", "all_products": "stock_code"}
 
 
@@ -73,13 +74,15 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     invoices and customers do not add up, so their distinct combinations with the
     keys are brought together by invoice or customer and counted anew per subtotal;
     the months, countries and products there are bound the rows of one customer.
+    There are more tasks for more lines, so that each task's memory stays the same.
     """
+    tasks = 1 + lines.count() // CUBE_LINES_PER_TASK
     dated = lines.withColumn("invoice_month", month_start("invoice_date"))
     keys, group = list(CUBE_KEYS.values()), [*CUBE_KEYS, *CUBE_KEYS.values()]
     sums = dated.groupBy(*keys).agg(F.sum(revenue()).alias("revenue"), F.sum("quantity").alias("units"))
     parts = [_subtotals(sums, "revenue", "units")]
     for column, name in [("invoice_no", "invoices"), ("customer_id", "customers")]:
-        seen = dated.where(F.col(column).isNotNull()).select(*keys, column).distinct().repartition(column)
+        seen = dated.where(F.col(column).isNotNull()).select(*keys, column).distinct().repartition(tasks, column)
         parts.append(_subtotals(seen, column).distinct().groupBy(*group).agg(F.count(F.lit(1)).alias(name)))
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return together.groupBy(*group).agg(
