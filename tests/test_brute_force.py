@@ -169,6 +169,21 @@ def test_similar_customer_pairs_finds_close_sets(spark):
     assert got == {(1, 2)}
 
 
+def test_similar_customers_meet_in_one_step_that_returns_only_similar_pairs(spark):
+    # Made-up customers who all share common codes; every fifth has nearly the set of the one before.
+    rng, sets = random.Random(4), {}
+    for customer in range(120):
+        near = sets.get(customer - 1) if customer % 5 == 0 else None
+        sets[customer] = {c for c in near if rng.random() < 0.8} if near else set(rng.sample(range(700), rng.randrange(3, 400)))
+    rows = [(0, "1", str(code), None, 1, None, None, customer, None, None) for customer, codes in sets.items() for code in codes]
+    found = baskets.similar_customer_pairs(spark.createDataFrame(rows, INVOICE_LINES))
+    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.combinations(sets, 2) if min(len(sets[a]), len(sets[b])) >= 5]
+    expected = {(a, b, common, common / union) for a, b, common, union in pairs if common * 5 >= union * 3}
+    assert {tuple(row) for row in found.collect()} == expected and len(expected) > 15
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # codes get their numbers; no join writes out pairs that may turn out not to be similar
+
+
 def test_pagerank_against_numpy(spark, sf0001):
     lines = read_table(spark, sf0001, "invoice_lines")
     items = baskets.baskets(lines).collect()

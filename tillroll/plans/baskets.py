@@ -11,11 +11,12 @@ import math
 from decimal import Decimal
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import calendar_day, is_cancellation
 from tillroll.plans.product_sets import frequent_sets
+from tillroll.plans.similar_sets import similar_pairs
 from tillroll.session import ensure_checkpoint_dir, run_folder
 
 # Pairs must occur in at least this many baskets to be reported.
@@ -191,65 +192,14 @@ def product_copurchase_rank(
 def similar_customer_pairs(lines: DataFrame) -> DataFrame:
     """Pairs of known customers whose product sets have Jaccard similarity of at least 0.6, exactly.
 
-    An exact set-similarity join by prefix filtering: codes are ordered from
-    rarest to most common; two sets with J >= t share a code among the first
-    ``n - ceil(t n) + 1`` of the larger and the first ``n - ceil(2t/(1+t) n) + 1``
-    of the smaller.  Customers meet on such a code and a band of sizes, as the
-    larger set has at most 1/t times the codes.  Those whose sizes, or the codes left
-    after the shared one, cannot reach the threshold are dropped before the exact
-    intersection is counted.  Nothing is sampled: every qualifying pair is found.
+    Codes are numbered, which takes one row per code of the catalogue; nothing is sampled.
     """
     known = lines.where(F.col("customer_id").isNotNull() & (F.col("quantity") > 0))
-    sets = known.select("customer_id", "stock_code").distinct()
-    sizes = sets.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_size"))
-    sets = sets.join(sizes.where(F.col("_size") >= MIN_CUSTOMER_CODES), "customer_id")
-    popularity = sets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_pop"))
-    ordered = sets.join(popularity, "stock_code").withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("customer_id").orderBy("_pop", "stock_code"))
-    )
-    t5 = JACCARD_THRESHOLD_FIFTHS
-    band = F.floor(F.ln("_size") / math.log(5 / t5))
-
-    def side(name: str, share: float, bands: Column) -> DataFrame:
-        first = ordered.where(F.col("_pos") <= F.col("_size") - F.ceil(share * F.col("_size") - 1e-9) + 1)
-        columns = {"customer_id": f"_{name}", "_size": f"size_{name}", "_pos": f"pos_{name}"}
-        return first.select("stock_code", *(F.col(c).alias(n) for c, n in columns.items()), F.explode(bands).alias("_band"))
-
-    # J >= t means that the sets share at least t / (1 + t) of their summed sizes.
-    after = F.least(F.col("size_small") - F.col("pos_small"), F.col("size_large") - F.col("pos_large"))
-    candidates = (
-        side("small", 2 * t5 / (5 + t5), F.array(band, band + 1))
-        .join(side("large", t5 / 5, F.array(band)), ["stock_code", "_band"])
-        .where(
-            (F.struct("size_small", "_small") < F.struct("size_large", "_large"))
-            & (F.col("size_small") * 5 >= F.col("size_large") * t5)
-            & ((1 + after) * (5 + t5) >= (F.col("size_small") + F.col("size_large")) * t5)
-        )
-        .select("_small", "_large", "size_small", "size_large")
-        .distinct()
-    )
-    smaller_first = F.col("_small") < F.col("_large")
-    candidates = candidates.select(
-        F.least("_small", "_large").alias("customer_a"),
-        F.greatest("_small", "_large").alias("customer_b"),
-        F.when(smaller_first, F.col("size_small")).otherwise(F.col("size_large")).alias("size_a"),
-        F.when(smaller_first, F.col("size_large")).otherwise(F.col("size_small")).alias("size_b"),
-    )
-    codes_a = sets.select(F.col("customer_id").alias("customer_a"), "stock_code")
-    codes_b = sets.select(F.col("customer_id").alias("customer_b"), "stock_code")
-    common = (
-        candidates.join(codes_a, "customer_a")
-        .join(codes_b, ["customer_b", "stock_code"])
-        .groupBy("customer_a", "customer_b", "size_a", "size_b")
-        .agg(F.count(F.lit(1)).alias("common_codes"))
-    )
-    union = F.col("size_a") + F.col("size_b") - F.col("common_codes")
-    return common.where(F.col("common_codes") * 5 >= union * t5).select(
-        "customer_a",
-        "customer_b",
-        F.col("common_codes").cast("bigint"),
-        (F.col("common_codes") / union).cast("double").alias("jaccard"),
-    )
+    numbers = known.select("stock_code").distinct().withColumn("_no", F.row_number().over(Window.orderBy("stock_code")) - 1)
+    codes = numbers.count()
+    sets = known.select("customer_id", "stock_code").distinct().join(F.broadcast(numbers), "stock_code")
+    sets = sets.groupBy("customer_id").agg(F.collect_list("_no").alias("codes")).where(F.size("codes") >= MIN_CUSTOMER_CODES)
+    return similar_pairs(sets, codes, JACCARD_THRESHOLD_FIFTHS)
 
 
 def frequent_product_sets(lines: DataFrame, min_share: str = MIN_SET_SHARE, min_baskets: int = MIN_SET_BASKETS) -> DataFrame:
