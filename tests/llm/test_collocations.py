@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
-from tillroll.llm.collocations import find_collocations
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from tillroll.llm.collocations import FILTER_BITS, _counted, find_collocations
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 
@@ -67,3 +72,20 @@ def test_one_long_text_and_clashing_columns(spark):
 def test_empty_table(spark):
     assert mined(spark, []) == []
     assert mined(spark, [("en", None)]) == []
+
+
+@pytest.mark.parametrize("frequent_pairs", [None, np.full(FILTER_BITS // 8, 255, np.uint8)], ids=["pairs", "longer"])
+def test_counting_holds_little_more_than_word_numbers(frequent_pairs):
+    rng = np.random.default_rng(1)
+    vocabulary = np.array([f"word{i}" for i in range(20_000)])
+    texts = [" ".join(vocabulary[rng.integers(0, len(vocabulary), 1000)]).encode() for _ in range(800)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    size = batch["text"].nbytes
+    tracemalloc.start()
+    try:
+        largest = max(found.nbytes for found in _counted(iter([batch]), frequent_pairs, size))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert largest < 2 * size
+    assert peak < 6 * size

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.tables import fixed, let_workers_import, read_table, stored
 
 CHUNK_BYTES = 1 << 24  # text counted at once by a task
+GROUP_BYTES = 1 << 20  # text cut into words at once
+SHARES = 8  # a task counts the phrases of a chunk in so many shares, by first word, which keeps sorts and results small
 PARTS = 16  # a stripe is dealt out in so many parts, so a very common prefix fills no single task
 FILTER_BITS = 1 << 27  # 16 MB, whatever the size of the corpus
 BLOCK_BITS = 1 << 15  # what one group of bitmap_construct_agg covers
@@ -37,7 +39,7 @@ STRIPES = "lang string, prefix string, part int, next array<string>, n array<lon
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[str], list[bytes]]]:
+def _groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[str], list[bytes]]]:
     """Languages and texts, gathered until they reach ``size`` bytes."""
     langs, texts, held = [], [], 0
     for batch in batches:
@@ -52,12 +54,8 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list
         yield langs, texts
 
 
-def _numbered(langs: list[str], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray, list[str]]:
-    """The words of all texts as numbers: language and word number by position, the words, their hashes, the languages.
-
-    The end of a piece is a word of its own, the empty one.  Numbers ascend with
-    the part of a stripe that a word belongs to.
-    """
+def _words(texts: list[bytes]) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """How many words each text has, and all of them in a row; the end of a piece is a word of its own."""
     folded = np.frombuffer(b"\n".join([*texts, b""]).translate(_FOLD), np.uint8)
     end, solid = folded == 10, folded != 32
     starts = solid.copy()
@@ -66,15 +64,45 @@ def _numbered(langs: list[str], texts: list[bytes]) -> tuple[np.ndarray, np.ndar
     letters = folded[solid]
     offsets = np.append(np.flatnonzero(starts[solid]), len(letters))
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
-    found = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-    words = pc.if_else(pc.equal(found.dictionary, b"\n"), b"", found.dictionary)
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed=42) for w in words.to_pylist()), np.uint64, len(words))
+    return per_text, pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray, list[str]]]:
+    """The words of about ``size`` bytes of text at a time, numbered.
+
+    Texts become words a few at a time, so that a task holds little more than numbers.
+    """
+    held, langs, lengths, found = 0, [], [], []
+    for names, texts in _groups(batches, min(size, GROUP_BYTES)):
+        per_text, words = _words(texts)
+        langs += names
+        lengths.append(per_text)
+        found.append(words)
+        held += sum(map(len, texts))
+        if held >= size:
+            yield _numbered(langs, np.concatenate(lengths), found)
+            held, langs, lengths, found = 0, [], [], []
+    if found:
+        yield _numbered(langs, np.concatenate(lengths), found)
+
+
+def _numbered(langs: list[str], lengths: np.ndarray, found: list[pa.DictionaryArray]) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray, list[str]]:
+    """The words of all texts as numbers: language and word number by position, the words, their hashes, the languages.
+
+    The end of a piece is the empty word.  Numbers ascend with the part of a
+    stripe that a word belongs to.
+    """
+    together = pa.chunked_array(found).unify_dictionaries()
+    known = together.chunk(0).dictionary
+    words = pc.if_else(pc.equal(known, b"\n"), b"", known)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed=42) for w in words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
     order = np.argsort(hashes % PARTS, kind="stable")
-    number = np.empty(len(order), np.int64)
+    number = np.empty(len(order), np.int32)
     number[order] = np.arange(len(order))
     names = sorted(set(langs))
-    codes = np.repeat(np.searchsorted(names, langs), per_text)
-    return codes, number[found.indices.to_numpy()], words.take(pa.array(order)).cast(pa.large_string()), hashes[order], names
+    codes = np.repeat(np.searchsorted(names, langs).astype(np.int32), lengths)
+    word = np.concatenate([number[part.indices.to_numpy()] for part in together.chunks])
+    return codes, word, words.take(pa.array(order)).cast(pa.large_string()), hashes[order], names
 
 
 def _place(lang, first, second):
@@ -85,15 +113,32 @@ def _place(lang, first, second):
     return mixed.bitwiseAND(F.lit(FILTER_BITS - 1).cast("long"))
 
 
-def _stripes(at: np.ndarray, size: int, lang: np.ndarray, word: np.ndarray, words: pa.Array, part: np.ndarray, names: list[str]) -> pa.RecordBatch:
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct codes, the place of one occurrence of each, and how often each occurs."""
+    order = np.argsort(codes)
+    ordered = codes[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return ordered[first], order[first], np.diff(first, append=len(codes))
+
+
+def _stripes(starts: np.ndarray, size: int, lang: np.ndarray, word: np.ndarray, words: pa.Array, part: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Stripes of the phrases of ``size`` words that start where ``starts`` is true."""
+    share = word[: len(starts)] % SHARES
+    for i in range(SHARES):
+        at = np.flatnonzero(starts & (share == i))
+        if len(at):
+            yield _stripes_at(at, size, lang, word, words, part, names)
+
+
+def _stripes_at(at: np.ndarray, size: int, lang: np.ndarray, word: np.ndarray, words: pa.Array, part: np.ndarray, names: list[str]) -> pa.RecordBatch:
     """Stripes of the phrases of ``size`` words that start at the positions ``at``."""
-    code = lang[at]
+    code = lang[at].astype(np.int64)
     for i in range(size - 1):
         code = code * len(words) + word[at + i]
         if i:  # number the prefixes anew, so that the next product stays small
             code = np.unique(code, return_inverse=True)[1]
-    _, index, n = np.unique(code * len(words) + word[at + size - 1], return_index=True, return_counts=True)
-    prefix, first = code[index], at[index]
+    code, index, n = _distinct(code * len(words) + word[at + size - 1])
+    prefix, first = code // len(words), at[index]
     last = word[first + size - 1]
     new = np.ones(len(first), bool)
     new[1:] = (prefix[1:] != prefix[:-1]) | (part[last[1:]] != part[last[:-1]])
@@ -110,6 +155,25 @@ def _stripes(at: np.ndarray, size: int, lang: np.ndarray, word: np.ndarray, word
     return pa.RecordBatch.from_arrays(columns, names=["lang", "prefix", "part", "next", "n"])
 
 
+def _counted(batches: Iterator[pa.RecordBatch], frequent_pairs: np.ndarray | None, chunk: int) -> Iterator[pa.RecordBatch]:
+    """Stripes of the word pairs in the texts or, given the bitmap of frequent pairs, of the longer phrases made of these."""
+    for lang, word, words, hashes, names in _chunks(batches, chunk):
+        part = (hashes % PARTS).astype(np.int32)
+        inside = word != pc.index(words, "").as_py()
+        if frequent_pairs is None:
+            yield from _stripes(inside, 2, lang, word, words, part, names)
+            continue
+        of_lang = np.array([xxhash.xxh64_intdigest(name, seed=42) for name in names], np.uint64)
+        pair = np.zeros(len(word) + 2, bool)
+        neighbours = np.flatnonzero(inside[:-1] & inside[1:])
+        for at in np.array_split(neighbours, SHARES):
+            bit = _place(of_lang[lang[at]], hashes[word[at]], hashes[word[at + 1]])
+            pair[at] = frequent_pairs[bit >> 3] >> (bit & 7) & 1
+        triple = pair[:-1] & pair[1:]
+        yield from _stripes(triple[: len(word)], 3, lang, word, words, part, names)
+        yield from _stripes((triple[:-1] & triple[1:])[: len(word)], 4, lang, word, words, part, names)
+
+
 def _merged(texts: DataFrame, frequent_pairs: Broadcast | None = None, chunk: int = CHUNK_BYTES) -> DataFrame:
     """Counts by language, prefix and next word: of word pairs, or of longer phrases made of frequent pairs only.
 
@@ -117,25 +181,7 @@ def _merged(texts: DataFrame, frequent_pairs: Broadcast | None = None, chunk: in
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, chunk_texts in _chunks(batches, chunk):
-            lang, word, words, hashes, names = _numbered(langs, chunk_texts)
-            part = (hashes % PARTS).astype(np.int64)
-            inside = word != pc.index(words, "").as_py()
-            if frequent_pairs is None:
-                at = np.flatnonzero(inside)
-                if len(at):
-                    yield _stripes(at, 2, lang, word, words, part, names)
-                continue
-            of_lang = np.array([xxhash.xxh64_intdigest(name, seed=42) for name in names], np.uint64)
-            at = np.flatnonzero(inside[:-1] & inside[1:])
-            bit = _place(of_lang[lang[at]], hashes[word[at]], hashes[word[at + 1]])
-            pair = np.zeros(len(word) + 2, bool)
-            pair[at] = frequent_pairs.value[bit >> 3] >> (bit & 7) & 1
-            triple = pair[:-1] & pair[1:]
-            for size, starts in ((3, triple), (4, triple[:-1] & triple[1:])):
-                at = np.flatnonzero(starts)
-                if len(at):
-                    yield _stripes(at, size, lang, word, words, part, names)
+        return _counted(batches, frequent_pairs and frequent_pairs.value, chunk)
 
     let_workers_import(texts.sparkSession)
     stripes = texts.mapInArrow(counted, STRIPES).repartition("lang", "prefix", "part")
