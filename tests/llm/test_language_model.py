@@ -7,9 +7,10 @@ import zlib
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 
-from tillroll.llm.language_model import discounts, document_log_probabilities, score_texts, train
+from tillroll.llm.language_model import USUAL, _store, discounts, document_log_probabilities, look_up, score_texts, train
 from tillroll.session import run_folder
 
 TEXTS = ["a b a b c", "a b c", "B a\tc d", "c c c c", "a b", "d", "", None, "a b a b c", "e f g a", "a f"]
@@ -72,3 +73,17 @@ def test_held_out_documents_and_single_word_scores(spark, sf001):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words))
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
+
+
+def test_stored_runs_take_few_bytes_and_are_all_found(tmp_path):
+    rng = np.random.default_rng(1)
+    keys = rng.integers(0, 2**64, 600_000, np.uint64)
+    near = keys[:500]  # neighbours that differ in their last bytes only
+    keys = np.unique(np.concatenate([keys, near + np.uint64(1), near ^ np.uint64(1 << 16)]))
+    facts = np.repeat(np.array(USUAL["pairs"])[:, None], len(keys), 1)
+    facts[:, ::3] = rng.integers(1, 6, (5, 1)) * rng.integers(1, 90, len(facts[0, ::3]))
+    _store(tmp_path.as_uri(), "pairs", 0, keys, facts)
+    assert (tmp_path / "pairs-0").stat().st_size < 8 * len(keys)
+    asked = rng.permutation(np.concatenate([keys, keys[:1000], keys + np.uint64(2), keys ^ np.uint64(1 << 50)]))
+    known = dict(zip(keys.tolist(), facts.T.tolist(), strict=True))
+    assert look_up(tmp_path.as_uri(), 1, "pairs", asked).T.tolist() == [known.get(key, [0] * 5) for key in asked.tolist()]

@@ -16,7 +16,7 @@ counts as a token.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -33,6 +33,7 @@ from tillroll.llm.tables import let_workers_import, map_batches, read_table
 from tillroll.session import run_folder
 
 BOUNDARY = b"\n"  # no word holds white space
+_FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
 RANGE_BYTES = 16_000_000
 GATHER_BYTES = 12_000_000
 
@@ -48,27 +49,23 @@ USUAL = {"triples": (1,), "pairs": (1, 1, 1, 0, 1), "words": (1, 1, 1, 0, 1), "v
 DEALT = pa.schema([("part", pa.int32()), ("n", pa.int32()), ("words", pa.binary()), ("facts", pa.binary())])
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they first appear."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 def word_sequence(texts: Iterable[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts as one sequence of word numbers with a boundary before, between and after them.
 
     Also gives the hash of each number and how many tokens each text has.
     """
-    numbers, parts, lengths = _Numbers({BOUNDARY: 0}), [np.zeros(1, np.int64)], []
-    for text in texts:
-        words = (text or b"").lower().split()
-        words.append(BOUNDARY)
-        parts.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-        lengths.append(len(words))
-    hashes = np.fromiter(map(xxh64_intdigest, numbers), np.uint64, len(numbers))
-    return np.concatenate(parts), hashes, np.array(lengths, np.int64)
+    marked = BOUNDARY + b"".join([(text or b"").translate(_FOLD) + BOUNDARY for text in texts])
+    folded = np.frombuffer(marked, np.uint8)
+    mark, solid = folded == BOUNDARY[0], folded != 32
+    starts = solid.copy()
+    starts[1:] &= mark[1:] | mark[:-1] | ~solid[:-1]
+    letters = folded[solid]
+    offsets = np.append(np.flatnonzero(starts[solid]), len(letters))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
+    found = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+    words = found.indices.to_numpy()  # by first appearance, so the boundary is word 0
+    hashes = np.fromiter(map(xxh64_intdigest, found.dictionary.to_numpy(zero_copy_only=False)), np.uint64, len(found.dictionary))
+    return words, hashes, np.diff(np.flatnonzero(words == 0))
 
 
 def triples(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,13 +92,13 @@ def _starts(count: int) -> np.ndarray:
     return np.array([(i << 64) // count for i in range(count)], np.uint64)
 
 
-def _summed(hashes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _summed(hashes: np.ndarray, values: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct hashes, the place of one occurrence of each, and the sums of ``values`` (one row each)."""
-    order = np.argsort(hashes, kind="stable")
+    order = np.argsort(hashes)
     ordered = hashes[order]
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
     if not len(first):
-        return ordered, order, np.zeros(values.shape, np.int64)
+        return ordered, order, np.zeros((len(values), 0), np.int64)
     return ordered[first], order[first], np.stack([np.add.reduceat(row[order], first, dtype=np.int64) for row in values])
 
 
@@ -110,18 +107,62 @@ def _narrow(numbers: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(numbers, np.min_scalar_type(numbers.max(initial=0)))
 
 
+def _split(keys: np.ndarray) -> list[np.ndarray]:
+    """Sorted hashes in six bytes each instead of eight.
+
+    The upper bits, two bytes or more, follow from where the hashes with each value
+    of them start: gives how many bits are below these, the first value, the starts,
+    and of each hash its last six bytes, in four and two.
+    """
+    below, first, starts = 48, 0, np.zeros(1, np.int64)
+    if len(keys):
+        low, high = int(keys[0]), int(keys[-1])
+        below = min(48, ((high - low) * 16 // len(keys)).bit_length())  # about 16 hashes or more for each value
+        first = low >> below
+        starts = np.searchsorted((keys >> np.uint64(below)) - np.uint64(first), np.arange((high >> below) - first + 2, dtype=np.uint64))
+    return [np.array([below, first], np.uint64), _narrow(starts), (keys >> np.uint64(16)).astype(np.uint32), keys.astype(np.uint16)]
+
+
+def _find(bits: np.ndarray, starts: np.ndarray, upper: np.ndarray, lower: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each wanted hash among the sorted ones that ``_split`` gave, and whether it is there."""
+    if not len(upper):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    top = (wanted >> bits[0]) - bits[1]  # wraps round to a large number for smaller hashes
+    known = top < len(starts) - 1
+    top = np.where(known, top, 0).astype(np.int64)
+    at, end = starts[top].astype(np.int64), starts[top + 1].astype(np.int64)
+    of_upper, of_lower, last, left = (wanted >> np.uint64(16)).astype(np.uint32), wanted.astype(np.uint16), end, end - at
+    for _ in range(int(left.max(initial=0)).bit_length()):  # halve what is left of each stretch
+        half = left >> 1
+        below = (left > 0) & (upper[np.minimum(at + half, len(upper) - 1)] < of_upper)
+        at = np.where(below, at + half + 1, at)
+        left = np.where(below, left - half - 1, half)
+    while True:  # hashes that differ in the lower bytes only are few
+        place = np.minimum(at, len(upper) - 1)
+        alike = known & (at < last) & (upper[place] == of_upper)
+        before = alike & (lower[place] < of_lower)
+        if not before.any():
+            return at, alike & (lower[place] == of_lower)
+        at = at + before
+
+
 def _store(folder: str, kind: str, part: int, keys: np.ndarray, facts: np.ndarray) -> None:
     """Store sorted hashes and their facts; a repeated task writes the same file.
 
     Most word runs occur once.  These have the facts ``USUAL`` and are stored as hashes alone, first.
+    Many others are alike, too: each set of facts is stored once, and its number beside the hashes.
     """
     usual = (facts == np.array(USUAL[kind])[:, None]).all(0)
-    arrays = [keys[usual], keys[~usual], *(_narrow(row[~usual]) for row in facts)]
+    others = facts[:, ~usual]
+    _, first, alike = np.unique(joined(others.astype(np.uint64)), return_index=True, return_inverse=True)
+    if len(first) == len(alike):  # no two alike, as in the vocabulary: no numbers needed
+        first, alike = slice(None), alike[:0]
+    arrays = [*_split(keys[usual]), *_split(keys[~usual]), _narrow(alike), _narrow(others[:, first].T)]
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
     draft = f"{path}/draft-{uuid.uuid4().hex}"
     with store.open_output_stream(draft) as out:
-        out.write(np.array([len(arrays), *(n for a in arrays for n in (len(a), a.itemsize))]).tobytes())
+        out.write(np.array([len(arrays), *(n for a in arrays for n in (a.size, a.itemsize))]).tobytes())
         for array in arrays:
             out.write(array.tobytes() + bytes(-array.nbytes % 8))
     store.move(draft, f"{path}/{kind}-{part}")
@@ -143,19 +184,25 @@ def _mapped(folder: str, name: str) -> list[np.ndarray]:
 
 def look_up(folder: str, ranges: int, kind: str, hashes: np.ndarray) -> np.ndarray:
     """The stored facts behind each hash, a row each; zeros for unknown ones."""
-    usual = np.array(USUAL[kind])[:, None]
-    out = np.zeros((len(usual), len(hashes)), np.int64)
-    order = np.argsort(hashes, kind="stable")
-    cuts = _ranges(hashes[order], ranges)
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+    times, ordered = np.diff(first, append=len(ordered)), ordered[first]
+    facts = np.zeros((len(ordered), len(USUAL[kind])), np.int64)
+    cuts = _ranges(ordered, ranges)
     for part, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
         if end > start:
-            rows = order[start:end]
-            alike, keys, *stored = _mapped(folder, f"{kind}-{part}")
-            out[:, rows[_find(alike, hashes[rows])[1]]] = usual
-            at, known = _find(keys, hashes[rows])
-            for row, fact in zip(out, stored, strict=True):
-                row[rows[known]] = fact[at[known]]
-    return out
+            wanted, found = ordered[start:end], facts[start:end]
+            *keys, numbers, stored = _mapped(folder, f"{kind}-{part}")
+            usual = _find(*keys[:4], wanted)[1]
+            found[usual] = USUAL[kind]
+            others = np.flatnonzero(~usual)
+            at, known = _find(*keys[4:], wanted[others])
+            at = at[known]
+            found[others[known]] = stored.reshape(-1, facts.shape[1])[numbers[at] if len(numbers) else at]
+    out = np.empty((len(hashes), facts.shape[1]), np.int64)
+    out[order] = np.repeat(facts, times, axis=0)
+    return out.T
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -170,12 +217,16 @@ def _unpacked(data: bytes, height: int, n: int) -> np.ndarray:
 
 
 def _dealt(keys: np.ndarray, words: np.ndarray, facts: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """Word runs by ranges of their sorted hashes: a row holds the runs of a range by first word, as steps from one to the next."""
+    """Word runs by ranges of their sorted hashes: a row holds the runs of a range by first words, as steps from one to the next."""
     rows, cuts = [], _ranges(keys, ranges)
+    by = words[0] if len(words) == 1 else (words[0] << np.uint64(32)) + words[1]
+    words, facts = _narrow(words), _narrow(facts)
     for part, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
         if end > start:
-            order = start + np.argsort(words[0, start:end], kind="stable")
+            order = start + np.argsort(by[start:end])
             runs = words[:, order]
+            if len(runs) > 1:
+                runs[1, 1:] -= np.where(runs[0, 1:] == runs[0, :-1], runs[1, :-1], 0)
             runs[0, 1:] -= runs[0, :-1].copy()
             rows.append({"part": part, "n": end - start, "words": _packed(runs), "facts": _packed(facts[:, order])})
     return pa.RecordBatch.from_pylist(rows, DEALT)
@@ -183,11 +234,16 @@ def _dealt(keys: np.ndarray, words: np.ndarray, facts: np.ndarray, ranges: int)
 
 def _gathered(batches: Iterator[pa.RecordBatch], order: int, height: int) -> tuple[np.ndarray, np.ndarray]:
     """The words (``order`` rows) and facts (``height`` rows) of all runs that were dealt to one range."""
-    words, facts = [np.zeros((order, 0), np.uint64)], [np.zeros((height, 0), np.uint8)]
+    words, facts = [np.zeros((order, 0), np.uint8)], [np.zeros((height, 0), np.uint8)]
     for batch in batches:
         for _, n, runs, found in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            words.append(_unpacked(runs, order, n).astype(np.uint64))
-            np.cumsum(words[-1][0], out=words[-1][0])
+            steps = _unpacked(runs, order, n).astype(np.uint64)
+            if order > 1:  # second words start anew with each first word
+                new = np.flatnonzero(np.append(True, steps[0, 1:] > 0))
+                steps[1, new[1:]] -= np.add.reduceat(steps[1], new)[:-1]
+                np.cumsum(steps[1], out=steps[1])
+            np.cumsum(steps[0], out=steps[0])
+            words.append(_narrow(steps))
             facts.append(_unpacked(found, height, n))
     return np.concatenate(words, 1), np.concatenate(facts, 1)
 
@@ -197,8 +253,8 @@ def _shorter(words: np.ndarray, count: np.ndarray, ranges: int, *more: np.ndarra
 
     Facts are the rows of ``FACTS``; ``more`` rows are summed for the ends.
     """
-    start = np.stack([count, count > 0, *(count == k for k in (1, 2, 3, 4))])
-    end = np.stack([count > 0, *more])
+    start = [count, count > 0, *(count == k for k in (1, 2, 3, 4))]
+    end = [count > 0, *more]
     for part, found, top in ((words[:-1], start, 0), (words[1:], end, len(start))):
         keys, at, sums = _summed(joined(part), found)
         facts = np.zeros((len(start) + len(end), len(keys)), np.int64)
@@ -314,12 +370,13 @@ class WordModel:
         number = number.astype(np.uint64)
         *of_word, before = look_up(self.folder, self.ranges, "words", joined(number[None]))
         runs = number[np.stack([first, second, third])]
-        each, at = np.unique(np.concatenate([joined(runs[:2]), joined(runs[1:])]), return_inverse=True)
-        of_pair, at = look_up(self.folder, self.ranges, "pairs", each), at.reshape(2, -1)
+        # The pair before a token is the one that ends there; before a text it is two boundaries, looked up last.
+        of_pair = look_up(self.folder, self.ranges, "pairs", np.append(joined(runs[1:]), joined(number[[0, 0], None])))
+        context = of_pair[:4, np.where(second == 0, len(second), np.arange(len(second)) - 1)]
         (seen,) = look_up(self.folder, self.ranges, "triples", joined(runs))
         chance = (before - self.word_discounts[np.minimum(before, 3)]) / max(self.pairs, 1) + self.spread / (self.words + 1)
-        chance = _interpolated(of_pair[4, at[1]], np.stack(of_word)[:, second], self.pair_discounts, chance[third])
-        chance = _interpolated(seen, of_pair[:4, at[0]], self.triple_discounts, chance)
+        chance = _interpolated(of_pair[4, :-1], np.stack(of_word)[:, second], self.pair_discounts, chance[third])
+        chance = _interpolated(seen, context, self.triple_discounts, chance)
         base = np.log10((count + 1) / (self.tokens + self.words + 1))
         starts = np.cumsum(lengths) - lengths
 
@@ -341,14 +398,6 @@ def _interpolated(seen: np.ndarray, context: np.ndarray, amounts: np.ndarray, sh
     return np.where(count > 0, (seen - amounts[np.minimum(seen, 3)] + left_over * shorter) / np.maximum(count, 1), shorter)
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each wanted hash in the stored sorted ones, and whether it is there."""
-    at = np.searchsorted(keys, wanted)
-    known = at < len(keys)
-    known[known] = keys[at[known]] == wanted[known]
-    return at, known
-
-
 def train(docs: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> WordModel:
     """Count all texts of ``docs`` and store the model in ``folder``, which every executor must reach.
 
@@ -394,7 +443,7 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
         return columns | {f"_{name}": values for name, values in found.items()}
 
     kept = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes if name != "text")
-    return map_batches(docs, scored, f"{kept}, _n_tokens long, _n_known long, _base double, _score double")
+    return map_batches(docs, scored, f"{kept}, _n_tokens long, _n_known long, _base double, _score double", rows=4000)
 
 
 def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:

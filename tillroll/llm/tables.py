@@ -34,10 +34,10 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def map_batches(df: DataFrame, per_batch: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, per_batch: Callable[[pa.RecordBatch], dict], schema: str, rows: int = 2000) -> DataFrame:
     """Apply ``per_batch`` to each Arrow batch; it returns one list or array per column of ``schema``.
 
-    Batches are cut to at most 2,000 rows, so a run of long texts stays small in memory.
+    Batches are cut to at most ``rows`` rows, so a run of long texts stays small in memory.
     """
     let_workers_import(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -47,8 +47,8 @@ def map_batches(df: DataFrame, per_batch: Callable[[pa.RecordBatch], dict], sche
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                columns = per_batch(batch.slice(start, 2000))
+            for start in range(0, batch.num_rows, rows):
+                columns = per_batch(batch.slice(start, rows))
                 yield pa.RecordBatch.from_arrays([column(columns[f.name], f.type) for f in arrow_schema], schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
