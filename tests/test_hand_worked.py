@@ -22,6 +22,16 @@ def test_normalized_lines(spark):
     ]
 
 
+def test_descriptions_are_cleaned_once_and_only_where_kept(spark):
+    texts = {" \u00a0RED\t\u00a0 MUG\r\n": "RED MUG", "a b": "a b", "\u00a0\t ": None, "": None, None: None, "\u2003": "\u2003"}
+    lines = spark.createDataFrame([line(i, text=text) for i, text in enumerate(texts)], INVOICE_LINES)
+    clean, flagged = quality.split_valid_lines(quality.normalize_invoice_lines(lines))
+    assert {r.line_id: r.description for r in clean.collect()} == {i: text for i, text in enumerate(texts.values()) if text}
+    assert {r.line_id: (r.description, r.broken) for r in flagged.collect()} == {i: (None, ["missing_description"]) for i in (2, 3, 4)}
+    for part in clean, flagged:
+        assert part._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+
+
 def test_feed_file_status(spark):
     header, good = feed.FEED_HEADER, "1,a,b,6,12/1/2010 8:26,2.55,17850.0,UK"
     days = [dt.datetime(2011, 1, d) for d in (1, 2)]

refresh_current_sales: clean each description once and only for lines that are kept

Symptom: refresh_current_sales spends most of its time cleaning descriptions when it writes the sales and the set-aside lines.
Evidence: in both plans the test for missing descriptions held the whole cleaning expression, so a line ran up to eight regular expressions; these two stages took 75 of the job's 128 task seconds on 5.0 million lines.
Fix: a description is missing when it has no visible character, which the filter now asks directly; rule names are listed for flagged lines only, and no-break spaces are replaced without a regular expression.
Effect: at 1 GB of input CPU 1938 -> 1698 s, shuffle 3.84 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 8.28 GB, longest task 48 -> 35 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 9485 -> 7118 s, shuffle 23.55 -> 23.55 GB, spill 0.00 -> 0.00 GB, read 51.65 -> 51.65 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1880 -> 1547 s, shuffle 3.82 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 8.27 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,18 +60,20 @@ def validate_invoice_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_valid_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean lines unchanged, flagged lines with their broken rules) for quarantine."""
-    flagged = broken_rules(lines)
-    clean = flagged.where(F.size("broken") == 0).select(*lines.columns)
-    bad = flagged.where(F.size("broken") > 0)
-    return clean, bad
+    """(clean lines unchanged, flagged lines with their broken rules) for quarantine.
+
+    Plain conditions tell the two apart, so the rules' names are listed for flagged lines only.
+    """
+    breaks_any = F.coalesce(reduce(or_, (cond for _, cond in line_rules())), F.lit(False))
+    return lines.where(~breaks_any), broken_rules(lines.where(breaks_any))
 
 
 def clean_description(c):
     """No-break spaces to spaces, runs of white space to one space, trimmed; empty becomes NULL."""
-    spaced = F.regexp_replace(F.regexp_replace(c, "\u00a0", " "), r"\s+", " ")
-    trimmed = F.trim(spaced)
-    return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(trimmed)
+    spaced = F.regexp_replace(F.replace(c, F.lit("\u00a0"), F.lit(" ")), r"\s+", " ")
+    # The default is never used: it tells Spark that what has a visible character stays a text, so a search for
+    # missing descriptions looks for that character and cleans nothing.
+    return F.when(c.rlike(r"[^\s\u00a0]"), F.coalesce(F.trim(spaced), F.lit("")))
 
 
 def normalize_invoice_lines(lines: DataFrame) -> DataFrame:
