@@ -184,6 +184,24 @@ def test_similar_customers_meet_in_one_step_that_returns_only_similar_pairs(spar
     assert plan.count("Join") == 1  # codes get their numbers; no join writes out pairs that may turn out not to be similar
 
 
+def test_product_pairs(spark):
+    rng = random.Random(3)
+    carts = {str(i): {"common", *rng.sample("ABCDEFGHab", rng.randrange(5)), *([None] if i % 9 == 0 else [])} for i in range(80)}
+    sold = [(no, code, 1) for no, codes in carts.items() for code in codes for _ in range(rng.randrange(1, 3))]
+    sold += [("C1", "A", 1), ("C1", "B", 1), ("1", "returned", -1), (None, "A", 1), (None, "B", 1)]
+    rows = [(i, no, code, None, quantity, None, None, None, None, None) for i, (no, code, quantity) in enumerate(sold)]
+    found = baskets.product_pair_cooccurrence(spark.createDataFrame(rows, INVOICE_LINES), 5)
+    held = {code: sum(code in codes for codes in carts.values()) for code in ["common", *"ABCDEFGHab"]}
+    both = {(a, b): sum({a, b} <= codes for codes in carts.values()) for a, b in itertools.combinations(sorted(held), 2)}
+    expected = {(a, b, n, held[a], held[b], n / 80, n / held[a]) for (a, b), n in both.items() if n >= 5}
+    assert {tuple(row)[:-1] for row in found.collect()} == expected and 10 < len(expected) < len(both)
+    for row in found.collect():
+        assert row.lift == pytest.approx(row.pair_invoices * 80 / (row.invoices_a * row.invoices_b))
+    # All pairs of a first code are counted by one task, and baskets are not joined with themselves.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [code_a" in plan and plan.count("Join") == 3
+
+
 def test_pagerank_against_numpy(spark, sf0001):
     lines = read_table(spark, sf0001, "invoice_lines")
     items = baskets.baskets(lines).collect()

@@ -49,8 +49,18 @@ def baskets(lines: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_in_baskets(items: DataFrame) -> DataFrame:
-    """(code_a, code_b) with code_a < code_b for every basket holding both, one row per basket."""
+def _pairs_in_baskets(items: DataFrame, by_first: bool = False) -> DataFrame:
+    """(code_a, code_b) with code_a < code_b for every basket holding both, one row per basket.
+
+    ``by_first`` brings all pairs of a first code into one task, so that each counts few different pairs.
+    This suits codes in order of their frequency, rarest first: then no code comes first in many pairs.
+    """
+    if by_first:
+        sets = items.groupBy("invoice_no").agg(F.array_sort(F.collect_list("stock_code")).alias("codes"))
+        firsts = sets.select(F.posexplode("codes").alias("_before", "code_a"), "codes")
+        after = F.slice("codes", F.col("_before") + 2, F.size("codes")).alias("_after")
+        together = firsts.select("code_a", after).where(F.size("_after") > 0).repartition("code_a")
+        return together.select("code_a", F.explode("_after").alias("code_b"))
     left = items.select("invoice_no", F.col("stock_code").alias("code_a"))
     right = items.select("invoice_no", F.col("stock_code").alias("code_b"))
     return left.join(right, "invoice_no").where(F.col("code_a") < F.col("code_b"))
@@ -61,18 +71,25 @@ def product_pair_cooccurrence(lines: DataFrame, min_invoices: int = MIN_PAIR_INV
 
     A pair can be no more frequent than either of its codes, so baskets are
     first cut down to codes that are themselves in ``min_invoices`` baskets
-    (the a-priori rule); only those codes are paired, per basket.
+    (the a-priori rule); only those codes are paired, per basket.  They are paired
+    as numbers, which takes one row per code of the catalogue.
     """
     items = baskets(lines)
     code_counts = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_n"))
     # One number: the count of all baskets.
     all_baskets = items.select("invoice_no").distinct().count()
-    frequent = code_counts.where(F.col("_n") >= min_invoices).select("stock_code")
-    kept = items.join(frequent, "stock_code", "left_semi")
-    pair_counts = _pairs_in_baskets(kept).groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("pair_invoices"))
+    frequent = code_counts.where((F.col("_n") >= min_invoices) & F.col("stock_code").isNotNull())
+    frequent = frequent.withColumn("_no", F.row_number().over(Window.orderBy("_n", "stock_code")))
+    kept = items.join(frequent, "stock_code").select("invoice_no", F.col("_no").alias("stock_code"))
+    pair_counts = _pairs_in_baskets(kept, by_first=True).groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("pair_invoices"))
     strong = pair_counts.where(F.col("pair_invoices") >= min_invoices)
-    with_a = strong.join(code_counts.select(F.col("stock_code").alias("code_a"), F.col("_n").alias("invoices_a")), "code_a")
-    with_b = with_a.join(code_counts.select(F.col("stock_code").alias("code_b"), F.col("_n").alias("invoices_b")), "code_b")
+    code = F.struct("stock_code", "_n")
+    with_a = strong.join(frequent.select(F.col("_no").alias("code_a"), code.alias("_rarer")), "code_a")
+    with_b = with_a.join(frequent.select(F.col("_no").alias("code_b"), code.alias("_other")), "code_b")
+    a, b = F.least("_rarer", "_other"), F.greatest("_rarer", "_other")
+    with_b = with_b.select(
+        a["stock_code"].alias("code_a"), b["stock_code"].alias("code_b"), "pair_invoices", a["_n"].alias("invoices_a"), b["_n"].alias("invoices_b")
+    )
     with_all = with_b.withColumn("_all", F.lit(all_baskets))
     support = F.col("pair_invoices") / F.col("_all")
     return with_all.select(
