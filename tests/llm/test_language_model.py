@@ -10,7 +10,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tillroll.llm.language_model import USUAL, _store, discounts, document_log_probabilities, look_up, score_texts, train
+from tillroll.llm.language_model import USUAL, _packed, _store, _unpacked, discounts, document_log_probabilities, look_up, score_texts, train
 from tillroll.session import run_folder
 
 TEXTS = ["a b a b c", "a b c", "B a\tc d", "c c c c", "a b", "d", "", None, "a b a b c", "e f g a", "a f"]
@@ -87,3 +87,9 @@ def test_stored_runs_take_few_bytes_and_are_all_found(tmp_path):
     asked = rng.permutation(np.concatenate([keys, keys[:1000], keys + np.uint64(2), keys ^ np.uint64(1 << 50)]))
     known = dict(zip(keys.tolist(), facts.T.tolist(), strict=True))
     assert look_up(tmp_path.as_uri(), 1, "pairs", asked).T.tolist() == [known.get(key, [0] * 5) for key in asked.tolist()]
+
+
+def test_packed_numbers_come_back():
+    for top in (0, 200, 60_000, 2**31, 2**40):
+        numbers = np.array([[0, 1, top], [top, top // 3, 7]])
+        assert _unpacked(_packed(numbers), 2, 3).tolist() == numbers.tolist()

@@ -208,12 +208,15 @@ def look_up(folder: str, ranges: int, kind: str, hashes: np.ndarray) -> np.ndarr
 def _packed(numbers: np.ndarray) -> bytes:
     """Compressed numbers, first all their lowest bytes, then the next ones: high bytes are mostly zero."""
     numbers = _narrow(numbers)
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+    return zstandard.compress(b"".join((numbers >> k).astype(np.uint8).tobytes() for k in range(0, 8 * numbers.itemsize, 8)), 1)
 
 
 def _unpacked(data: bytes, height: int, n: int) -> np.ndarray:
-    width = len(raw := zstandard.decompress(data)) // (height * n)
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, -1).T).view(f"u{width}").reshape(height, n)
+    layers = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(-1, height * n)
+    numbers = np.empty((height * n, len(layers)), np.uint8)
+    for k, layer in enumerate(layers):
+        numbers[:, k] = layer
+    return numbers.view(f"u{len(layers)}").reshape(height, n)
 
 
 def _dealt(keys: np.ndarray, words: np.ndarray, facts: np.ndarray, ranges: int) -> pa.RecordBatch:
@@ -302,7 +305,7 @@ def _triples_of_texts(batches: Iterator[pa.RecordBatch], folder: str, ranges: in
     """How often each word triple occurs in the texts."""
     for texts in _grouped(batches):
         words, hashes, _ = word_sequence(texts)
-        runs = look_up(folder, ranges, "vocabulary", hashes)[0].astype(np.uint64)[np.stack(triples(words))]
+        runs = _narrow(look_up(folder, ranges, "vocabulary", hashes)[0])[np.stack(triples(words))]
         keys, at, counts = _summed(joined(runs), np.ones((1, len(words) - 1), np.uint8))
         yield _dealt(keys, runs[:, at], counts, ranges)
 
@@ -367,15 +370,15 @@ class WordModel:
         words, hashes, lengths = word_sequence(texts)
         first, second, third = triples(words)
         number, count = look_up(self.folder, self.ranges, "vocabulary", hashes)
-        number = number.astype(np.uint64)
+        number = _narrow(number)
         *of_word, before = look_up(self.folder, self.ranges, "words", joined(number[None]))
         runs = number[np.stack([first, second, third])]
         # The pair before a token is the one that ends there; before a text it is two boundaries, looked up last.
         of_pair = look_up(self.folder, self.ranges, "pairs", np.append(joined(runs[1:]), joined(number[[0, 0], None])))
-        context = of_pair[:4, np.where(second == 0, len(second), np.arange(len(second)) - 1)]
+        context = _left_over(of_pair[:4], self.triple_discounts)[:, np.where(second == 0, len(second), np.arange(len(second)) - 1)]
         (seen,) = look_up(self.folder, self.ranges, "triples", joined(runs))
         chance = (before - self.word_discounts[np.minimum(before, 3)]) / max(self.pairs, 1) + self.spread / (self.words + 1)
-        chance = _interpolated(of_pair[4, :-1], np.stack(of_word)[:, second], self.pair_discounts, chance[third])
+        chance = _interpolated(of_pair[4, :-1], _left_over(of_word, self.pair_discounts)[:, second], self.pair_discounts, chance[third])
         chance = _interpolated(seen, context, self.triple_discounts, chance)
         base = np.log10((count + 1) / (self.tokens + self.words + 1))
         starts = np.cumsum(lengths) - lengths
@@ -391,10 +394,15 @@ class WordModel:
         }
 
 
+def _left_over(context: Iterable[np.ndarray], amounts: np.ndarray) -> np.ndarray:
+    """How often each context occurs, and what discounts take from the words after it."""
+    count, after, once, twice = context
+    return np.stack([count, amounts[1] * once + amounts[2] * twice + amounts[3] * (after - once - twice)])
+
+
 def _interpolated(seen: np.ndarray, context: np.ndarray, amounts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """The chance of words seen so often after a context, which gives what discounts leave to the chance after a shorter one."""
-    count, after, once, twice = context
-    left_over = amounts[1:] @ np.stack([once, twice, after - once - twice])
+    count, left_over = context
     return np.where(count > 0, (seen - amounts[np.minimum(seen, 3)] + left_over * shorter) / np.maximum(count, 1), shorter)
 
 
